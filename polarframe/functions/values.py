@@ -65,14 +65,13 @@ def nodata_as_null(c: Column | str, nodata: float = GRID_NODATA) -> Column:
 def mission_time(delta_time: Column | str) -> Column:
     """Mission-epoch seconds as TIMESTAMP_NTZ, rounded to the microsecond.
 
-    Built from an interval so the result does not depend on the session time
-    zone. Null or NaN seconds give null.
+    The seconds are scaled to microseconds and rounded as a double (the
+    exact binary value decides), then added to the epoch, so the result does
+    not depend on the session time zone. Null or NaN seconds give null.
     """
     dt = col(delta_time)
-    secs = dt.try_cast("decimal(18,6)")
-    stamp = F.lit(MISSION_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), secs
-    )
+    micros = F.round(dt * F.lit(1e6)).try_cast("bigint")
+    stamp = F.timestamp_add("MICROSECOND", micros, F.lit(MISSION_EPOCH).cast("timestamp_ntz"))
     return F.when(is_number(dt), stamp)
 
 

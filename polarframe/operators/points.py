@@ -237,7 +237,7 @@ def measurement_quality_report(points: DataFrame) -> DataFrame:
     out = per_key.groupBy("granule_id").agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_measurements"),
-        n(F.abs(F.col("h")) >= 1e38).alias("n_fill"),
+        n((F.abs(F.col("h")) >= 1e38) & ~F.isnan("h")).alias("n_fill"),
         n(F.col("h").isNull() | F.isnan("h")).alias("n_nan_h"),
         n(~is_number("lon") | ~is_number("lat")).alias("n_no_position"),
         n(~is_number("delta_time")).alias("n_no_time"),
