@@ -85,10 +85,9 @@ def _as_int(v: F.Column) -> F.Column:
 def profile_levels(checked: DataFrame, measures=MEASURES) -> DataFrame:
     """One row per (profile, level) of well-formed profiles with every listed measure."""
     good = checked.filter(F.col("reason").isNull())
-    n = F.size(F.get(F.col("data"), 0))
-    lv = good.select(
-        "*", F.explode(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(-1)))).alias("level")
-    ).filter(F.col("level") >= 0)
+    n = F.coalesce(F.size(F.get(F.col("data"), 0)), F.lit(0))
+    levels = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    lv = good.select("*", F.explode(levels).alias("level"))
     cols = [F.col("profile_id"), F.col("level").cast("int").alias("level"), "lat", "lon", "date"]
     for m in measures:
         cols.append(_as_double(_measure(m, F.col("level"))).alias(m))
