@@ -457,9 +457,7 @@ def read_along_track_job(spark, d):
 
 def attach_granule_metadata_job(spark, d):
     chunks = arrays.distinct_chunks(_arrays(spark, d))
-    segs = arrays.segment_rows(chunks, names=("delta_time", "latitude", "longitude", "h_li")).select(
-        "granule_id", "beam", "seq"
-    )
+    segs = arrays.segment_rows(chunks).select("granule_id", "beam", "seq")
     meta = arrays.granule_metadata(chunks)
     return arrays.attach_granule_metadata(segs, meta).select(
         "granule_id", "beam", "seq", "source_file", "rgt", "cycle_number", "sc_orient",
