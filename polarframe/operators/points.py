@@ -86,23 +86,42 @@ def filter_polygon(
     return points.filter(env).filter(in_ring(lon, lat, ring))
 
 
+def parse_date_text(text: str) -> date:
+    """A date given as ``YYYY-MM-DD`` or as year and day of year ``YYYY-DOY`` (padding optional)."""
+    parts = text.strip().split("-")
+    if len(parts) == 3:
+        return date(int(parts[0]), int(parts[1]), int(parts[2]))
+    if len(parts) == 2:
+        year, doy = int(parts[0]), int(parts[1])
+        first = date(year, 1, 1)
+        last = date(year, 12, 31)
+        if not 1 <= doy <= (last - first).days + 1:
+            raise ValueError(f"day of year out of range in {text!r}")
+        return date.fromordinal(first.toordinal() + doy - 1)
+    raise ValueError(f"not a date: {text!r}")
+
+
 def _range_bounds(
     start: date | datetime | str,
     end: date | datetime | str,
     start_time: str | time = "00:00:00",
     end_time: str | time = "23:59:59",
 ) -> tuple[str, str]:
-    """Inclusive range; dates get the default start and end times of day."""
+    """Inclusive range; dates get the default start and end times of day.
+
+    Datetimes (and text with a time of day) keep their own time and ignore
+    the separate time arguments.
+    """
 
     def one(v, t):
         if isinstance(v, datetime):
             return v.strftime("%Y-%m-%d %H:%M:%S.%f")
         if isinstance(v, date):
             return f"{v.isoformat()} {t}"
-        v = str(v)
-        if len(v) <= 10:
-            return f"{v} {t}"
-        return v.replace("T", " ").rstrip("Z")
+        v = str(v).strip()
+        if "T" in v or " " in v:
+            return v.replace("T", " ").rstrip("Z")
+        return f"{parse_date_text(v).isoformat()} {t}"
 
     lo, hi = one(start, start_time), one(end, end_time)
     if datetime.fromisoformat(lo) > datetime.fromisoformat(hi):
