@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from polarframe.functions.values import GRID_NODATA, MEASUREMENT_KEY, is_number, is_valid_height
 from polarframe.operators.points import distinct_measurements
+from polarframe.operators.quantiles import exact_percentiles
 
 KEY = list(MEASUREMENT_KEY)
 LAND_PRODUCTS = ("ATL03", "ATL06", "ATL08")
@@ -92,12 +93,7 @@ def binned_difference_stats(samples: DataFrame, bin_width: float = 500.0, n_bins
     """
     s = within_limit(samples, limit).withColumn("band", F.ceil(F.col("dem_z") / bin_width).cast("int"))
     s = s.filter(F.col("band").between(1, n_bins)).select("band", "z_diff")
-    q = s.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("z_diff", F.lit(0.25)).alias("q1"),
-        F.percentile("z_diff", F.lit(0.5)).alias("median"),
-        F.percentile("z_diff", F.lit(0.75)).alias("q3"),
-    )
+    q = exact_percentiles(s, ["band"], "z_diff", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumns(
         {
             "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
@@ -113,13 +109,9 @@ def binned_difference_stats(samples: DataFrame, bin_width: float = 500.0, n_bins
 
 def difference_stats(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     """n, mean, median (linear interpolation), min and max of ``z_diff`` per group."""
-    return samples.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("z_diff").alias("mean_diff"),
-        F.percentile("z_diff", F.lit(0.5)).alias("median_diff"),
-        F.min("z_diff").alias("min_diff"),
-        F.max("z_diff").alias("max_diff"),
-    )
+    extra = {"mean_diff": F.avg("z_diff"), "min_diff": F.min("z_diff"), "max_diff": F.max("z_diff")}
+    out = exact_percentiles(samples, by, "z_diff", [0.5], ["median_diff"], extra=extra)
+    return out.select(*by, "n", "mean_diff", "median_diff", "min_diff", "max_diff")
 
 
 def dem_comparison(samples: DataFrame, product: str = "ATL06", good_quality: int = 0,
@@ -133,11 +125,9 @@ def dem_bias_by_region(samples: DataFrame, tagged: DataFrame, limit: float = 100
     """Mean and median difference from the model inside each outline."""
     s = within_limit(samples, limit).select(*KEY, "z_diff")
     joined = s.join(tagged.select("region_id", *KEY), KEY)
-    return joined.groupBy("region_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("z_diff").alias("mean_diff"),
-        F.percentile("z_diff", F.lit(0.5)).alias("median_diff"),
-    )
+    out = exact_percentiles(joined, ["region_id"], "z_diff", [0.5], ["median_diff"],
+                            extra={"mean_diff": F.avg("z_diff")})
+    return out.select("region_id", "n", "mean_diff", "median_diff")
 
 
 def align_to_dem(points: DataFrame, cells: DataFrame, search_cells: int = 2,

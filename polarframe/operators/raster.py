@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height
 from polarframe.operators.points import distinct_measurements, filter_bbox, filter_time, label_beams
+from polarframe.operators.quantiles import exact_percentiles
 
 KEY = list(MEASUREMENT_KEY)
 
@@ -92,14 +93,6 @@ def elevation_change_by_cycle(cell_means: DataFrame) -> DataFrame:
     return nxt.filter(F.col("cycle_to").isNotNull())
 
 
-def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str]) -> DataFrame:
-    """Exact percentiles, linear interpolation at fractional rank (n - 1) * p, plus n."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.percentile(F.col(value), F.lit(p)).alias(nm) for p, nm in zip(probs, names)]
-    return df.groupBy(*by).agg(*aggs)
-
-
 def approx_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
                        names: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Percentiles from a mergeable sketch (rank error at most n / accuracy), plus exact n.

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarframe.functions.geometry import sql_in_rings, sql_ring_meets_box
 from polarframe.functions.values import MEASUREMENT_KEY, is_number
+from polarframe.session import spread_for_cpu
 from polarframe.operators.catalog import footprint_meets_box, parsed_names, with_footprints
 from polarframe.sources.catalog import latest_records
 
@@ -114,32 +114,63 @@ def _cell(v, size: float) -> F.Column:
     return F.floor(v / F.lit(size)).cast("bigint")
 
 
-def part_cells(parts: DataFrame, cell_size: float = 1.0) -> DataFrame:
-    """Every grid cell key covered by a part's envelope.
+def part_cells(parts: DataFrame, cell_size: float = 0.5) -> DataFrame:
+    """Every grid cell covered by a part's envelope, with the part's edges that matter there.
 
-    Longitude keys are computed on longitudes folded into [-180, 180), so a
-    shifted (date-line) part and an unshifted point meet on the same key.
+    A ray-crossing test for a point in cell row ``cy`` only needs edges whose
+    latitude span meets that row, so each cell keeps just those edges (from
+    all rings together: the parity of crossings over outline and holes is the
+    even-odd rule). Longitude keys are computed on longitudes folded into
+    [-180, 180), so a shifted (date-line) part and an unshifted point meet on
+    the same key.
     """
+    edges = F.expr(
+        """flatten(transform(xy, r_ -> transform(sequence(1, greatest(size(r_) - 1, 1)), k_ ->
+              named_struct('x1', r_[k_ - 1].x, 'y1', r_[k_ - 1].y, 'x2', r_[k_].x, 'y2', r_[k_].y))))"""
+    )
     env = parts.select(
-        "*",
+        "region_id", "part", "shifted",
+        edges.alias("_edges"),
         F.expr("array_min(transform(flatten(xy), p_ -> p_.x))").alias("_x0"),
         F.expr("array_max(transform(flatten(xy), p_ -> p_.x))").alias("_x1"),
         F.expr("array_min(transform(flatten(xy), p_ -> p_.y))").alias("_y0"),
         F.expr("array_max(transform(flatten(xy), p_ -> p_.y))").alias("_y1"),
     )
-    cx = env.select(
-        "*", F.explode(F.sequence(_cell(F.col("_x0"), cell_size), _cell(F.col("_x1"), cell_size))).alias("_kx")
-    )
-    cxy = cx.select(
+    rows_ = env.select(
         "*", F.explode(F.sequence(_cell(F.col("_y0"), cell_size), _cell(F.col("_y1"), cell_size))).alias("cy")
     )
+    lo = F.col("cy") * F.lit(cell_size)
+    hi = (F.col("cy") + 1) * F.lit(cell_size)
+    band = F.filter(
+        "_edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= lo) & (F.least(e["y1"], e["y2"]) <= hi)
+    )
+    rows_ = rows_.select("region_id", "part", "shifted", "_x0", "_x1", "cy", band.alias("edges"))
+    cxy = rows_.select(
+        "*", F.explode(F.sequence(_cell(F.col("_x0"), cell_size), _cell(F.col("_x1"), cell_size))).alias("_kx")
+    )
     per_turn = int(round(360 / cell_size))
     half = int(round(180 / cell_size))
     folded = F.pmod(F.col("_kx") + F.lit(half), F.lit(per_turn)) - F.lit(half)
-    return cxy.select("region_id", "part", "shifted", "xy", folded.alias("cx"), "cy")
+    return cxy.select("region_id", "part", "shifted", "edges", folded.alias("cx"), "cy")
+
+
+def _sql_edges_contain(edges: str, px: str, py: str) -> str:
+    """SQL: point on an edge, or an odd number of half-open crossings to +x."""
+    cross = f"((e_.x2 - e_.x1) * ({py} - e_.y1) - ({px} - e_.x1) * (e_.y2 - e_.y1))"
+    on = (
+        f"exists({edges}, e_ -> {cross} = 0"
+        f" AND {px} BETWEEN least(e_.x1, e_.x2) AND greatest(e_.x1, e_.x2)"
+        f" AND {py} BETWEEN least(e_.y1, e_.y2) AND greatest(e_.y1, e_.y2))"
+    )
+    odd = (
+        f"aggregate({edges}, 0, (n_, e_) -> n_ + CASE"
+        f" WHEN e_.y1 <= {py} AND {py} < e_.y2 AND {cross} > 0 THEN 1"
+        f" WHEN e_.y2 <= {py} AND {py} < e_.y1 AND {cross} < 0 THEN 1 ELSE 0 END) % 2 = 1"
+    )
+    return f"({on} OR {odd})"
 
 
-def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = 1.0) -> DataFrame:
+def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = 0.5) -> DataFrame:
     """Tag each measurement with every outline containing it (holes exclude, edges include).
 
     The outline cell table is bounded by the outline table, not by the
@@ -149,8 +180,9 @@ def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float =
     if 180 % cell_size:
         raise ValueError("cell_size must divide 180")
     cells = part_cells(prepared_parts(outlines), cell_size)
-    p = points.select(*KEY, "lon", "lat").filter(is_number("lon") & is_number("lat"))
-    p = p.dropDuplicates(KEY)
+    # No de-duplication before the join: repeated rows meet the same cells and
+    # are removed by the final de-duplication, which saves a shuffle of all points.
+    p = spread_for_cpu(points.select(*KEY, "lon", "lat").filter(is_number("lon") & is_number("lat")), KEY)
     per_turn = int(round(360 / cell_size))
     half = int(round(180 / cell_size))
     p = p.withColumns(
@@ -160,9 +192,8 @@ def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float =
         }
     )
     cand = p.join(cells, ["cx", "cy"])
-    px = "CASE WHEN shifted AND lon <= 0 THEN lon + 360 ELSE lon END"
-    inside = F.expr(sql_in_rings("xy", f"({px})", "lat"))
-    hits = cand.filter(inside).select("region_id", *KEY)
+    px = "(CASE WHEN shifted AND lon <= 0 THEN lon + 360 ELSE lon END)"
+    hits = cand.filter(F.expr(_sql_edges_contain("edges", px, "lat"))).select("region_id", *KEY)
     return hits.dropDuplicates(["region_id", *KEY])
 
 

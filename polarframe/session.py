@@ -96,5 +96,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_for_cpu(df: DataFrame, cols=(), factor: int = 2) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy row tests, only when they sit in few tasks.
+
+    Large inputs are already split into many scan tasks, so they pass
+    unchanged (no shuffle); a small input read as one file split gets a
+    hash repartition on ``cols`` so every core takes part.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * factor, *cols)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
