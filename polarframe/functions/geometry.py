@@ -46,12 +46,16 @@ def bbox_crosses_dateline(bbox: Sequence[float]) -> bool:
 
 
 def in_bbox(lon: Column | str, lat: Column | str, bbox: Sequence[float]) -> Column:
-    """Inside a [w, s, e, n] box, edges included; null positions are never inside."""
+    """Inside a [w, s, e, n] box, edges included; null positions are never inside.
+
+    Plain comparisons only (null for null positions, which a filter drops),
+    so Parquet scans receive the whole predicate as pushed filters.
+    """
     w, s, e, n = validate_bbox(bbox)
     lon, lat = col(lon), col(lat)
     lat_ok = (lat >= s) & (lat <= n)
     lon_ok = ((lon >= w) & (lon <= e)) if w <= e else ((lon >= w) | (lon <= e))
-    return F.coalesce(lat_ok & lon_ok, F.lit(False))
+    return lat_ok & lon_ok
 
 
 def ring_crosses_dateline(lons: Sequence[float]) -> bool:

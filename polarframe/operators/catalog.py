@@ -184,7 +184,9 @@ def search_granules(
     the area. A granule without ``time_end`` is taken to end at its start.
     """
     w, s, e, n = validate_bbox(bbox)
-    latest = latest_records(records)
+    latest = latest_records(
+        records.select("producer_granule_id", "id", "updated", "time_start", "time_end", "polygons")
+    )
     fields = parse_granule_name("producer_granule_id")
     g = latest.select(
         F.col("producer_granule_id").alias("granule_id"),

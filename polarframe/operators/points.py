@@ -134,11 +134,27 @@ def time_range(start, end, start_time="00:00:00", end_time="23:59:59") -> tuple[
     return F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
 
 
+def mission_seconds_range(start, end, start_time="00:00:00", end_time="23:59:59",
+                          delta_time: str = "delta_time") -> F.Column:
+    """A plain range on mission seconds, one second wider than the time range.
+
+    It selects a superset of the rows whose rounded time is in range, and as
+    a simple comparison it reaches the Parquet scan, so row groups outside
+    the range are skipped before the exact test on the rounded time.
+    """
+    lo, hi = _range_bounds(start, end, start_time, end_time)
+    epoch = datetime(2018, 1, 1)
+    s0 = (datetime.fromisoformat(lo) - epoch).total_seconds() - 1.0
+    s1 = (datetime.fromisoformat(hi) - epoch).total_seconds() + 1.0
+    return (F.col(delta_time) >= s0) & (F.col(delta_time) <= s1)
+
+
 def filter_time(points: DataFrame, start, end, start_time="00:00:00", end_time="23:59:59",
                 delta_time: str = "delta_time") -> DataFrame:
     """Rows whose mission time lies in an inclusive range; adds ``ts``."""
     lo, hi = time_range(start, end, start_time, end_time)
-    return points.withColumn("ts", mission_time(delta_time)).filter(F.col("ts").between(lo, hi))
+    coarse = mission_seconds_range(start, end, start_time, end_time, delta_time)
+    return points.filter(coarse).withColumn("ts", mission_time(delta_time)).filter(F.col("ts").between(lo, hi))
 
 
 def filter_orbit(points: DataFrame, cycles: Sequence[int] | None = None,

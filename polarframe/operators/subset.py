@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarframe.functions.values import MEASUREMENT_KEY, fill_as_null, is_number, mission_time
-from polarframe.operators.points import in_bbox, time_range
+from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
 from polarframe.session import broadcast_if_small
 
 KEY = list(MEASUREMENT_KEY)
@@ -30,7 +30,7 @@ def clip_measurements(points: DataFrame, hits: DataFrame, bbox: Sequence[float],
     lo, hi = time_range(start, end)
     ids = broadcast_if_small(hits.select("granule_id").distinct())
     p = points.filter(is_number("lon") & is_number("lat") & is_number("delta_time"))
-    p = p.filter(in_bbox("lon", "lat", bbox))
+    p = p.filter(in_bbox("lon", "lat", bbox) & mission_seconds_range(start, end))
     p = p.join(ids, "granule_id", "left_semi")
     p = p.withColumn("ts", mission_time("delta_time")).filter(F.col("ts").between(lo, hi))
     p = p.withColumn("h", fill_as_null("h"))

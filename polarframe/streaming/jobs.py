@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height, mission_time
 from polarframe.operators import catalog as cat
-from polarframe.operators.points import in_bbox, time_range
+from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
 from polarframe.session import run_dir
 from polarframe.sources.catalog import CATALOG_SCHEMA
 from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, profile_levels
@@ -83,6 +83,7 @@ def incremental_subset(spark: SparkSession, source: str, hits: DataFrame, bbox,
     ids = F.broadcast(hits.select("granule_id").distinct())
     s = _file_stream(spark, source, TRACK_POINT_SCHEMA, files_per_batch)
     s = s.filter(is_number("lon") & is_number("lat") & is_number("delta_time") & in_bbox("lon", "lat", bbox))
+    s = s.filter(mission_seconds_range(start, end))
     s = s.join(ids, "granule_id", "left_semi")
     s = s.withColumn("ts", mission_time("delta_time")).filter(F.col("ts").between(lo, hi))
     s = s.withColumn("h", F.when(is_valid_height("h"), F.col("h")))
