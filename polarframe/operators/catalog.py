@@ -163,9 +163,17 @@ def with_footprints(latest: DataFrame) -> DataFrame:
 
 
 def footprint_meets_box(w, s, e, n) -> F.Column:
-    """Some footprint ring meets the box (columns or numbers)."""
+    """Some footprint ring meets the box (columns or numbers).
+
+    A ring whose envelope misses the box is rejected by four comparisons
+    before the exact vertex, corner and edge tests run.
+    """
     w, s, e, n = (str(float(v)) if isinstance(v, (int, float)) else v for v in (w, s, e, n))
-    return F.expr(f"exists(rings, rr_ -> {sql_ring_meets_box('rr_', w, s, e, n)})")
+    envelope = (
+        f"array_min(transform(rr_, p_ -> p_.x)) <= {e} AND array_max(transform(rr_, p_ -> p_.x)) >= {w}"
+        f" AND array_min(transform(rr_, p_ -> p_.y)) <= {n} AND array_max(transform(rr_, p_ -> p_.y)) >= {s}"
+    )
+    return F.expr(f"exists(rings, rr_ -> size(rr_) > 0 AND {envelope} AND {sql_ring_meets_box('rr_', w, s, e, n)})")
 
 
 def search_granules(

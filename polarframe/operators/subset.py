@@ -1,9 +1,11 @@
 """Search, clip and store: measurements of matched granules inside an area and time range.
 
 The matched granules (a catalog search result) are joined to the
-measurements as a left-semi join. The search result is counted before it is
-broadcast; beyond the bound Spark's shuffle join takes over. Box and time
-filters are plain comparisons, so the Parquet scan receives them.
+measurements as a left-semi join. The search result comes out of an
+aggregation, so adaptive execution knows its exact size before planning the
+join: it is broadcast when it is under the broadcast threshold and joined by
+shuffle otherwise. Box and time filters are plain comparisons, so the Parquet
+scan receives them.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 
 from polarframe.functions.values import MEASUREMENT_KEY, fill_as_null, is_number, mission_time
 from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
-from polarframe.session import broadcast_if_small
 
 KEY = list(MEASUREMENT_KEY)
 SUBSET_COLUMNS = ("granule_id", "beam", "grp", "seq", "rgt", "cycle", "ts", "lon", "lat", "h")
@@ -28,7 +29,7 @@ def clip_measurements(points: DataFrame, hits: DataFrame, bbox: Sequence[float],
     fill heights into null.
     """
     lo, hi = time_range(start, end)
-    ids = broadcast_if_small(hits.select("granule_id").distinct())
+    ids = hits.select("granule_id").distinct()
     p = points.filter(is_number("lon") & is_number("lat") & is_number("delta_time"))
     p = p.filter(in_bbox("lon", "lat", bbox) & mission_seconds_range(start, end))
     p = p.join(ids, "granule_id", "left_semi")

@@ -85,17 +85,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a join side only after counting it.
-
-    The count is a cheap job over a side that is expected to be small (a
-    search result, a lookup table). When it is larger than ``max_rows`` the
-    side is left to Spark's shuffle join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread_for_cpu(df: DataFrame, cols=(), factor: int = 2) -> DataFrame:
     """Spread rows over the cluster before CPU-heavy row tests, only when they sit in few tasks.
 

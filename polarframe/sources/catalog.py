@@ -125,14 +125,16 @@ def latest_records(records: DataFrame) -> DataFrame:
 def footprint_rings(polygons: str = "polygons") -> F.Column:
     """Footprint rings as ARRAY<ARRAY<STRUCT<x lon, y lat>>>.
 
-    Each ring is a string of space-separated ``lat lon`` pairs (latitude first).
+    Each ring is a string of space-separated ``lat lon`` pairs (latitude
+    first); every string is split once.
     """
+    tokens = f"transform(flatten(coalesce({polygons}, array())), s_ -> split(trim(s_), '\\\\s+'))"
     return F.expr(
-        f"""transform(flatten(coalesce({polygons}, array())), s_ ->
-              transform(sequence(0, cast(size(split(trim(s_), '\\\\s+')) / 2 as int) - 1), k_ ->
-                 named_struct(
-                   'x', try_cast(split(trim(s_), '\\\\s+')[2 * k_ + 1] as double),
-                   'y', try_cast(split(trim(s_), '\\\\s+')[2 * k_] as double))))"""
+        f"""transform({tokens}, t_ ->
+              CASE WHEN size(t_) >= 2 THEN
+                transform(sequence(0, cast(size(t_) / 2 as int) - 1), k_ ->
+                  named_struct('x', try_cast(t_[2 * k_ + 1] as double), 'y', try_cast(t_[2 * k_] as double)))
+              ELSE array() END)"""
     )
 
 
