@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings that suit every job here: UTC wall-clock times, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast conversion).
