@@ -191,17 +191,27 @@ def sql_ring_meets_box(ring: str, w: str, s: str, e: str, n: str) -> str:
     """SQL: a closed ring (as polygon) and a box intersect, touching included.
 
     True when a ring vertex lies in the box, a box corner lies in or on the
-    ring, or a ring edge meets a box edge. The box is given as SQL expressions
-    so that it may be a literal or a column.
+    ring, or a ring edge meets the box. If no edge meets the box the box is
+    wholly inside or wholly outside the ring, so one corner decides. An edge
+    meets the closed box exactly when their envelopes overlap and the four
+    corners are not all strictly on one side of the edge's line (separating
+    axes of a segment and a rectangle). The box is given as SQL expressions so
+    that it may be a literal or a column.
     """
-    vertex_in = f"exists({ring}, p -> p.x BETWEEN {w} AND {e} AND p.y BETWEEN {s} AND {n})"
-    corners = [(w, s), (e, s), (e, n), (w, n)]
-    corner_in = " OR ".join(sql_in_ring(ring, cx, cy) for cx, cy in corners)
-    box_edges = list(zip(corners, corners[1:] + corners[:1]))
-    a = (f"{ring}[i - 1].x", f"{ring}[i - 1].y")
-    b = (f"{ring}[i].x", f"{ring}[i].y")
-    edge_tests = " OR ".join(sql_segments_meet(a, b, c, d) for c, d in box_edges)
-    edge_meets = f"exists(sequence(1, greatest(size({ring}) - 1, 1)), i -> size({ring}) >= 2 AND ({edge_tests}))"
+    vertex_in = f"exists({ring}, p_ -> p_.x BETWEEN {w} AND {e} AND p_.y BETWEEN {s} AND {n})"
+    corner_in = sql_in_ring(ring, w, s)
+    a = (f"{ring}[i_ - 1].x", f"{ring}[i_ - 1].y")
+    b = (f"{ring}[i_].x", f"{ring}[i_].y")
+    sides = [_orient(a[0], a[1], b[0], b[1], cx, cy) for cx, cy in ((w, s), (e, s), (e, n), (w, n))]
+    overlap = (
+        f"least({a[0]}, {b[0]}) <= {e} AND greatest({a[0]}, {b[0]}) >= {w}"
+        f" AND least({a[1]}, {b[1]}) <= {n} AND greatest({a[1]}, {b[1]}) >= {s}"
+    )
+    separated = f"(least({', '.join(sides)}) > 0 OR greatest({', '.join(sides)}) < 0)"
+    edge_meets = (
+        f"exists(sequence(1, greatest(size({ring}) - 1, 1)),"
+        f" i_ -> size({ring}) >= 2 AND {overlap} AND NOT {separated})"
+    )
     return f"(({vertex_in}) OR {corner_in} OR ({edge_meets}))"
 
 

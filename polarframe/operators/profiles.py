@@ -99,9 +99,11 @@ def colocate(points: DataFrame, profiles: DataFrame, max_km: float = 25.0,
         raise ValueError("cell_deg must exceed the distance reach in degrees")
     per_turn = int(round(360 / cell_deg))
     reach_deg = max_km / 111.19
+    # Repeated rows are removed after the join, where only points near a
+    # profile remain, instead of shuffling every measurement beforehand.
     p = points.select(*KEY, "lon", "lat", "delta_time").filter(
         is_number("lon") & is_number("lat") & is_number("delta_time")
-    ).dropDuplicates(KEY)
+    )
     p = p.withColumns(
         {
             "_ky": F.floor(F.col("lat") / cell_deg).cast("bigint"),
@@ -141,6 +143,7 @@ def colocate(points: DataFrame, profiles: DataFrame, max_km: float = 25.0,
     cand = cand.withColumn("_km", dist).filter(
         (F.col("_km") <= max_km) & (F.abs(F.col("delta_time") - F.col("_pt")) <= max_seconds)
     )
+    cand = cand.dropDuplicates(["profile_id", *KEY])
     return cand.groupBy("profile_id", "granule_id").agg(
         F.count(F.lit(1)).alias("n_points"), F.min("_km").alias("min_km")
     )

@@ -22,19 +22,25 @@ KEY = list(MEASUREMENT_KEY)
 SUBSET_COLUMNS = ("granule_id", "beam", "grp", "seq", "rgt", "cycle", "ts", "lon", "lat", "h")
 
 
+def in_clip(bbox: Sequence[float], start, end) -> F.Column:
+    """Row-level clip rule: a position and a time, inside the box and the time range."""
+    lo, hi = time_range(start, end)
+    return (
+        is_number("lon") & is_number("lat") & is_number("delta_time")
+        & in_bbox("lon", "lat", bbox) & mission_seconds_range(start, end)
+        & mission_time("delta_time").between(lo, hi)
+    )
+
+
 def clip_measurements(points: DataFrame, hits: DataFrame, bbox: Sequence[float], start, end) -> DataFrame:
     """Distinct measurements of the hit granules inside the box and the time range.
 
     Adds ``ts`` (mission time, rounded to the microsecond) and turns NaN and
     fill heights into null.
     """
-    lo, hi = time_range(start, end)
     ids = hits.select("granule_id").distinct()
-    p = points.filter(is_number("lon") & is_number("lat") & is_number("delta_time"))
-    p = p.filter(in_bbox("lon", "lat", bbox) & mission_seconds_range(start, end))
-    p = p.join(ids, "granule_id", "left_semi")
-    p = p.withColumn("ts", mission_time("delta_time")).filter(F.col("ts").between(lo, hi))
-    p = p.withColumn("h", fill_as_null("h"))
+    p = points.filter(in_clip(bbox, start, end)).join(ids, "granule_id", "left_semi")
+    p = p.withColumns({"ts": mission_time("delta_time"), "h": fill_as_null("h")})
     return p.dropDuplicates(KEY)
 
 
@@ -42,13 +48,20 @@ def subset_granules(points: DataFrame, hits: DataFrame, bbox, start, end) -> Dat
     return clip_measurements(points, hits, bbox, start, end).select(*SUBSET_COLUMNS)
 
 
-def empty_granules(points: DataFrame, hits: DataFrame, clipped: DataFrame) -> DataFrame:
-    """Hits with no clipped measurement; ``has_rows`` tells whether they had any rows at all."""
+def empty_granules(points: DataFrame, hits: DataFrame, bbox: Sequence[float], start, end) -> DataFrame:
+    """Hits with no clipped measurement; ``has_rows`` tells whether they had any rows at all.
+
+    One aggregate over the measurements (combined map-side to a row per
+    granule and task) records per granule whether any row survives the clip;
+    the hits are then joined to it once.
+    """
+    per_granule = points.groupBy("granule_id").agg(
+        F.max(F.when(in_clip(bbox, start, end), 1).otherwise(0)).alias("_clipped")
+    )
     h = hits.select("granule_id").distinct()
-    empty = h.join(clipped.select("granule_id").distinct(), "granule_id", "left_anti")
-    present = points.select("granule_id").distinct().withColumn("has_rows", F.lit(True))
-    return empty.join(present, "granule_id", "left").select(
-        "granule_id", F.coalesce(F.col("has_rows"), F.lit(False)).alias("has_rows")
+    out = h.join(per_granule, "granule_id", "left")
+    return out.filter(F.coalesce(F.col("_clipped"), F.lit(0)) == 0).select(
+        "granule_id", F.col("_clipped").isNotNull().alias("has_rows")
     )
 
 

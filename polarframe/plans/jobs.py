@@ -330,10 +330,7 @@ def order_subset_job(spark, d):
 
 
 def empty_granules_job(spark, d):
-    p = _points(spark, d)
-    hits = _order_hits(spark, d)
-    clipped = subset.clip_measurements(p, hits, ORDER_BOX, ORDER_START, ORDER_END)
-    return subset.empty_granules(p, hits, clipped)
+    return subset.empty_granules(_points(spark, d), _order_hits(spark, d), ORDER_BOX, ORDER_START, ORDER_END)
 
 
 def write_subset_job(spark, d):
