@@ -72,7 +72,8 @@ def _run(query) -> None:
 
 
 def incremental_subset(spark: SparkSession, source: str, hits: DataFrame, bbox, start, end, out: str,
-                       checkpoint: str, files_per_batch: int | None = None, available_now: bool = True):
+                       checkpoint: str, files_per_batch: int | None = None, available_now: bool = True,
+                       interval: str = "1 minute"):
     """Clip arriving measurements of the hit granules into a Parquet sink, each measurement once.
 
     ``hits`` (granule ids) is a static frame joined to the stream; it is
@@ -95,7 +96,7 @@ def incremental_subset(spark: SparkSession, source: str, hits: DataFrame, bbox,
         .partitionBy("product", "cycle")
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     q = writer.start()
     if available_now:
         _run(q)
@@ -113,7 +114,8 @@ def read_subset_sink(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_track_raster(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        files_per_batch: int | None = None, available_now: bool = True, cell_size: float = 0.5):
+                        files_per_batch: int | None = None, available_now: bool = True, cell_size: float = 0.5,
+                        interval: str = "1 minute"):
     """Keep the per (product, cycle, cell) mean height up to date as files arrive."""
     s = _file_stream(spark, source, TRACK_POINT_SCHEMA, files_per_batch)
     s = s.filter(is_number("lon") & is_number("lat") & is_valid_height("h"))
@@ -132,7 +134,7 @@ def stream_track_raster(spark: SparkSession, source: str, out: str, checkpoint:
         .option("checkpointLocation", checkpoint)
         .foreachBatch(emit)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     q = writer.start()
     if available_now:
         _run(q)
@@ -164,7 +166,8 @@ def read_raster(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_profile_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          files_per_batch: int | None = None, available_now: bool = True):
+                          files_per_batch: int | None = None, available_now: bool = True,
+                          interval: str = "1 minute"):
     """Flatten arriving profiles, each profile id once, with rejects beside the levels."""
     s = _file_stream(spark, source, PROFILE_SCHEMA, files_per_batch).dropDuplicates(["_id"])
 
@@ -179,7 +182,7 @@ def stream_profile_ingest(spark: SparkSession, source: str, out: str, checkpoint
             checked.unpersist()
 
     writer = s.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     q = writer.start()
     if available_now:
         _run(q)

@@ -90,3 +90,24 @@ def test_stream_profile_ingest_restart_equals_batch(spark, sf001):
     levels, rejects = flatten_profiles(raw)
     assert rows(sj.read_profile_levels(spark, out)) == rows(levels)
     assert rows(sj.read_profile_rejects(spark, out)) == rows(rejects)
+
+
+def test_incremental_subset_stopped_mid_stream_resumes_exactly(spark, sf001):
+    import time
+
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    pts = read_table(spark, sf001, "track_points")
+    files = split_files(pts, 6, work)
+    src, out, ck = f"{work}/in", f"{work}/out", f"{work}/ck"
+    hits = cat.search_granules(read_table(spark, sf001, "granule_catalog", CATALOG_SCHEMA), ORDER_BOX,
+                               ORDER_START, ORDER_END, product="ATL06", release="006")
+    arrive(files, src)
+    q = sj.incremental_subset(spark, src, hits, ORDER_BOX, ORDER_START, ORDER_END, out, ck,
+                              files_per_batch=1, available_now=False, interval="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and (q.lastProgress is None or q.lastProgress.get("batchId", -1) < 1):
+        time.sleep(0.2)
+    q.stop()
+    sj.incremental_subset(spark, src, hits, ORDER_BOX, ORDER_START, ORDER_END, out, ck, files_per_batch=2)
+    want = subset.subset_granules(pts, hits, ORDER_BOX, ORDER_START, ORDER_END)
+    assert rows(sj.read_subset_sink(spark, out)) == rows(want)
