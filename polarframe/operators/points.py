@@ -40,9 +40,13 @@ def distinct_measurements(points: DataFrame) -> DataFrame:
     return points.dropDuplicates(KEY)
 
 
-def ingest_track_points(points: DataFrame) -> DataFrame:
-    """Clean delivered rows: one per measurement, fill and NaN as null, with a UTC time."""
-    d = distinct_measurements(points)
+def ingest_track_points(points: DataFrame, key: Sequence[str] = MEASUREMENT_KEY) -> DataFrame:
+    """Clean delivered rows: one per measurement, fill and NaN as null, with a UTC time.
+
+    ``key`` may add columns that are equal within a measurement (product,
+    cycle) so the de-duplication can reuse an existing partitioning on them.
+    """
+    d = points.dropDuplicates(list(key))
     return d.select(
         "granule_id",
         "product",

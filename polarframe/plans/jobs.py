@@ -132,8 +132,9 @@ def decimate_job(spark, d):
 def ingest_track_points_job(spark, d):
     """Clean measurements and store them partitioned by product and cycle."""
     out = run_dir(spark, "ingest_track_points")
-    clean = points.ingest_track_points(_points(spark, d))
-    sinks.write_measurements(clean, out, "overwrite")
+    rows = sinks.range_partitioned(_points(spark, d))
+    clean = points.ingest_track_points(rows, key=sinks.STORE_ORDER)
+    sinks.write_measurements(clean, out, "overwrite", partitioned=True)
     cols = ["granule_id", "product", "rgt", "cycle", "sc_orient", "beam", "grp", "seq", "delta_time", "ts",
             "lon", "lat", "h", "quality", "signal_conf"]
     return spark.read.parquet(out).select(*cols)

@@ -27,15 +27,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
-def write_measurements(rows: DataFrame, path: str, mode: str = "append") -> None:
+STORE_ORDER = ("product", "cycle", *KEY)
+
+
+def range_partitioned(rows: DataFrame) -> DataFrame:
+    """Range partitioning on (product, cycle, measurement key).
+
+    It splits even the largest granule over many tasks and gives each task a
+    contiguous run of keys (few files per task). A de-duplication on these
+    columns placed after it needs no shuffle of its own.
+    """
+    return rows.repartitionByRange(*STORE_ORDER)
+
+
+def write_measurements(rows: DataFrame, path: str, mode: str = "append", partitioned: bool = False) -> None:
     """Write rows partitioned by product and cycle, each file sorted by measurement key.
 
-    Range partitioning on (product, cycle, key) splits even the largest
-    granule over many tasks, and leaves each task a sorted, contiguous run.
+    ``partitioned`` tells that ``rows`` already come range partitioned by
+    ``range_partitioned`` (for example with a de-duplication in between).
     """
+    rows = rows if partitioned else range_partitioned(rows)
     (
-        rows.repartitionByRange("product", "cycle", *KEY)
-        .sortWithinPartitions("product", "cycle", *KEY)
+        rows.sortWithinPartitions(*STORE_ORDER)
         .write.mode(mode)
         .partitionBy("product", "cycle")
         .parquet(path)
