@@ -149,44 +149,10 @@ def sql_in_ring(ring: str, px: str, py: str) -> str:
     return f"(({sql_on_ring(ring, px, py)}) OR ({sql_ring_crossings(ring, px, py)}) % 2 = 1)"
 
 
-def sql_in_rings(rings: str, px: str, py: str) -> str:
-    """SQL: inside an odd number of rings (holes exclude) or on any ring."""
-    per_ring_on = sql_on_ring("r_", px, py)
-    per_ring_cross = sql_ring_crossings("r_", px, py)
-    return f"""(exists({rings}, r_ -> {per_ring_on})
-      OR aggregate({rings}, 0, (odd_, r_) -> odd_ + ({per_ring_cross}) % 2) % 2 = 1)"""
-
-
 def _orient(ax: str, ay: str, bx: str, by: str, cx: str, cy: str) -> str:
     return f"(({bx}) - ({ax})) * (({cy}) - ({ay})) - (({by}) - ({ay})) * (({cx}) - ({ax}))"
 
 
-def _on_segment(ax: str, ay: str, bx: str, by: str, cx: str, cy: str) -> str:
-    return (
-        f"(({cx}) BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx})"
-        f" AND ({cy}) BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))"
-    )
-
-
-def sql_segments_meet(p1, p2, p3, p4) -> str:
-    """SQL: closed segments p1-p2 and p3-p4 share a point (touching counts)."""
-    (x1, y1), (x2, y2), (x3, y3), (x4, y4) = p1, p2, p3, p4
-    d1 = _orient(x3, y3, x4, y4, x1, y1)
-    d2 = _orient(x3, y3, x4, y4, x2, y2)
-    d3 = _orient(x1, y1, x2, y2, x3, y3)
-    d4 = _orient(x1, y1, x2, y2, x4, y4)
-    proper = f"(sign({d1}) * sign({d2}) < 0 AND sign({d3}) * sign({d4}) < 0)"
-    touch = " OR ".join(
-        [
-            f"({d1} = 0 AND {_on_segment(x3, y3, x4, y4, x1, y1)})",
-            f"({d2} = 0 AND {_on_segment(x3, y3, x4, y4, x2, y2)})",
-            f"({d3} = 0 AND {_on_segment(x1, y1, x2, y2, x3, y3)})",
-            f"({d4} = 0 AND {_on_segment(x1, y1, x2, y2, x4, y4)})",
-        ]
-    )
-    return f"({proper} OR {touch})"
-
-
 def sql_ring_meets_box(ring: str, w: str, s: str, e: str, n: str) -> str:
     """SQL: a closed ring (as polygon) and a box intersect, touching included.
 
@@ -237,8 +203,3 @@ def web_mercator_y(lat: Column | str) -> Column:
     return F.lit(WEB_MERCATOR_RADIUS_M) * F.log(
         F.tan(F.lit(math.pi / 4) + F.radians(col(lat)) / 2)
     )
-
-
-def wrap_longitude(lon: Column | str) -> Column:
-    """Longitude folded into [-180, 180)."""
-    return F.pmod(col(lon) + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)

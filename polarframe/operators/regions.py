@@ -206,7 +206,7 @@ def tile_granules(tiles: DataFrame, records: DataFrame, products=("ATL06", "ATL0
     """
     latest = latest_records(records.select("producer_granule_id", "id", "updated", "time_start", "polygons"))
     names = parsed_names(latest).filter(F.col("product").isin(*products)).select(
-        "granule_id", "rgt", "cycle", F.to_date("start_time").alias("_d0")
+        "granule_id", "rgt", "cycle"
     )
     g = latest.join(names, latest["producer_granule_id"] == names["granule_id"]).select(
         "granule_id", "rgt", "cycle", "polygons", "time_start"

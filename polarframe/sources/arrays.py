@@ -51,8 +51,7 @@ def exploded_values(chunks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return f.unionByName(i).unionByName(s)
 
 
-def _pivot(long: DataFrame, keys: Sequence[str], names: Sequence[str], name_col: str = "var",
-           value_of=None) -> DataFrame:
+def _pivot(long: DataFrame, keys: Sequence[str], names: Sequence[str], name_col: str = "var") -> DataFrame:
     """One column per variable name from (keys, var, vf, vi) rows, via conditional aggregates."""
     aggs = []
     for n in names:
