@@ -291,6 +291,16 @@ def measurement_quality_report(points: DataFrame) -> DataFrame:
     )
 
 
+def stack_granules(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack per-granule or per-beam frames whose columns differ (missing columns become null)."""
+    if not frames:
+        raise ValueError("give at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def combine_granules(points: DataFrame) -> DataFrame:
     """One row per granule and granule index, flagging indices shared by several granules.
 

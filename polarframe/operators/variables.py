@@ -49,6 +49,56 @@ def variable_keywords(paths: DataFrame) -> DataFrame:
     return g.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_paths"))
 
 
+# Default variable names selected for each product, on top of the names every
+# product shares (delta_time, latitude, longitude).
+COMMON_DEFAULTS = ["delta_time", "latitude", "longitude"]
+PRODUCT_DEFAULTS = {
+    "ATL06": [
+        "h_li", "h_li_sigma", "atl06_quality_summary", "segment_id", "sigma_geo_h", "x_atc", "y_atc",
+        "seg_azimuth", "sigma_geo_at", "sigma_geo_xt", "dh_fit_dx", "dh_fit_dx_sigma", "h_mean", "dh_fit_dy",
+        "h_rms_misfit", "h_robust_sprd", "n_fit_photons", "signal_selection_source", "snr_significance",
+        "w_surface_window_final", "bsnow_conf", "bsnow_h", "cloud_flg_asr", "cloud_flg_atm", "r_eff", "tide_ocean",
+    ],
+    "ATL07": [
+        "seg_dist_x", "height_segment_height", "height_segment_length_seg", "height_segment_ssh_flag",
+        "height_segment_type", "height_segment_quality", "height_segment_confidence",
+    ],
+    "ATL09": [
+        "bsnow_h", "bsnow_dens", "bsnow_con", "bsnow_psc", "bsnow_od", "cloud_flag_asr", "cloud_fold_flag",
+        "cloud_flag_atm", "column_od_asr", "column_od_asr_qf", "layer_attr", "layer_bot", "layer_top",
+        "layer_flag", "layer_dens", "layer_ib", "msw_flag", "prof_dist_x", "prof_dist_y", "apparent_surf_reflec",
+    ],
+    "ATL10": [
+        "seg_dist_x", "lead_height", "lead_length", "beam_fb_height", "beam_fb_length", "beam_fb_confidence",
+        "beam_fb_quality_flag", "height_segment_height", "height_segment_length_seg", "height_segment_ssh_flag",
+        "height_segment_type", "height_segment_confidence",
+    ],
+    "ATL11": ["h_corr", "h_corr_sigma", "h_corr_sigma_systematic", "quality_summary"],
+}
+
+
+def default_variables(product: str) -> list[str]:
+    """Default variable names of a product (the shared three for products without a list)."""
+    return COMMON_DEFAULTS + PRODUCT_DEFAULTS.get(product, [])
+
+
+def check_known(paths: DataFrame, names=None, beams=None, keywords=None) -> None:
+    """Raise when a requested name, beam or keyword occurs in no path.
+
+    One aggregate over the distinct paths; its result is bounded by the
+    product's schema (hundreds of names and groups), not by the data.
+    """
+    p = paths.select("path").distinct()
+    known = p.select(
+        F.collect_set(_name()).alias("names"),
+        F.array_distinct(F.flatten(F.collect_set(_groups()))).alias("groups"),
+    ).first()
+    missing = [n for n in (names or []) if n not in set(known["names"] or [])]
+    missing += [g for g in [*(beams or []), *(keywords or [])] if g not in set(known["groups"] or [])]
+    if missing:
+        raise ValueError(f"not found in the variable paths: {sorted(set(missing))}")
+
+
 def match_paths(paths: DataFrame, names: Sequence[str] | None = None, beams: Sequence[str] | None = None,
                 keywords: Sequence[str] | None = None) -> DataFrame:
     """Distinct paths selected by names, beams and group keywords; adds ``name``."""
@@ -63,8 +113,19 @@ def match_paths(paths: DataFrame, names: Sequence[str] | None = None, beams: Seq
     return p.select("path", "name")
 
 
-def select_variables(paths: DataFrame, names=None, beams=None, keywords=None) -> DataFrame:
-    return match_paths(paths, names, beams, keywords)
+def select_variables(paths: DataFrame, names=None, beams=None, keywords=None, product: str | None = None,
+                     strict: bool = False) -> DataFrame:
+    """Paths selected by names (plus the product's defaults when ``product`` is given), beams and keywords.
+
+    With neither names nor a product every name is a candidate. ``strict``
+    raises on names, beams or keywords that occur in no path.
+    """
+    wanted = list(names or [])
+    if product is not None:
+        wanted = list(dict.fromkeys(default_variables(product) + wanted))
+    if strict:
+        check_known(paths, names, beams, keywords)
+    return match_paths(paths, wanted or None, beams, keywords)
 
 
 def update_selection(selection: DataFrame, paths: DataFrame, add: dict | None = None,

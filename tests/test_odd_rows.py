@@ -138,3 +138,26 @@ def test_manifest_flags_mixed_orders_and_non_granules(spark):
     pending = files.pending_granules(
         spark.createDataFrame([("ATL06_20200101000000_00010101_006_01.h5",), ("ATL03_x.h5",)], "granule_id string"), df)
     assert sorted((r.granule_id, r.n_attempts) for r in pending.collect()) == [("ATL03_x.h5", 0)]
+
+
+def test_selection_defaults_and_unknown_names(spark):
+    from polarframe.operators import variables as v
+
+    paths = spark.createDataFrame(
+        [("g", p) for p in ["gt1l/land_ice_segments/h_li", "gt1l/land_ice_segments/latitude",
+                            "gt1l/land_ice_segments/fit_statistics/n_fit_photons", "gt2l/land_ice_segments/h_li",
+                            "orbit_info/rgt", "gt1l/residual_histogram/x_atc_mean"]],
+        "granule_id string, path string")
+    got = sorted(r.path for r in v.select_variables(paths, beams=["gt1l"], product="ATL06").collect())
+    assert got == ["gt1l/land_ice_segments/fit_statistics/n_fit_photons", "gt1l/land_ice_segments/h_li",
+                   "gt1l/land_ice_segments/latitude"]
+    assert v.default_variables("ATL99") == ["delta_time", "latitude", "longitude"]
+    with pytest.raises(ValueError):
+        v.select_variables(paths, names=["h_li"], beams=["gt9x"], strict=True)
+
+
+def test_stacking_frames_with_different_columns(spark):
+    a = spark.createDataFrame([("g1", 1.0)], "granule_id string, h_li double")
+    b = spark.createDataFrame([("g2", 2)], "granule_id string, n_fit_photons bigint")
+    got = sorted(map(tuple, pts.stack_granules([a, b]).collect()), key=repr)
+    assert got == [("g1", 1.0, None), ("g2", None, 2)]
