@@ -190,19 +190,22 @@ def search_granules(
 
     Metadata only: the result is a superset of the granules that hold rows in
     the area. A granule without ``time_end`` is taken to end at its start.
+    Repeat-track (ATL11) granules skip the time test and the cycle list.
     """
     w, s, e, n = validate_bbox(bbox)
     latest = latest_records(
         records.select("producer_granule_id", "id", "updated", "time_start", "time_end", "polygons")
     )
     fields = parse_granule_name("producer_granule_id")
+    # Repeat-track names carry no start time or cycle: their product is the name prefix.
+    name_product = F.coalesce(fields["product"], name_product_prefix("producer_granule_id"))
     g = latest.select(
         F.col("producer_granule_id").alias("granule_id"),
         "polygons",
-        fields["product"].alias("product"),
-        fields["release"].alias("release"),
+        name_product.alias("product"),
+        F.coalesce(fields["release"], F.regexp_extract("producer_granule_id", r"_(\d{3})_\d{2}\.", 1)).alias("release"),
         fields["cycle"].alias("cycle"),
-        fields["rgt"].alias("rgt"),
+        F.coalesce(fields["rgt"], F.regexp_extract("producer_granule_id", r"^ATL11_(\d{4})", 1).try_cast("int")).alias("rgt"),
         parse_iso_time("time_start").alias("time_start"),
         parse_iso_time("time_end").alias("time_end"),
     )
@@ -210,12 +213,14 @@ def search_granules(
         g = g.filter(F.col("product") == product)
     if release is not None:
         g = g.filter(F.col("release") == release)
-    if cycles:
+    if cycles and product != "ATL11":
         g = g.filter(F.col("cycle").isin(*[int(c) for c in cycles]))
     if tracks:
         g = g.filter(F.col("rgt").isin(*[int(t) for t in tracks]))
     span_end = F.coalesce("time_end", "time_start")
-    g = g.filter((F.col("time_start") <= _lit_ts(end)) & (span_end >= _lit_ts(start)))
+    in_time = (F.col("time_start") <= _lit_ts(end)) & (span_end >= _lit_ts(start))
+    # Repeat-track products span the whole mission, so they skip the time test.
+    g = g.filter(in_time | (F.col("product") == "ATL11"))
     g = with_footprints(g)
     if w <= e:
         g = g.filter(footprint_meets_box(w, s, e, n))

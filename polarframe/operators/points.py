@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from polarframe.functions.geometry import (
     in_bbox,
     in_ring,
+    ring_crosses_dateline,
     ring_envelope,
     web_mercator_x,
     web_mercator_y,
@@ -78,13 +79,24 @@ def filter_bbox(points: DataFrame, bbox: Sequence[float], lon: str = "lon", lat:
 
 
 def filter_polygon(
-    points: DataFrame, ring: Sequence[tuple[float, float]], lon: str = "lon", lat: str = "lat"
+    points: DataFrame, ring: Sequence[tuple[float, float]], lon: str = "lon", lat: str = "lat",
+    xdateline: bool | None = None,
 ) -> DataFrame:
     """Rows inside a (lon, lat) ring or on its boundary (planar, even-odd).
 
-    The ring's envelope is applied first as a plain range filter (pushed to
-    the scan); the exact test is unrolled per edge.
+    A ring whose consecutive longitudes jump by more than 270 degrees crosses
+    the date line (``xdateline`` overrides the detection): its longitudes
+    <= 0 and the points' get +360 before the test. The ring's envelope is
+    applied first as a plain range filter (pushed to the scan); the exact
+    test is unrolled per edge.
     """
+    crosses = ring_crosses_dateline([x for x, _ in ring]) if xdateline is None else xdateline
+    if crosses:
+        shifted = [(x + 360 if x <= 0 else x, y) for x, y in ring]
+        _, s, _, n = ring_envelope(shifted)
+        px = F.when(F.col(lon) <= 0, F.col(lon) + 360).otherwise(F.col(lon))
+        p = points.filter((F.col(lat) >= s) & (F.col(lat) <= n)).withColumn("_px", px)
+        return p.filter(in_ring("_px", lat, shifted)).drop("_px")
     w, s, e, n = ring_envelope(ring)
     env = (F.col(lon) >= w) & (F.col(lon) <= e) & (F.col(lat) >= s) & (F.col(lat) <= n)
     return points.filter(env).filter(in_ring(lon, lat, ring))

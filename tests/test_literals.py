@@ -178,3 +178,16 @@ def test_search_uses_latest_record_and_metadata_window(spark):
     # A box inside the footprint touches it though no vertex lies in the box.
     inner = cat.search_granules(df, [-49.6, 66.4, -49.4, 66.6], "2020-01-01", "2020-01-01", product="ATL06").count()
     assert inner == 2
+
+
+def test_repeat_track_search_ignores_time_and_cycles(spark):
+    ring = "66.0 -50.0 66.0 -49.0 67.0 -49.0 67.0 -50.0 66.0 -50.0"
+    base = dict(title=None, dataset_id=None, data_center=None, collection_concept_id="C1", coordinate_system=None,
+                original_format=None, browse_flag=None, online_access_flag=None, orbit=None,
+                orbit_calculated_spatial_domains=None, links=[], granule_size="1", polygons=[[ring]])
+    recs = [dict(base, producer_granule_id="ATL11_087903_0322_006_01.h5", id="G1", time_start="2018-10-14T00:00:00Z",
+                 time_end="2018-10-14T00:00:00Z", updated="2024-01-01T00:00:00Z")]
+    df = spark.createDataFrame(recs, CATALOG_SCHEMA)
+    hits = cat.search_granules(df, [-55, 65, -45, 72], "2021-01-01", "2021-12-31", product="ATL11",
+                               release="006", cycles=[9], tracks=[879]).collect()
+    assert [h.granule_id for h in hits] == ["ATL11_087903_0322_006_01.h5"]

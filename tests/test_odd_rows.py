@@ -161,3 +161,12 @@ def test_stacking_frames_with_different_columns(spark):
     b = spark.createDataFrame([("g2", 2)], "granule_id string, n_fit_photons bigint")
     got = sorted(map(tuple, pts.stack_granules([a, b]).collect()), key=repr)
     assert got == [("g1", 1.0, None), ("g2", None, 2)]
+
+
+def test_polygon_across_the_date_line(spark):
+    ring = [(170, -5), (-170, -5), (-170, 5), (170, 5), (170, -5)]
+    probe = [(175.0, 0.0), (-175.0, 0.0), (180.0, 0.0), (-180.0, 0.0), (0.0, 0.0), (160.0, 0.0), (-169.0, 0.0)]
+    df = spark.createDataFrame([("g", "b", "a", i, x, y) for i, (x, y) in enumerate(probe)], POINT_COLS)
+    assert sorted(r.seq for r in pts.filter_polygon(df, ring).collect()) == [0, 1, 2, 3]
+    # Without the date-line reading the same ring spans the globe the other way.
+    assert sorted(r.seq for r in pts.filter_polygon(df, ring, xdateline=False).collect()) == [4, 5, 6]
