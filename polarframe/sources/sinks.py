@@ -50,6 +50,9 @@ def write_measurements(rows: DataFrame, path: str, mode: str = "append", partiti
     (
         rows.sortWithinPartitions(*STORE_ORDER)
         .write.mode(mode)
+        # Overwrite always means the whole target: a (product, cycle) folder holds
+        # many granules, so replacing only touched partitions would mix old and new.
+        .option("partitionOverwriteMode", "static")
         .partitionBy("product", "cycle")
         .parquet(path)
     )
