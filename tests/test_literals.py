@@ -21,6 +21,7 @@ from polarframe.sources.catalog import CATALOG_SCHEMA
 
 
 def _record(name, size, updated="2020-01-01T00:00:00Z", rid="G1"):
+    """A minimal catalog record made up for the test."""
     return Row(producer_granule_id=name, id=rid, updated=updated, granule_size=size, time_start=updated)
 
 
@@ -158,6 +159,7 @@ def test_two_measures_bring_both_quality_columns(spark, sf0001):
 
 
 def test_search_uses_latest_record_and_metadata_window(spark):
+    # Catalog records made up for the test: two updates of one granule and an older release.
     ring = "66.0 -50.0 66.0 -49.0 67.0 -49.0 67.0 -50.0 66.0 -50.0"
     base = dict(title=None, dataset_id=None, data_center=None, collection_concept_id="C1", coordinate_system=None,
                 original_format=None, browse_flag=None, online_access_flag=None, orbit=None,
@@ -181,6 +183,7 @@ def test_search_uses_latest_record_and_metadata_window(spark):
 
 
 def test_repeat_track_search_ignores_time_and_cycles(spark):
+    # A repeat-track catalog record made up for the test.
     ring = "66.0 -50.0 66.0 -49.0 67.0 -49.0 67.0 -50.0 66.0 -50.0"
     base = dict(title=None, dataset_id=None, data_center=None, collection_concept_id="C1", coordinate_system=None,
                 original_format=None, browse_flag=None, online_access_flag=None, orbit=None,

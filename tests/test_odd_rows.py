@@ -97,6 +97,7 @@ def test_outline_with_hole_and_date_line(spark):
 
 
 def test_malformed_profiles_are_set_aside(spark):
+    # Ocean profiles made up for the test, several deliberately malformed.
     names = [["pressure", "temperature", "temperature_argoqc"], ["decibar", "degC", ""]]
     good = [["1.0", "2.5"], ["10.0", "None"], ["1", "2"]]
     rows = [
@@ -122,6 +123,7 @@ def test_manifest_rejects_empty_listing(spark):
 
 
 def test_manifest_flags_mixed_orders_and_non_granules(spark):
+    # A delivery listing made up for the test.
     t = dt.datetime(2024, 1, 1)
     rows = [("/a/o1/processed_ATL06_20200101000000_00010101_006_01.h5", "o1", 5, t, "complete"),
             ("/a/o1/ATL08_20200101000000_00010101_005_02.h5", "o1", 6, t, None),
