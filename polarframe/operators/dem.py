@@ -124,7 +124,11 @@ def dem_comparison(samples: DataFrame, product: str = "ATL06", good_quality: int
 def dem_bias_by_region(samples: DataFrame, tagged: DataFrame, limit: float = 100.0) -> DataFrame:
     """Mean and median difference from the model inside each outline."""
     s = within_limit(samples, limit).select(*KEY, "z_diff")
-    joined = s.join(tagged.select("region_id", *KEY), KEY)
+    return region_difference_stats(s.join(tagged.select("region_id", *KEY), KEY))
+
+
+def region_difference_stats(joined: DataFrame) -> DataFrame:
+    """n, mean and median of ``z_diff`` per region from (region_id, z_diff) rows."""
     out = exact_percentiles(joined, ["region_id"], "z_diff", [0.5], ["median_diff"],
                             extra={"mean_diff": F.avg("z_diff")})
     return out.select("region_id", "n", "mean_diff", "median_diff")

@@ -106,9 +106,15 @@ def approx_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequ
 
 
 def percentile_range(points: DataFrame, by: Sequence[str] = ("product",), low: float = 0.02,
-                     high: float = 0.98, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Low and high height percentiles (default 2nd and 98th) per group over valid heights."""
-    d = distinct_measurements(points.select(*KEY, *by, "h").filter(is_valid_height("h")))
+                     high: float = 0.98, approximate: bool = False, accuracy: int = 10000,
+                     distinct: bool = True) -> DataFrame:
+    """Low and high height percentiles (default 2nd and 98th) per group over valid heights.
+
+    ``distinct=False`` takes rows that are already one per measurement.
+    """
+    d = points.select(*(KEY if distinct else []), *by, "h").filter(is_valid_height("h"))
+    if distinct:
+        d = distinct_measurements(d)
     if approximate:
         return approx_percentiles(d, by, "h", [low, high], ["p02", "p98"], accuracy)
     return exact_percentiles(d, by, "h", [low, high], ["p02", "p98"])

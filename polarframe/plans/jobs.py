@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height
 from polarframe.operators import catalog as cat
 from polarframe.operators import dem, points, profiles, raster, regions, subset, variables
-from polarframe.session import read_table, run_dir
+from polarframe.session import materialize, read_table, run_dir
 from polarframe.sources import arrays, feed, files, sinks
 from polarframe.sources.catalog import (
     CATALOG_SCHEMA,
@@ -165,7 +165,11 @@ def elevation_change_by_cycle_job(spark, d):
 
 
 def percentile_range_job(spark, d):
-    return raster.percentile_range(_points(spark, d))
+    """Exact 2nd and 98th percentiles; the valid heights are stored once for the two passes."""
+    out = run_dir(spark, "percentile_range")
+    p = _points(spark, d).select(*KEY, "product", "h").filter(is_valid_height("h"))
+    heights = materialize(points.distinct_measurements(p).select("product", "h"), f"{out}/heights")
+    return raster.percentile_range(heights, distinct=False)
 
 
 def approx_percentile_range_job(spark, d):
@@ -189,22 +193,33 @@ def sample_grid_job(spark, d):
 
 
 def binned_difference_stats_job(spark, d):
-    return dem.binned_difference_stats(_samples(spark, d))
+    """Band statistics over the sampled differences, stored once for the quartile and whisker passes."""
+    out = run_dir(spark, "binned_difference_stats")
+    s = materialize(dem.within_limit(_samples(spark, d)).select("dem_z", "z_diff"), f"{out}/samples")
+    return dem.binned_difference_stats(s)
 
 
 def dem_comparison_job(spark, d):
     """Per granule and beam statistics; also stores the compared points (CSV) and band statistics."""
     out = run_dir(spark, "dem_comparison")
-    s = _samples(spark, d)
-    good = dem.within_limit(s.filter((F.col("product") == "ATL06") & (F.col("quality") == 0)))
+    s = materialize(
+        dem.within_limit(_samples(spark, d)).select("granule_id", "beam", "product", "quality", "lon", "lat",
+                                                    "dem_z", "z_diff"),
+        f"{out}/samples",
+    )
+    good = s.filter((F.col("product") == "ATL06") & (F.col("quality") == 0))
     sinks.export_csv(good.select("lon", "lat", "z_diff"), f"{out}/points_csv")
     dem.binned_difference_stats(s).write.mode("overwrite").parquet(f"{out}/band_stats")
     return dem.dem_comparison(s)
 
 
 def dem_bias_by_region_job(spark, d):
+    """Differences inside each outline; the joined differences are stored once for the median passes."""
+    out = run_dir(spark, "dem_bias_by_region")
     tagged = regions.subset_by_regions(_points(spark, d), read_table(spark, d, "outlines"))
-    return dem.dem_bias_by_region(_samples(spark, d), tagged)
+    s = dem.within_limit(_samples(spark, d)).select(*KEY, "z_diff")
+    joined = materialize(s.join(tagged.select("region_id", *KEY), KEY).select("region_id", "z_diff"), f"{out}/joined")
+    return dem.region_difference_stats(joined)
 
 
 def align_to_dem_job(spark, d):

@@ -84,6 +84,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table once and read it back.
+
+    Used where several outputs or passes consume the same expensive input:
+    they read the stored table instead of recomputing its lineage, and a lost
+    executor costs a re-read rather than a recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread_for_cpu(df: DataFrame, cols=(), factor: int = 2) -> DataFrame:
     """Spread rows over the cluster before CPU-heavy row tests, only when they sit in few tasks.
 
