@@ -9,8 +9,10 @@ restarted at any point:
   sink (the file sink's commit log makes the output exactly-once).
 * ``stream_track_raster`` keeps the half-degree height raster up to date.
   Measurements repeated across files are dropped by streaming
-  de-duplication; late rows are accepted (no watermark), and the raster is
-  re-emitted per micro-batch into its own versioned folder.
+  de-duplication; late rows are accepted (no watermark). Each micro-batch
+  writes only the cells it changed (their running totals) into its own batch
+  folder, which a replayed batch overwrites; readers take each cell's row
+  from the latest batch.
 * ``stream_profile_ingest`` flattens arriving ocean profiles, each profile
   once, writing levels and rejects per micro-batch into batch folders that a
   replayed batch overwrites (so a retry never duplicates rows).
@@ -127,10 +129,10 @@ def stream_track_raster(spark: SparkSession, source: str, out: str, checkpoint:
     ).agg(F.sum("h").alias("sum_h"), F.count(F.lit(1)).alias("n"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/v={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = (
-        cells.writeStream.outputMode("complete")
+        cells.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(emit)
     )
@@ -141,25 +143,15 @@ def stream_track_raster(spark: SparkSession, source: str, out: str, checkpoint:
     return q
 
 
-def latest_version(spark: SparkSession, out: str) -> str:
-    """Folder of the newest complete raster version."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(path)
-        if st.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    if not names:
-        raise FileNotFoundError(f"no raster version under {out}")
-    return f"{out}/{names[-1]}"
-
-
 def read_raster(spark: SparkSession, out: str) -> DataFrame:
-    r = spark.read.parquet(latest_version(spark, out))
-    return r.select("product", "cycle", "cx", "cy", (F.col("sum_h") / F.col("n")).alias("mean_h"), "n")
+    """Current raster: for each cell, its running totals from the latest batch that changed it."""
+    r = spark.read.parquet(out)
+    latest = r.groupBy("product", "cycle", "cx", "cy").agg(
+        F.max_by(F.struct("sum_h", "n"), F.col("batch")).alias("t")
+    )
+    return latest.select(
+        "product", "cycle", "cx", "cy", (F.col("t.sum_h") / F.col("t.n")).alias("mean_h"), F.col("t.n").alias("n")
+    )
 
 
 # ---------------------------------------------------------------- profiles
