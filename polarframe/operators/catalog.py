@@ -117,6 +117,7 @@ def latest_cycles(records: DataFrame, n: int = 1) -> DataFrame:
     per_product = names.groupBy("product").agg(
         F.max("cycle").alias("_max"), F.count_distinct("cycle").alias("_d")
     )
+    # One row per product name: safe to broadcast.
     joined = names.join(F.broadcast(per_product), "product")
     keep = (F.col("_d") < n) | (F.col("cycle") > F.col("_max") - n)
     return joined.filter(keep).select("granule_id", "product", "cycle")
@@ -132,6 +133,7 @@ def resolve_versions(records: DataFrame, collections_raw: DataFrame) -> DataFram
     )
     latest = coll.groupBy("product").agg(F.max("version").alias("latest_version"))
     ids = coll.groupBy("product", "version").agg(F.min("id").alias("collection_id"))
+    # Both lookups come from the fixed collection table (products x versions).
     out = names.join(F.broadcast(latest), "product", "left").join(
         F.broadcast(ids), ["product", "version"], "left"
     )

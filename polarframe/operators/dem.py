@@ -100,6 +100,7 @@ def binned_difference_stats(samples: DataFrame, bin_width: float = 500.0, n_bins
             "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
         }
     )
+    # At most n_bins rows: safe to broadcast.
     wk = s.join(F.broadcast(q.select("band", "_lo", "_hi")), "band").groupBy("band").agg(
         F.min(F.when(F.col("z_diff") >= F.col("_lo"), F.col("z_diff"))).alias("whisker_low"),
         F.max(F.when(F.col("z_diff") <= F.col("_hi"), F.col("z_diff"))).alias("whisker_high"),

@@ -81,7 +81,9 @@ def exact_percentiles(
     # Pass 2: one aggregation per (group, percentile, bracket value). Rows below
     # or above the bracket fold into two sentinel keys that keep their count and
     # the nearest value, so the aggregate has at most (bracket values + 2) rows.
-    joined = v.select(*by, "_v").join(F.broadcast(targets), by)
+    # One target row per group: adaptive execution broadcasts it when its exact
+    # size allows and shuffles otherwise (there can be millions of groups).
+    joined = v.select(*by, "_v").join(targets, by)
     key = (
         F.when(F.col("_v") < F.col("_lo"), F.lit(float("-inf")))
         .when(F.col("_v") > F.col("_hi"), F.lit(float("inf")))

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that suit every job here: UTC wall-clock times, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast conversion).
@@ -84,6 +85,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a join side for broadcast only after counting it.
+
+    For plans that adaptive execution does not re-plan (streaming queries):
+    the side is counted once, broadcast when at most ``max_rows`` rows, and
+    left to a shuffle join otherwise.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table once and read it back.
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height, mission_time
 from polarframe.operators import catalog as cat
 from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
-from polarframe.session import run_dir
+from polarframe.session import broadcast_if_small, run_dir
 from polarframe.sources.catalog import CATALOG_SCHEMA
 from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, profile_levels
 
@@ -79,11 +79,13 @@ def incremental_subset(spark: SparkSession, source: str, hits: DataFrame, bbox,
     """Clip arriving measurements of the hit granules into a Parquet sink, each measurement once.
 
     ``hits`` (granule ids) is a static frame joined to the stream; it is
-    bounded by the catalog, not by the measurements. Returns the started
+    bounded by the catalog, not by the measurements, and is broadcast only
+    after a count shows it small. Returns the started
     query, or waits for it when ``available_now``.
     """
     lo, hi = time_range(start, end)
-    ids = F.broadcast(hits.select("granule_id").distinct())
+    # Streaming plans are not re-planned at run time, so the hit list is sized here.
+    ids = broadcast_if_small(hits.select("granule_id").distinct())
     s = _file_stream(spark, source, TRACK_POINT_SCHEMA, files_per_batch)
     s = s.filter(is_number("lon") & is_number("lat") & is_number("delta_time") & in_bbox("lon", "lat", bbox))
     s = s.filter(mission_seconds_range(start, end))
