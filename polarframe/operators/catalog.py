@@ -187,12 +187,14 @@ def search_granules(
     release: str | None = None,
     cycles: Sequence[int] | None = None,
     tracks: Sequence[int] | None = None,
+    timeless_products: Sequence[str] = ("ATL11",),
 ) -> DataFrame:
     """Granules whose footprint meets the box and whose time span overlaps the range.
 
     Metadata only: the result is a superset of the granules that hold rows in
     the area. A granule without ``time_end`` is taken to end at its start.
-    Repeat-track (ATL11) granules skip the time test and the cycle list.
+    Products in ``timeless_products`` (repeat-track ATL11 by default) skip the
+    time test and the cycle list.
     """
     w, s, e, n = validate_bbox(bbox)
     latest = latest_records(
@@ -215,14 +217,16 @@ def search_granules(
         g = g.filter(F.col("product") == product)
     if release is not None:
         g = g.filter(F.col("release") == release)
-    if cycles and product != "ATL11":
+    if cycles and product not in timeless_products:
         g = g.filter(F.col("cycle").isin(*[int(c) for c in cycles]))
     if tracks:
         g = g.filter(F.col("rgt").isin(*[int(t) for t in tracks]))
     span_end = F.coalesce("time_end", "time_start")
     in_time = (F.col("time_start") <= _lit_ts(end)) & (span_end >= _lit_ts(start))
     # Repeat-track products span the whole mission, so they skip the time test.
-    g = g.filter(in_time | (F.col("product") == "ATL11"))
+    if timeless_products:
+        in_time = in_time | F.col("product").isin(*timeless_products)
+    g = g.filter(in_time)
     g = with_footprints(g)
     if w <= e:
         g = g.filter(footprint_meets_box(w, s, e, n))

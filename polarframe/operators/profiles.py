@@ -152,7 +152,7 @@ def colocate(points: DataFrame, profiles: DataFrame, max_km: float = 25.0,
 def search_all(catalog: DataFrame, profiles_raw: DataFrame, bbox, start, end,
                measures: Sequence[str] = ()) -> DataFrame:
     """One area and time window over the altimetry catalog and the ocean profiles."""
-    alt = search_granules(catalog, bbox, _full_time(start, True), _full_time(end, False))
+    alt = search_granules(catalog, bbox, _full_time(start, True), _full_time(end, False), timeless_products=())
     alt = alt.select(
         F.lit("altimetry").alias("dataset"), F.col("granule_id").alias("item_id"), F.col("time_start").alias("ts"),
         F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarframe.functions.geometry import web_mercator_x, web_mercator_y
-from polarframe.functions.values import is_number
 
 
 def flatten_elevation_feed(feed: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def quicklook_map(points: DataFrame, strides: dict[str, int] | None = None, defa
     stride = F.lit(default_stride)
     for prod, s in strides.items():
         stride = F.when(F.col("product") == prod, F.lit(s)).otherwise(stride)
-    p = points.filter(is_number("lat") & is_number("lon") & is_number("elevation"))
+    p = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("elevation").isNotNull())
     p = p.filter(F.col("point_index") % stride == 0)
     p = p.select(
         "cycle",
