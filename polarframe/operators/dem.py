@@ -47,8 +47,12 @@ def lattice_of(cells: DataFrame) -> Lattice:
         F.min(F.when(F.col("ix") == 0, F.col("x"))).alias("x0"),
         F.min(F.when(F.col("iy") == 0, F.col("y"))).alias("y0"),
     ).first()
-    dx = (r["x_hi"] - r["x_lo"]) / (r["i_hi"] - r["i_lo"])
-    dy = (r["y_hi"] - r["y_lo"]) / (r["j_hi"] - r["j_lo"])
+    if r["i_hi"] is None or r["j_hi"] is None:
+        raise ValueError("the elevation model has no cells")
+    # A lattice one cell wide has no spacing along that axis; any positive step
+    # then maps every point of that axis to the single index.
+    dx = (r["x_hi"] - r["x_lo"]) / (r["i_hi"] - r["i_lo"]) if r["i_hi"] != r["i_lo"] else 1.0
+    dy = (r["y_hi"] - r["y_lo"]) / (r["j_hi"] - r["j_lo"]) if r["j_hi"] != r["j_lo"] else 1.0
     x0 = r["x0"] if r["x0"] is not None else r["x_lo"] - r["i_lo"] * dx
     y0 = r["y0"] if r["y0"] is not None else r["y_lo"] - r["j_lo"] * dy
     return Lattice(x0, y0, dx, dy, int(r["i_lo"]), int(r["i_hi"]), int(r["j_lo"]), int(r["j_hi"]))
