@@ -267,12 +267,13 @@ def read_gridded(arrays: DataFrame, nodata: float = GRID_NODATA,
 
 def merge_grid_groups(cells: DataFrame, groups: Sequence[str] = ("dhdt_lag1", "dhdt_lag4"),
                       value: str = "dhdt", carry: str = "cell_area") -> DataFrame:
-    """Groups of each gridded granule aligned on equal coordinates, keeping cells of any group."""
-    first, *rest = groups
-    out = cells.filter(F.col("grp") == first).select(
-        "granule_id", "x", "y", F.col(value).alias(first), F.col(carry).alias(carry)
-    )
-    for g in rest:
-        other = cells.filter(F.col("grp") == g).select("granule_id", "x", "y", F.col(value).alias(g))
-        out = out.join(other, ["granule_id", "x", "y"], "full")
-    return out.select("granule_id", "x", "y", *groups, carry)
+    """Groups of each gridded granule aligned on equal coordinates, keeping cells of any group.
+
+    One aggregation over (granule, x, y) with a column per group, rather than
+    a chain of full outer joins: the cells are assembled once and shuffled once.
+    """
+    first = groups[0]
+    c = cells.filter(F.col("grp").isin(*groups))
+    aggs = [F.max(F.when(F.col("grp") == g, F.col(value))).alias(g) for g in groups]
+    aggs.append(F.max(F.when(F.col("grp") == first, F.col(carry))).alias(carry))
+    return c.groupBy("granule_id", "x", "y").agg(*aggs).select("granule_id", "x", "y", *groups, carry)
