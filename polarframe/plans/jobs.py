@@ -469,7 +469,7 @@ def read_along_track_job(spark, d):
 
 
 def attach_granule_metadata_job(spark, d):
-    chunks = arrays.distinct_chunks(_arrays(spark, d))
+    chunks = _arrays(spark, d)
     segs = arrays.segment_rows(chunks).select("granule_id", "beam", "seq")
     meta = arrays.granule_metadata(chunks)
     return arrays.attach_granule_metadata(segs, meta).select(
@@ -479,7 +479,7 @@ def attach_granule_metadata_job(spark, d):
 
 
 def join_nested_groups_job(spark, d):
-    chunks = arrays.distinct_chunks(_arrays(spark, d))
+    chunks = _arrays(spark, d)
     parents = arrays.segment_rows(chunks)
     joined = arrays.join_nested_groups(parents, chunks)
     return joined.select("granule_id", "beam", "seq", "h_li", "n_fit_photons", "h_robust_sprd", "x_atc")

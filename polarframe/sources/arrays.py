@@ -7,6 +7,10 @@ of each chunk to (position, value) followed by one hash aggregation per
 output key that turns variables into columns. Positions come from ``offset``
 plus the index inside the chunk, never from row order, so the result does not
 depend on how files were split into tasks.
+
+Repeated chunks are verbatim copies, and every assembly step is an idempotent
+aggregate per output position (``max`` of equal values), so copies need no
+de-duplication of their own: the heavy chunk rows are never shuffled whole.
 """
 
 from __future__ import annotations
@@ -145,7 +149,7 @@ def attach_granule_metadata(rows: DataFrame, meta: DataFrame) -> DataFrame:
 
 def read_along_track(arrays: DataFrame) -> DataFrame:
     """Per-beam parallel arrays of along-track granules as one row per segment."""
-    chunks = distinct_chunks(arrays)
+    chunks = arrays
     parents = segment_rows(chunks)
     full = join_nested_groups(parents, chunks)
     meta = granule_metadata(chunks).select("granule_id", "rgt", "cycle_number", "sc_orient", "gran_idx")
@@ -167,7 +171,7 @@ def read_repeat_track(arrays: DataFrame, product_prefix: str = "ATL11") -> DataF
     The lattice comes from each matrix's shape, so elements missing from a
     short chunk still give a row (with null values).
     """
-    chunks = distinct_chunks(arrays.filter(F.col("granule_id").startswith(product_prefix)))
+    chunks = arrays.filter(F.col("granule_id").startswith(product_prefix))
     pattern = r"^(pt[0-9]+)/(.+)$"
     c = chunks.filter(F.col("path").rlike(pattern)).withColumns(
         {"pair": F.regexp_extract("path", pattern, 1), "var": F.regexp_extract("path", pattern, 2)}
@@ -183,10 +187,9 @@ def read_repeat_track(arrays: DataFrame, product_prefix: str = "ATL11") -> DataF
         large_as_null(F.col("__f_latitude")).alias("latitude"),
         large_as_null(F.col("__f_longitude")).alias("longitude"),
     )
-    cycles = e.filter(F.col("var") == "cycle_number").select(
-        "granule_id", "pair", (F.col("offset") + F.col("idx")).alias("j"),
-        F.coalesce(F.col("vi"), F.col("vf").cast("bigint")).alias("cycle_number"),
-    )
+    cycles = e.filter(F.col("var") == "cycle_number").groupBy(
+        "granule_id", "pair", (F.col("offset") + F.col("idx")).alias("j")
+    ).agg(F.max(F.coalesce(F.col("vi"), F.col("vf").cast("bigint"))).alias("cycle_number"))
     ncyc = F.get(F.col("shape"), 1)
     matrix = e.filter(F.col("var").isin("h_corr", "delta_time")).select(
         "granule_id", "pair", "var", "vf", "vi",
@@ -224,7 +227,7 @@ def read_gridded(arrays: DataFrame, nodata: float = GRID_NODATA,
     Axis values (``G/x``, ``G/y``) are coordinates and are kept as given;
     grid values at or below ``nodata`` become null.
     """
-    chunks = distinct_chunks(arrays)
+    chunks = arrays
     pattern = r"^(.*)/([^/]+)$"
     c = chunks.withColumns(
         {"grp": F.regexp_extract("path", pattern, 1), "var": F.regexp_extract("path", pattern, 2)}
