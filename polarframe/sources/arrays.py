@@ -40,19 +40,21 @@ def distinct_chunks(arrays: DataFrame) -> DataFrame:
 def exploded_values(chunks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(chunk columns..., idx, vf, vi, vs): one row per stored element.
 
-    Floats, integers and strings explode separately so each keeps its type.
+    The chunk's one non-null value array becomes an array of typed structs
+    and is exploded once, so floats, integers and strings keep their types
+    without separate branches in the plan.
     """
     base = ["granule_id", "path", "offset", "shape", *keep]
-    f = chunks.filter(F.col("values_f").isNotNull()).select(
-        *base, F.posexplode("values_f").alias("idx", "vf"),
-    ).withColumns({"vi": F.lit(None).cast("bigint"), "vs": F.lit(None).cast("string")})
-    i = chunks.filter(F.col("values_f").isNull() & F.col("values_i").isNotNull()).select(
-        *base, F.posexplode("values_i").alias("idx", "vi"),
-    ).withColumns({"vf": F.lit(None).cast("double"), "vs": F.lit(None).cast("string")})
-    s = chunks.filter(F.col("values_f").isNull() & F.col("values_i").isNull() & F.col("values_s").isNotNull()).select(
-        *base, F.posexplode("values_s").alias("idx", "vs"),
-    ).withColumns({"vf": F.lit(None).cast("double"), "vi": F.lit(None).cast("bigint")})
-    return f.unionByName(i).unionByName(s)
+    typed = F.coalesce(
+        F.transform("values_f", lambda x: F.struct(
+            x.alias("vf"), F.lit(None).cast("bigint").alias("vi"), F.lit(None).cast("string").alias("vs"))),
+        F.transform("values_i", lambda x: F.struct(
+            F.lit(None).cast("double").alias("vf"), x.alias("vi"), F.lit(None).cast("string").alias("vs"))),
+        F.transform("values_s", lambda x: F.struct(
+            F.lit(None).cast("double").alias("vf"), F.lit(None).cast("bigint").alias("vi"), x.alias("vs"))),
+    )
+    e = chunks.select(*base, F.posexplode(typed).alias("idx", "v"))
+    return e.select(*base, "idx", F.col("v.vf").alias("vf"), F.col("v.vi").alias("vi"), F.col("v.vs").alias("vs"))
 
 
 def _pivot(long: DataFrame, keys: Sequence[str], names: Sequence[str], name_col: str = "var") -> DataFrame:
