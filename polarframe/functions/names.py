@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polarframe.functions.values import col
@@ -74,6 +76,38 @@ def parse_granule_name(name: Column | str) -> dict[str, Column]:
     }
 
 
+def with_name_fields(df: DataFrame, name: str, fields: Sequence[str] = NAME_FIELDS, prefix: str = "") -> DataFrame:
+    """Add the name fields as columns, matching and validating each name once.
+
+    The match groups and the start time are computed in one projection and
+    the fields read from them, so the plan does not repeat the pattern for
+    every field.
+    """
+    groups = {i: F.regexp_extract(F.col(name), GRANULE_NAME_PATTERN, i) for i in range(1, 9)}
+    staged = df.withColumn("__m", F.struct(*[groups[i].alias(f"g{i}") for i in range(1, 9)]))
+    stamp = F.col("__m.g3")
+    seconds = stamp.substr(13, 2).try_cast("int")
+    start = F.try_make_timestamp_ntz(
+        stamp.substr(1, 4).try_cast("int"), stamp.substr(5, 2).try_cast("int"), stamp.substr(7, 2).try_cast("int"),
+        stamp.substr(9, 2).try_cast("int"), stamp.substr(11, 2).try_cast("int"), seconds,
+    )
+    staged = staged.withColumn("__t", F.when((stamp != "") & (seconds < 60), start))
+    ok = F.col("__t").isNotNull()
+    hemi = F.col("__m.g2")
+    cols = {
+        "product": F.col("__m.g1"),
+        "hemisphere": F.when(hemi != "", hemi.try_cast("int")),
+        "start_time": F.col("__t"),
+        "rgt": F.col("__m.g4").try_cast("int"),
+        "cycle": F.col("__m.g5").try_cast("int"),
+        "region": F.col("__m.g6").try_cast("int"),
+        "release": F.col("__m.g7"),
+        "revision": F.col("__m.g8"),
+    }
+    out = staged.withColumns({prefix + f: F.when(ok, cols[f]) for f in fields})
+    return out.drop("__m", "__t")
+
+
 def name_product_prefix(name: Column | str) -> Column:
     """Leading text of a name up to the first '_' or '-'."""
     return F.regexp_extract(col(name), r"^([^_-]*)", 1)

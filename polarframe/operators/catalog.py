@@ -15,12 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarframe.functions.geometry import sql_ring_meets_box, validate_bbox
-from polarframe.functions.names import (
-    NAME_FIELDS,
-    name_product_prefix,
-    parse_granule_name,
-    wildcard_regex,
-)
+from polarframe.functions.names import NAME_FIELDS, name_product_prefix, wildcard_regex, with_name_fields
 from polarframe.functions.values import pad_version, parse_decimal, parse_iso_time, strip_text
 from polarframe.sources.catalog import footprint_rings, latest_records
 
@@ -28,8 +23,7 @@ from polarframe.sources.catalog import footprint_rings, latest_records
 def enrich_granules(records: DataFrame, name_col: str = "producer_granule_id") -> DataFrame:
     """One row per distinct granule name with the fields its name encodes."""
     names = records.select(F.col(name_col).alias("granule_id")).distinct()
-    fields = parse_granule_name("granule_id")
-    return names.select("granule_id", *[fields[f].alias(f) for f in NAME_FIELDS])
+    return with_name_fields(names, "granule_id").select("granule_id", *NAME_FIELDS)
 
 
 def parsed_names(records: DataFrame, name_col: str = "producer_granule_id") -> DataFrame:
@@ -200,16 +194,15 @@ def search_granules(
     latest = latest_records(
         records.select("producer_granule_id", "id", "updated", "time_start", "time_end", "polygons")
     )
-    fields = parse_granule_name("producer_granule_id")
+    named = with_name_fields(latest, "producer_granule_id", ("product", "release", "cycle", "rgt"), prefix="_n_")
     # Repeat-track names carry no start time or cycle: their product is the name prefix.
-    name_product = F.coalesce(fields["product"], name_product_prefix("producer_granule_id"))
-    g = latest.select(
+    g = named.select(
         F.col("producer_granule_id").alias("granule_id"),
         "polygons",
-        name_product.alias("product"),
-        F.coalesce(fields["release"], F.regexp_extract("producer_granule_id", r"_(\d{3})_\d{2}\.", 1)).alias("release"),
-        fields["cycle"].alias("cycle"),
-        F.coalesce(fields["rgt"], F.regexp_extract("producer_granule_id", r"^ATL11_(\d{4})", 1).try_cast("int")).alias("rgt"),
+        F.coalesce("_n_product", name_product_prefix("producer_granule_id")).alias("product"),
+        F.coalesce("_n_release", F.regexp_extract("producer_granule_id", r"_(\d{3})_\d{2}\.", 1)).alias("release"),
+        F.col("_n_cycle").alias("cycle"),
+        F.coalesce("_n_rgt", F.regexp_extract("producer_granule_id", r"^ATL11_(\d{4})", 1).try_cast("int")).alias("rgt"),
         parse_iso_time("time_start").alias("time_start"),
         parse_iso_time("time_end").alias("time_end"),
     )
