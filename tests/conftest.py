@@ -28,6 +28,15 @@ def sf0001(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def geo_dir(request, data_root) -> str:
+    """Tables for the brute-force checks: sf0.01, and the odd-row copy when it is present."""
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not present")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     conf = {
