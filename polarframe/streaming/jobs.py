@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height, mission_time
 from polarframe.operators import catalog as cat
 from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
-from polarframe.session import broadcast_if_small, run_dir
+from polarframe.session import broadcast_if_small, materialize, run_dir
 from polarframe.sources.catalog import CATALOG_SCHEMA
 from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, profile_levels
 
@@ -204,8 +204,12 @@ def incremental_subset_job(spark: SparkSession, d: str) -> DataFrame:
 
     work = run_dir(spark, "incremental_subset")
     catalog = spark.read.schema(CATALOG_SCHEMA).parquet(f"{d.rstrip('/')}/granule_catalog.parquet")
-    hits = cat.search_granules(catalog, ORDER_BOX, ORDER_START, ORDER_END, product=ORDER_PRODUCT,
-                               release=ORDER_RELEASE)
+    # The hit list is fixed for the run: store it once, then size and broadcast it from storage.
+    hits = materialize(
+        cat.search_granules(catalog, ORDER_BOX, ORDER_START, ORDER_END, product=ORDER_PRODUCT,
+                            release=ORDER_RELEASE).select("granule_id"),
+        f"{work}/hits",
+    )
     incremental_subset(spark, _source(d, "track_points"), hits, ORDER_BOX, ORDER_START, ORDER_END,
                        f"{work}/out", f"{work}/checkpoint")
     return read_subset_sink(spark, f"{work}/out")
