@@ -23,7 +23,6 @@ nothing; an empty table on either side gives an empty result.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -51,38 +50,66 @@ class BenchmarkBlock:
             words = WORDS.findall((text or "").lower())
             if len(words) >= TRIPLE:
                 self.items.append((item_id, [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]))
+        self.words = [frozenset(words) for _, words in self.items]
         self.base = len(self.numbers) + 1
         triples = [self._triples(np.array(words, np.int64)) for _, words in self.items]
-        self.triples = np.unique(np.concatenate([*triples, np.empty(0, np.int64)]))
+        owners = np.repeat(np.arange(len(triples)), [len(t) for t in triples])
+        codes = np.concatenate([*triples, np.empty(0, np.int64)])
+        order = np.argsort(codes, kind="stable")
+        # Sorted distinct triples; the items of triple i are owners[first[i] : first[i + 1]].
+        self.triples, first = np.unique(codes[order], return_index=True)
+        self.owners, self.first = owners[order], np.append(first, len(codes))
         self.lengths = sorted({len(words) for _, words in self.items})
+        # For each length: the edits allowed, the triples that must be left of an item's n - 2
+        # (an edit spoils at most three), and the stretch of text they must lie in.
+        self.needs = {}
+        for n in self.lengths:
+            edits = int(MAX_EDITS * n)
+            self.needs[n] = (edits, max(1, n - 2 - TRIPLE * edits), n - 2 + 2 * edits)
+        self.least = min((needed for _, needed, _ in self.needs.values()), default=1)
+        self.widest = max((width for _, _, width in self.needs.values()), default=1)
         random = np.random.default_rng(11)
         longest = max(self.lengths, default=1)
         # Step j of walk r moves on after word w when bit (r, j, w) is set.
         self.moves = random.integers(0, 2, (REPEATS, 3 * longest, self.base), dtype=np.int8)
         self.samples = {n: np.sort(random.integers(0, 2 * n, (REPEATS, SAMPLES)), axis=1) for n in self.lengths}
-        self.by_key: dict[tuple, list[int]] = defaultdict(list)
-        for at, (_, words) in enumerate(self.items):
-            for key in self.keys(np.array([words]))[0]:
-                self.by_key[(len(words), *key)].append(at)
+        # Sorted keys of the items of each length, and the items they belong to.
+        self.by_key = {}
+        for n in self.lengths:
+            chosen = np.array([at for at, (_, words) in enumerate(self.items) if len(words) == n])
+            keys = self.keys(np.array([self.items[at][1] for at in chosen]))
+            order = np.argsort(keys, axis=None, kind="stable")
+            self.by_key[n] = keys.ravel()[order], np.tile(chosen, REPEATS)[order]
 
     def _triples(self, words: np.ndarray) -> np.ndarray:
         codes = (words[:-2] * self.base + words[1:-1]) * self.base + words[2:]
         return np.where((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0), codes, -1)
 
-    def keys(self, windows: np.ndarray) -> list[list[tuple]]:
-        """For each window of equal length, the sampled words of every walk."""
-        rows, n = windows.shape
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """The sampled words of every walk (rows) for each window of equal length (columns), as one number."""
+        count, n = windows.shape
+        wanted = self.samples[n]
         padded = np.pad(windows, ((0, 0), (0, 1)))
-        found = [[] for _ in range(rows)]
-        for r, wanted in enumerate(self.samples[n]):
-            at, seen = np.zeros(rows, np.int64), []
-            for step in range(int(wanted[-1]) + 1):
-                word = padded[np.arange(rows), at]
-                seen.append(word)
-                at = np.minimum(at + self.moves[r, step][word], n)
-            for row, sampled in enumerate(np.stack([seen[s] for s in wanted], axis=1).tolist()):
-                found[row].append((r, *sampled))
-        return found
+        walks, columns = np.arange(REPEATS)[:, None], np.arange(count)[None]
+        at = np.zeros((REPEATS, count), np.int64)
+        keys = np.repeat(walks, count, axis=1)
+        for step in range(int(wanted.max()) + 1):
+            words = padded[columns, at]
+            for sampled in (wanted == step).T:
+                keys = np.where(sampled[:, None], keys * self.base + words, keys)
+            at = np.minimum(at + self.moves[walks, step, words], n)
+        return keys
+
+    def near(self, windows: np.ndarray) -> list[tuple[int, int]]:
+        """Pairs of a window and an item that have a key in common."""
+        known, owners = self.by_key[windows.shape[1]]
+        keys = self.keys(windows)
+        low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
+        pairs = set()
+        for walk, window in zip(*np.nonzero(high > low), strict=True):
+            for owner in owners[low[walk, window] : high[walk, window]].tolist():
+                pairs.add((int(window), owner))
+        return sorted(pairs)
 
     def leaks(self, text: str) -> dict[int, tuple[int, int]]:
         """Items found in a text: position among the items -> (edits, first word of the window)."""
@@ -93,13 +120,24 @@ class BenchmarkBlock:
             return best
         codes = self._triples(words)
         place = np.minimum(np.searchsorted(self.triples, codes), len(self.triples) - 1)
-        shared = np.concatenate(([0], np.cumsum(self.triples[place] == codes)))
-        for n in self.lengths:
-            edits = int(MAX_EDITS * n)
-            # An edit spoils at most three of an item's n - 2 triples.
-            needed = max(1, n - 2 - TRIPLE * edits)
-            if shared[-1] < needed:
-                continue
+        hits = np.flatnonzero(self.triples[place] == codes)
+        if not _dense(hits, self.least, self.widest):
+            return best
+        # Hits by item: an item with too few, or too scattered ones, is not here.
+        found = place[hits]
+        sizes = self.first[found + 1] - self.first[found]
+        offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        items = self.owners[np.repeat(self.first[found], sizes) + offsets]
+        places = np.repeat(hits, sizes)
+        likely: dict[int, list[np.ndarray]] = {}
+        for at in np.flatnonzero(np.bincount(items) >= self.least):
+            n = len(self.items[at][1])
+            own = np.unique(places[items == at])
+            if _dense(own, *self.needs[n][1:]):
+                likely.setdefault(n, []).append(own)
+        for n, hits in likely.items():
+            edits, needed, _ = self.needs[n]
+            shared = np.searchsorted(np.unique(np.concatenate(hits)), np.arange(len(codes) + 1))
             # Windows may begin or end outside the text, as an item with its ends cut off does.
             framed = np.pad(words, (edits, max(edits, n - len(words))))
             starts = np.arange(len(framed) - n + 1)
@@ -109,15 +147,24 @@ class BenchmarkBlock:
             if not len(starts):
                 continue
             windows = framed[starts[:, None] + np.arange(n)]
-            for start, window, keys in zip(starts.tolist(), windows.tolist(), self.keys(windows), strict=True):
-                for at in {at for key in keys for at in self.by_key.get((n, *key), ())}:
-                    limit = min(edits, best.get(at, (edits + 1,))[0] - 1)
-                    distance = edit_distance(self.items[at][1], window, limit)
-                    if distance <= limit:
-                        best[at] = (distance, max(0, start - edits))
+            lists, begins = windows.tolist(), starts.tolist()
+            for at_window, at in self.near(windows):
+                window, limit = lists[at_window], min(edits, best.get(at, (edits + 1,))[0] - 1)
+                # Each word that the item lacks takes an edit of its own; padding may take none.
+                own = self.words[at]
+                if sum(w not in own for w in window if w) > limit:
+                    continue
+                distance = edit_distance(self.items[at][1], window, limit)
+                if distance <= limit:
+                    best[at] = (distance, max(0, begins[at_window] - edits))
         return best
 
 
+def _dense(places: np.ndarray, needed: int, width: int) -> bool:
+    """Whether ``needed`` of the sorted places lie within ``width`` of each other."""
+    return len(places) >= needed and bool((places[needed - 1 :] - places[: len(places) - needed + 1] < width).any())
+
+
 def edit_distance(a: list[int], b: list[int], limit: int) -> int:
     """Edit distance of two word lists, or ``limit + 1`` if it is larger. Padding (0) at the ends of ``b`` is free."""
     if limit < 0:
