@@ -23,7 +23,6 @@ empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,7 +44,9 @@ _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
-POWERS = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(WIDTH, BASE))))
+# Positions that are hashed at once.
+BLOCK = 1 << 15
+POWERS = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(BLOCK + WIDTH, BASE))))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -55,13 +56,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes from every position on."""
-    # Doubling: strings of 2n bytes from two strings of n; the last step overlaps.
-    hashes, length = BYTE_VALUES[data], 1
-    while length < size:
-        step = min(length, size - length)
-        hashes = hashes[: len(hashes) - step] * BASE + _mixed(hashes[step:])
-        length += step
-    return _mixed(hashes)
+    found = []
+    for at in range(0, len(data) - size + 1, BLOCK):
+        part = data[at : at + BLOCK + size - 1]
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[part] * POWERS[: len(part)])))
+        # Shifted to one power, whatever the place in the block.
+        found.append((sums[size:] - sums[:-size]) * POWERS[BLOCK - np.arange(len(part) - size + 1)])
+    return _mixed(np.concatenate(found))
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -106,11 +107,12 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The text around each repeated anchor: up to BEFORE bytes before it and LENGTH from it on."""
     for batch in batches:
         for row, (text, places) in enumerate(zip(batch.column("text"), batch.column("places"), strict=True)):
-            body, at = text.as_py(), np.unique(places.values.to_numpy())
+            body = text.as_py()
+            at, first = np.unique(places.values.field("at").to_numpy(), return_index=True)
+            gram = places.values.field("gram").to_numpy()[first]
             suffix = [body[p : p + LENGTH] for p in at]
             before = [body[max(0, p - BEFORE) : p] for p in at]
             lead = np.array([int.from_bytes(s[:8], "big") >> 1 for s in suffix], np.int64)
-            gram = np.array([int.from_bytes(hashlib.blake2b(s[:GRAM], digest_size=8).digest(), "big", signed=True) for s in suffix], np.int64)
             keys = batch.column("key").take(pa.array(np.full(len(at), row)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lead), pa.array(gram), pa.array(suffix, pa.binary()), pa.array(before, pa.binary()), keys, pa.array(at.astype(np.int32))],
@@ -180,20 +182,32 @@ def _compare_runs(rows: pa.Table, open_start: bool, open_end: bool) -> Iterator[
 
 def _compare_chunk(rows: pa.Table, is_open: bool) -> Iterator[pa.RecordBatch]:
     keys, at = rows.column("key").combine_chunks(), rows.column("at").to_numpy().astype(np.int64)
-    hashes, real = string_hashes(rows.column("suffix").to_pylist(), rows.column("before").to_pylist())
-    found = _repeated(hashes, real)
-    framed = np.pad(found, ((0, 0), (1, 1))).astype(np.int8)
-    change = np.diff(framed, axis=1)
+    suffix, before, gram = rows.column("suffix").to_pylist(), rows.column("before").to_pylist(), rows.column("gram").to_numpy()
+    # Rows alike in both directions stand side by side: all their strings repeat, and one row speaks for them.
+    fresh = np.array([True, *(a != b or c != d for a, b, c, d in zip(suffix, suffix[1:], before, before[1:], strict=False))])
+    alike = np.diff(np.append(np.flatnonzero(fresh), len(at)))[np.cumsum(fresh) - 1] > 1
+    whole = np.flatnonzero(alike)
+    sizes = [np.array([len(x[i]) for i in whole], np.int64) for x in (before, suffix)]
+    yield _spans(keys, whole, at[whole] - sizes[0], at[whole] + sizes[1], None)
+    # Alone with its leading bytes, a row has nothing to be compared with in this bucket.
+    kept = np.flatnonzero(fresh)
+    run = np.cumsum(np.append(True, gram[kept][1:] != gram[kept][:-1])) - 1
+    if not is_open:
+        kept = kept[np.bincount(run)[run] > 1]
+    if not len(kept):
+        return
+    hashes, real = string_hashes([suffix[i] for i in kept], [before[i] for i in kept])
+    found = _repeated(hashes, real) & ~alike[kept][:, None]
+    change = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (row, start), (_, stop) = np.nonzero(change == 1), np.nonzero(change == -1)
-    yield _spans(keys, row, at[row] - BEFORE + start, at[row] - BEFORE + stop - 1 + LENGTH, None)
+    origin = at[kept] - BEFORE
+    yield _spans(keys, kept[row], origin[row] + start, origin[row] + stop - 1 + LENGTH, None)
     if is_open:
         # One copy of each string stands for those found here; single ones still look for a partner.
         row, start = np.nonzero(real)
-        values = hashes[row, start]
-        _, once = np.unique(values, return_index=True)
-        row, start, values = row[once], start[once], values[once]
-        begin = at[row] - BEFORE + start
-        yield _spans(keys, row, begin, begin + LENGTH, values.view(np.int64))
+        values, once = np.unique(hashes[row, start], return_index=True)
+        begin = (origin[row] + start)[once]
+        yield _spans(keys, kept[row[once]], begin, begin + LENGTH, values.view(np.int64))
 
 
 def _spans(keys: pa.Array, row: np.ndarray, start: np.ndarray, stop: np.ndarray, string: np.ndarray | None) -> pa.RecordBatch:
@@ -211,7 +225,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     key = texts.schema["key"].dataType.simpleString()
     found = materialize(texts.mapInArrow(_find_anchors, f"key {key}, at int, gram long"), f"{folder}/anchors")
     twice = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    places = found.join(twice, "gram").groupBy("key").agg(F.collect_list("at").alias("places"))
+    places = found.join(twice, "gram").groupBy("key").agg(F.collect_list(F.struct("at", "gram")).alias("places"))
     suffixes = texts.join(places, "key").mapInArrow(
         _cut_suffixes, f"lead long, gram long, suffix binary, before binary, key {key}, at int"
     )
