@@ -37,7 +37,6 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 LANES = np.uint64(0x0101010101010101)
 
 
-
 def _signed(value: int) -> int:
     """An unsigned 64-bit value as Spark's signed long."""
     return value - (1 << 64) if value >> 63 else value
