@@ -12,6 +12,7 @@ rule, so a hole (a second ring) excludes its inside.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -39,6 +40,10 @@ def validate_bbox(bbox: Sequence[float]) -> tuple[float, float, float, float]:
     return w, s, e, n
 
 
+# NaN sorts above every number, so an open upper end would let it in.
+LARGEST = sys.float_info.max
+
+
 def bbox_crosses_dateline(bbox: Sequence[float]) -> bool:
     """A box whose west edge lies east of its east edge wraps the date line."""
     w, _, e, _ = validate_bbox(bbox)
@@ -54,7 +59,7 @@ def in_bbox(lon: Column | str, lat: Column | str, bbox: Sequence[float]) -> Colu
     w, s, e, n = validate_bbox(bbox)
     lon, lat = col(lon), col(lat)
     lat_ok = (lat >= s) & (lat <= n)
-    lon_ok = ((lon >= w) & (lon <= e)) if w <= e else ((lon >= w) | (lon <= e))
+    lon_ok = ((lon >= w) & (lon <= e)) if w <= e else (((lon >= w) & (lon <= LARGEST)) | (lon <= e))
     return lat_ok & lon_ok
 
 

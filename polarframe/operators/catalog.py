@@ -128,9 +128,7 @@ def resolve_versions(records: DataFrame, collections_raw: DataFrame) -> DataFram
     latest = coll.groupBy("product").agg(F.max("version").alias("latest_version"))
     ids = coll.groupBy("product", "version").agg(F.min("id").alias("collection_id"))
     # Both lookups come from the fixed collection table (products x versions).
-    out = names.join(F.broadcast(latest), "product", "left").join(
-        F.broadcast(ids), ["product", "version"], "left"
-    )
+    out = names.join(latest, "product", "left").join(ids, ["product", "version"], "left")
     outdated = F.when(F.col("latest_version").isNotNull(), F.col("version") < F.col("latest_version"))
     return out.select(
         "granule_id", "product", "version", "latest_version", outdated.alias("outdated"), "collection_id"
@@ -196,11 +194,14 @@ def search_granules(
     )
     named = with_name_fields(latest, "producer_granule_id", ("product", "release", "cycle", "rgt"), prefix="_n_")
     # Repeat-track names carry no start time or cycle: their product is the name prefix.
+    repeat_track = F.col("producer_granule_id").startswith("ATL11_")
     g = named.select(
         F.col("producer_granule_id").alias("granule_id"),
         "polygons",
-        F.coalesce("_n_product", name_product_prefix("producer_granule_id")).alias("product"),
-        F.coalesce("_n_release", F.regexp_extract("producer_granule_id", r"_(\d{3})_\d{2}\.", 1)).alias("release"),
+        F.coalesce("_n_product", F.when(repeat_track, name_product_prefix("producer_granule_id"))).alias("product"),
+        F.coalesce(
+            "_n_release", F.when(repeat_track, F.regexp_extract("producer_granule_id", r"_(\d{3})_\d{2}\.", 1))
+        ).alias("release"),
         F.col("_n_cycle").alias("cycle"),
         F.coalesce("_n_rgt", F.regexp_extract("producer_granule_id", r"^ATL11_(\d{4})", 1).try_cast("int")).alias("rgt"),
         parse_iso_time("time_start").alias("time_start"),

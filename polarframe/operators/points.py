@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarframe.functions.geometry import (
+    LARGEST,
     in_bbox,
     in_ring,
     ring_crosses_dateline,
@@ -95,7 +96,7 @@ def filter_polygon(
         shifted = [(x + 360 if x <= 0 else x, y) for x, y in ring]
         _, s, _, n = ring_envelope(shifted)
         px = F.when(F.col(lon) <= 0, F.col(lon) + 360).otherwise(F.col(lon))
-        p = points.filter((F.col(lat) >= s) & (F.col(lat) <= n)).withColumn("_px", px)
+        p = points.filter((F.col(lat) >= s) & (F.col(lat) <= n) & (F.col(lon) <= LARGEST)).withColumn("_px", px)
         return p.filter(in_ring("_px", lat, shifted)).drop("_px")
     w, s, e, n = ring_envelope(ring)
     env = (F.col(lon) >= w) & (F.col(lon) <= e) & (F.col(lat) >= s) & (F.col(lat) <= n)

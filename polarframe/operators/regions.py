@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarframe.functions.values import MEASUREMENT_KEY, is_number
-from polarframe.session import spread_for_cpu
+from polarframe.functions.values import MEASUREMENT_KEY, is_number, parse_iso_time
 from polarframe.operators.catalog import footprint_meets_box, parsed_names, with_footprints
 from polarframe.sources.catalog import latest_records
 
@@ -38,8 +37,8 @@ def clean_regions(outlines: DataFrame) -> DataFrame:
         " k_ -> size(_closed) >= 2 AND abs(_closed[k_].lon - _closed[k_ - 1].lon) > 270)"
     )
     distinct_vertices = size - F.when(is_closed_copy, 1).otherwise(0)
-    lat_bad = F.expr("exists(flatten(_rings), p_ -> p_.lat < -90 OR p_.lat > 90)")
-    lon_bad = F.expr("exists(flatten(_rings), p_ -> p_.lon < -180 OR p_.lon > 180)")
+    lat_bad = F.expr("exists(flatten(filter(_rings, r_ -> r_ IS NOT NULL)), p_ -> p_.lat < -90 OR p_.lat > 90)")
+    lon_bad = F.expr("exists(flatten(filter(_rings, r_ -> r_ IS NOT NULL)), p_ -> p_.lon < -180 OR p_.lon > 180)")
     no_rings = F.col("n_rings") == 0
     reason = (
         F.when(no_rings, "no rings")
@@ -61,7 +60,7 @@ def clean_regions(outlines: DataFrame) -> DataFrame:
 
 def region_bounds(outlines: DataFrame) -> DataFrame:
     """Envelope (w, s, e, n) of each outline over all parts and rings, as given."""
-    v = outlines.select("region_id", F.explode(F.flatten(F.col("rings"))).alias("p"))
+    v = outlines.select("region_id", F.explode(F.flatten(F.filter("rings", lambda r: r.isNotNull()))).alias("p"))
     return v.groupBy("region_id").agg(
         F.min("p.lon").alias("w"), F.min("p.lat").alias("s"), F.max("p.lon").alias("e"), F.max("p.lat").alias("n")
     ).filter(F.col("w").isNotNull() & F.col("s").isNotNull())
@@ -124,6 +123,8 @@ def part_cells(parts: DataFrame, cell_size: float = 0.5) -> DataFrame:
     [-180, 180), so a shifted (date-line) part and an unshifted point meet on
     the same key.
     """
+    # A hole with fewer than two vertices has no edge.
+    parts = parts.withColumn("xy", F.filter("xy", lambda r: F.size(r) >= 2))
     edges = F.expr(
         """flatten(transform(xy, r_ -> transform(sequence(1, greatest(size(r_) - 1, 1)), k_ ->
               named_struct('x1', r_[k_ - 1].x, 'y1', r_[k_ - 1].y, 'x2', r_[k_].x, 'y2', r_[k_].y))))"""
@@ -182,7 +183,7 @@ def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float =
     cells = part_cells(prepared_parts(outlines), cell_size)
     # No de-duplication before the join: repeated rows meet the same cells and
     # are removed by the final de-duplication, which saves a shuffle of all points.
-    p = spread_for_cpu(points.select(*KEY, "lon", "lat").filter(is_number("lon") & is_number("lat")), KEY)
+    p = points.select(*KEY, "lon", "lat").filter(is_number("lon") & is_number("lat"))
     per_turn = int(round(360 / cell_size))
     half = int(round(180 / cell_size))
     p = p.withColumns(
@@ -211,7 +212,7 @@ def tile_granules(tiles: DataFrame, records: DataFrame, products=("ATL06", "ATL0
     g = latest.join(names, latest["producer_granule_id"] == names["granule_id"]).select(
         "granule_id", "rgt", "cycle", "polygons", "time_start"
     )
-    g = with_footprints(g).withColumn("date", F.to_date(F.col("time_start").substr(1, 10)))
+    g = with_footprints(g).withColumn("date", F.to_date(parse_iso_time("time_start")))
     g = g.select(
         "*",
         F.expr("array_min(transform(flatten(rings), p_ -> p_.x))").alias("_x0"),

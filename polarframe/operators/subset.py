@@ -19,6 +19,7 @@ from polarframe.functions.values import MEASUREMENT_KEY, fill_as_null, is_number
 from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
 
 KEY = list(MEASUREMENT_KEY)
+PARTS = 64
 SUBSET_COLUMNS = ("granule_id", "beam", "grp", "seq", "rgt", "cycle", "ts", "lon", "lat", "h")
 
 
@@ -38,10 +39,12 @@ def clip_measurements(points: DataFrame, hits: DataFrame, bbox: Sequence[float],
     Adds ``ts`` (mission time, rounded to the microsecond) and turns NaN and
     fill heights into null.
     """
-    ids = hits.select("granule_id").distinct()
-    p = points.filter(in_clip(bbox, start, end)).join(ids, "granule_id", "left_semi")
+    # Each hit is repeated for every part, so that a shuffle join splits even the largest granule.
+    ids = hits.select("granule_id").distinct().select("granule_id", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
+    p = points.filter(in_clip(bbox, start, end)).withColumn("_part", F.pmod("seq", F.lit(PARTS)).cast("int"))
+    p = p.join(ids, ["granule_id", "_part"], "left_semi")
     p = p.withColumns({"ts": mission_time("delta_time"), "h": fill_as_null("h")})
-    return p.dropDuplicates(KEY)
+    return p.dropDuplicates([*KEY, "_part"]).drop("_part")
 
 
 def subset_granules(points: DataFrame, hits: DataFrame, bbox, start, end) -> DataFrame:

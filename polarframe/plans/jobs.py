@@ -26,7 +26,7 @@ from polarframe.sources.catalog import (
     read_collections,
     upsert_granules,
 )
-from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, flatten_profiles
+from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, flatten_profiles
 
 KEY = list(MEASUREMENT_KEY)
 
@@ -341,8 +341,10 @@ def order_subset_job(spark, d):
     """Search, clip, store partitioned by product and cycle, and report rows written per granule."""
     out = run_dir(spark, "order_subset")
     clipped = subset.clip_measurements(_points(spark, d), _order_hits(spark, d), ORDER_BOX, ORDER_START, ORDER_END)
-    sinks.write_measurements(clipped.select(*subset.SUBSET_COLUMNS, "product"), out, "overwrite")
-    return subset.granule_report(spark.read.parquet(out))
+    clipped = clipped.select(*subset.SUBSET_COLUMNS, "product")
+    sinks.write_measurements(clipped, out, "overwrite")
+    # A store without rows holds no file to take the schema from.
+    return subset.granule_report(spark.read.schema(clipped.schema).parquet(out))
 
 
 def empty_granules_job(spark, d):
@@ -399,8 +401,8 @@ SAVED_COLUMNS = ["profile_id", "lat", "lon", "date", "pressure", "temperature",
 def merge_profiles_job(spark, d):
     existing = read_table(spark, d, "saved_levels").select(*SAVED_COLUMNS).distinct()
     raw = _profiles(spark, d)
-    with_salinity = profiles.search_profiles(raw, (-180.0, -90.0, 180.0, 90.0), "0001-01-01", "9999-12-31",
-                                             ["salinity"]).select("profile_id")
+    names = F.get(F.col("data_info"), 0)
+    with_salinity = raw.filter(F.array_contains(names, "salinity")).select(F.col("_id").alias("profile_id"))
     levels = profiles.profile_rows(raw).join(with_salinity, "profile_id", "left_semi")
     new = levels.select("profile_id", "lat", "lon", "date", "pressure", "salinity", "salinity_argoqc").distinct()
     merged = profiles.merge_levels(existing, new)
@@ -429,9 +431,7 @@ def export_csv_job(spark, d):
 
 
 def colocate_job(spark, d):
-    prof = profiles.profile_rows(_profiles(spark, d), measures=("pressure",)).select(
-        "profile_id", "lat", "lon", "date"
-    ).distinct()
+    prof = checked_profiles(_profiles(spark, d)).filter("reason is null").select("profile_id", "lat", "lon", "date")
     return profiles.colocate(_points(spark, d), prof).select("profile_id", "granule_id", "n_points", "min_km")
 
 

@@ -8,12 +8,10 @@ session without it gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings that suit every job here: UTC wall-clock times, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast conversion).
@@ -47,10 +45,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
@@ -79,20 +73,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    path = f"{shared_dir(spark)}/polarframe-runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a join side for broadcast only after counting it.
-
-    For plans that adaptive execution does not re-plan (streaming queries):
-    the side is counted once, broadcast when at most ``max_rows`` rows, and
-    left to a shuffle join otherwise.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return f"{shared_dir(spark)}/polarframe-runs/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -104,20 +85,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread_for_cpu(df: DataFrame, cols=(), factor: int = 2) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy row tests, only when they sit in few tasks.
-
-    Large inputs are already split into many scan tasks, so they pass
-    unchanged (no shuffle); a small input read as one file split gets a
-    hash repartition on ``cols`` so every core takes part.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * factor, *cols)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -206,7 +206,7 @@ def read_repeat_track(arrays: DataFrame, product_prefix: str = "ATL11") -> DataF
     shapes = c.filter(F.col("var") == "h_corr").groupBy("granule_id", "pair").agg(
         F.max(F.get(F.col("shape"), 0)).alias("_n"), F.max(F.get(F.col("shape"), 1)).alias("_c")
     )
-    lattice = shapes.select(
+    lattice = shapes.filter("_n > 0 AND _c > 0").select(
         "granule_id", "pair", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("i"), "_c"
     ).select("granule_id", "pair", "i", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("j"))
     out = (
@@ -259,7 +259,7 @@ def read_gridded(arrays: DataFrame, nodata: float = GRID_NODATA,
         F.max(F.when(F.col("var") == "x", F.get(F.col("shape"), 0))).alias("_nx"),
         F.max(F.when(F.col("var") == "y", F.get(F.col("shape"), 0))).alias("_ny"),
     )
-    lattice = dims.select(
+    lattice = dims.filter("_nx > 0 AND _ny > 0").select(
         "granule_id", "grp", F.explode(F.sequence(F.lit(0), F.col("_nx") - 1)).alias("ix"), "_ny"
     ).select("granule_id", "grp", "ix", F.explode(F.sequence(F.lit(0), F.col("_ny") - 1)).alias("iy"))
     out = (

@@ -24,7 +24,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    # Success markers are optional; what counts is whether the folder holds any data.
+    return fs.exists(hpath) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
 STORE_ORDER = ("product", "cycle", *KEY)
@@ -70,8 +71,9 @@ def write_subset(spark: SparkSession, points: DataFrame, path: str, overwrite: b
         stored = spark.read.parquet(path).select("granule_id").distinct()
         rows = rows.join(stored, "granule_id", "left_anti")
     batch = uuid.uuid4().hex
-    write_measurements(rows.withColumn(BATCH_COLUMN, F.lit(batch)), path, "overwrite" if overwrite else "append")
-    written = spark.read.parquet(path).filter(F.col(BATCH_COLUMN) == batch)
+    rows = rows.withColumn(BATCH_COLUMN, F.lit(batch))
+    write_measurements(rows, path, "overwrite" if overwrite else "append")
+    written = spark.read.schema(rows.schema).parquet(path).filter(F.col(BATCH_COLUMN) == batch)
     return written.groupBy("granule_id", "product", "cycle").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -90,6 +92,8 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height, mission_time
 from polarframe.operators import catalog as cat
 from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
-from polarframe.session import broadcast_if_small, materialize, run_dir
+from polarframe.session import materialize, run_dir
 from polarframe.sources.catalog import CATALOG_SCHEMA
 from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, profile_levels
 
@@ -79,13 +79,12 @@ def incremental_subset(spark: SparkSession, source: str, hits: DataFrame, bbox,
     """Clip arriving measurements of the hit granules into a Parquet sink, each measurement once.
 
     ``hits`` (granule ids) is a static frame joined to the stream; it is
-    bounded by the catalog, not by the measurements, and is broadcast only
-    after a count shows it small. Returns the started
-    query, or waits for it when ``available_now``.
+    bounded by the catalog, not by the measurements; a stored one has a known
+    size, by which the planner chooses the join. Returns the started query, or
+    waits for it when ``available_now``.
     """
     lo, hi = time_range(start, end)
-    # Streaming plans are not re-planned at run time, so the hit list is sized here.
-    ids = broadcast_if_small(hits.select("granule_id").distinct())
+    ids = hits.select("granule_id").distinct()
     s = _file_stream(spark, source, TRACK_POINT_SCHEMA, files_per_batch)
     s = s.filter(is_number("lon") & is_number("lat") & is_number("delta_time") & in_bbox("lon", "lat", bbox))
     s = s.filter(mission_seconds_range(start, end))
@@ -107,11 +106,16 @@ def incremental_subset(spark: SparkSession, source: str, hits: DataFrame, bbox,
     return q
 
 
+SUBSET_SCHEMA = (
+    "granule_id string, beam string, grp string, seq long, rgt int, ts timestamp_ntz, lon double, lat double, h double,"
+    " product string, cycle int"
+)
 SUBSET_COLUMNS = ["granule_id", "beam", "grp", "seq", "rgt", "cycle", "ts", "lon", "lat", "h"]
 
 
 def read_subset_sink(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*SUBSET_COLUMNS)
+    # Before the first match the sink holds no file to take the schema from.
+    return spark.read.schema(SUBSET_SCHEMA).parquet(out).select(*SUBSET_COLUMNS)
 
 
 # ---------------------------------------------------------------- raster
