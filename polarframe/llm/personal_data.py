@@ -127,7 +127,8 @@ class SkipChainField:
             s: np.maximum(-4, np.log([(seen[s, k] + 0.5) / (n + 0.5 * len(LABELS)) for k in range(len(LABELS))]))
             for s, n in totals.items()
         }
-        self.unseen = np.full(len(LABELS), -math.log(len(LABELS)))
+        # A shape that the sample lacks is most likely nothing personal.
+        self.unseen = np.log([*[0.05] * len(KINDS), 1 - 0.05 * len(KINDS)])
         single = Counter(k for labels, _, _ in documents for k in labels)
         n, m = sum(single.values()) + len(LABELS), sum(pairs.values()) + len(LABELS) ** 2
         share = np.array([(single[k] + 1) / n for k in range(len(LABELS))])
