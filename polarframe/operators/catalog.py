@@ -52,6 +52,15 @@ def granule_summary(records: DataFrame) -> DataFrame:
     ).withColumn("total_mb", F.when(F.col("n_sized") > 0, F.col("total_mb")))
 
 
+def granule_time_gaps(records: DataFrame) -> DataFrame:
+    """Per product and track, the cycles without a granule between the product's first and last cycle."""
+    have = parsed_names(records).select("product", "rgt", "cycle").distinct()
+    span = have.groupBy("product").agg(F.min("cycle").alias("_first"), F.max("cycle").alias("_last"))
+    tracks = have.select("product", "rgt").distinct().join(span, "product")
+    expected = tracks.select("product", "rgt", F.explode(F.sequence("_first", "_last")).alias("cycle"))
+    return expected.join(have, ["product", "rgt", "cycle"], "left_anti")
+
+
 def orbit_coverage(records: DataFrame) -> DataFrame:
     """Distinct cycles and reference ground tracks present, per product.
 

@@ -304,6 +304,10 @@ def orbit_coverage_job(spark, d):
     return cat.orbit_coverage(_catalog(spark, d))
 
 
+def granule_time_gaps_job(spark, d):
+    return cat.granule_time_gaps(_catalog(spark, d))
+
+
 def granule_links_job(spark, d):
     return cat.granule_links(_catalog(spark, d))
 
