@@ -203,17 +203,21 @@ def _compare_chunk(rows: pa.Table, is_open: bool) -> Iterator[pa.RecordBatch]:
     origin = at[kept] - BEFORE
     yield _spans(keys, kept[row], origin[row] + start, origin[row] + stop - 1 + LENGTH, None)
     if is_open:
-        # One copy of each string stands for those found here; single ones still look for a partner.
+        # One copy of each string stands for those found here. Only single ones still look for a
+        # partner; the others have their spans already and are partners without a place.
         row, start = np.nonzero(real)
-        values, once = np.unique(hashes[row, start], return_index=True)
+        values, once, copies = np.unique(hashes[row, start], return_index=True, return_counts=True)
         begin = (origin[row] + start)[once]
-        yield _spans(keys, kept[row[once]], begin, begin + LENGTH, values.view(np.int64))
+        settled = (copies > 1) | alike[kept[row[once]]]
+        yield _spans(keys, kept[row[once]], begin, begin + LENGTH, values.view(np.int64), settled)
 
 
-def _spans(keys: pa.Array, row: np.ndarray, start: np.ndarray, stop: np.ndarray, string: np.ndarray | None) -> pa.RecordBatch:
+def _spans(
+    keys: pa.Array, row: np.ndarray, start: np.ndarray, stop: np.ndarray, string: np.ndarray | None, no_place: np.ndarray | None = None
+) -> pa.RecordBatch:
     strings = pa.nulls(len(row), pa.int64()) if string is None else pa.array(string)
     return pa.RecordBatch.from_arrays(
-        [keys.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), strings],
+        [keys.take(pa.array(row)), pa.array(start.astype(np.int32), mask=no_place), pa.array(stop.astype(np.int32), mask=no_place), strings],
         ["key", "start", "stop", "string"],
     )
 
@@ -224,7 +228,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = _keyed(docs, id_col, text_col)
     key = texts.schema["key"].dataType.simpleString()
     found = materialize(texts.mapInArrow(_find_anchors, f"key {key}, at int, gram long"), f"{folder}/anchors")
-    twice = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    # Stored, so that the join below reads plain tables on both sides and a frequent gram can be split.
+    twice = materialize(found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), f"{folder}/twice")
     places = found.join(twice, "gram").groupBy("key").agg(F.collect_list(F.struct("at", "gram")).alias("places"))
     suffixes = texts.join(places, "key").mapInArrow(
         _cut_suffixes, f"lead long, gram long, suffix binary, before binary, key {key}, at int"
@@ -236,7 +241,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     across = spans.filter("string is not null")
     shared = across.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    every = spans.filter("string is null").unionByName(across.join(shared, "string", "left_semi"))
+    every = spans.filter("string is null").unionByName(across.filter("start is not null").join(shared, "string", "left_semi"))
     return every.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

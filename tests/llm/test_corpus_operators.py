@@ -159,6 +159,28 @@ def test_repeated_passages_are_removed(docs):
         assert bytes(found[i]["kept"]) == bytes(b for k, b in enumerate(text) if k not in gone)
 
 
+def test_passages_that_fill_many_buckets(spark):
+    # Made-up letters: one passage in every document, between texts that only some documents share.
+    draw = random.Random(3)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage, left, right = letters(700), [letters(350) for _ in range(7)], [letters(350) for _ in range(40)]
+    texts = [left[k % 7] + passage + right[k % 40] for k in range(60)]
+    strings = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(rows).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for k, text in enumerate(texts):
+        gone = {at for i in range(len(text) - 399) if strings[text[i : i + 400]] > 1 for at in range(i, i + 400)}
+        assert found[k] == "".join(c for at, c in enumerate(text) if at not in gone)
+
+
 def test_repeated_lines_are_removed(docs):
     seen, found = set(), by_id(repeated_lines.remove_repeated_lines(docs))
     for i, text in enumerate(TEXTS):
