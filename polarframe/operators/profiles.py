@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarframe.functions.geometry import haversine_km, in_bbox
-from polarframe.functions.values import MEASUREMENT_KEY, is_number, seconds_since_epoch
+from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height, seconds_since_epoch
 from polarframe.operators.catalog import search_granules
 from polarframe.operators.points import time_range
 from polarframe.sources.profiles import MEASURES, checked_profiles, profile_levels
@@ -85,9 +85,11 @@ def merge_levels(existing: DataFrame, new: DataFrame) -> DataFrame:
     return j.select(*out_cols)
 
 
-def colocate(points: DataFrame, profiles: DataFrame, max_km: float = 25.0,
-             max_seconds: float = 259200.0, cell_deg: float = 0.25) -> DataFrame:
-    """Pair measurements with profiles within ``max_km`` and ``max_seconds`` (both inclusive).
+def nearby_measurements(points: DataFrame, profiles: DataFrame, max_km: float = 25.0, max_seconds: float = 259200.0,
+                        cell_deg: float = 0.25, carry: Sequence[str] = ()) -> DataFrame:
+    """Pairs of a measurement and a profile within ``max_km`` and ``max_seconds`` (both inclusive).
+
+    Each pair is one row with its distance ``_km`` and the measurement's ``carry`` columns.
 
     A band join: each measurement gets one (lat, lon, time) cell key; each
     profile is copied to every cell its reach can touch (more longitude cells
@@ -101,7 +103,7 @@ def colocate(points: DataFrame, profiles: DataFrame, max_km: float = 25.0,
     reach_deg = max_km / 111.19
     # Repeated rows are removed after the join, where only points near a
     # profile remain, instead of shuffling every measurement beforehand.
-    p = points.select(*KEY, "lon", "lat", "delta_time").filter(
+    p = points.select(*KEY, "lon", "lat", "delta_time", *carry).filter(
         is_number("lon") & is_number("lat") & is_number("delta_time")
     )
     p = p.withColumns(
@@ -143,12 +145,36 @@ def colocate(points: DataFrame, profiles: DataFrame, max_km: float = 25.0,
     cand = cand.withColumn("_km", dist).filter(
         (F.col("_km") <= max_km) & (F.abs(F.col("delta_time") - F.col("_pt")) <= max_seconds)
     )
-    cand = cand.dropDuplicates(["profile_id", *KEY])
-    return cand.groupBy("profile_id", "granule_id").agg(
+    return cand.dropDuplicates(["profile_id", *KEY])
+
+
+def colocate(points: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Profiles and granules that meet within 25 km and 3 days: measurements paired and least distance."""
+    return nearby_measurements(points, profiles).groupBy("profile_id", "granule_id").agg(
         F.count(F.lit(1)).alias("n_points"), F.min("_km").alias("min_km")
     )
 
 
+def surface_match(points: DataFrame, checked: DataFrame) -> DataFrame:
+    """Mean sea-ice or ocean height near each well-formed profile, beside its uppermost temperature.
+
+    Photons count when their ocean confidence is medium or high. The surface is
+    the level with the least pressure that also has a temperature; a profile
+    without one keeps its row, with nulls.
+    """
+    ocean_photon = (F.col("product") == "ATL03") & (F.get("signal_conf", F.lit(1)) >= 3)
+    heights = points.filter((F.col("product").isin("ATL07", "ATL12") | ocean_photon) & is_valid_height("h"))
+    good = checked.filter("reason is null")
+    matches = nearby_measurements(heights, good, carry=("product", "h")).groupBy("profile_id", "granule_id").agg(
+        F.min("product").alias("product"), F.count(F.lit(1)).alias("n_points"), F.avg("h").alias("mean_h"), F.min("_km").alias("min_km")
+    )
+    levels = profile_levels(good, ("pressure", "temperature")).filter("pressure is not null and temperature is not null")
+    top = levels.groupBy("profile_id").agg(F.min(F.struct("pressure", "level", "temperature")).alias("_top"))
+    return matches.join(top, "profile_id", "left").select(
+        *matches.columns, F.col("_top.pressure").alias("surface_pressure"), F.col("_top.temperature").alias("surface_temperature")
+    )
+
+
 def search_all(catalog: DataFrame, profiles_raw: DataFrame, bbox, start, end,
                measures: Sequence[str] = ()) -> DataFrame:
     """One area and time window over the altimetry catalog and the ocean profiles."""

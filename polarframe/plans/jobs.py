@@ -439,6 +439,12 @@ def colocate_job(spark, d):
     return profiles.colocate(_points(spark, d), prof).select("profile_id", "granule_id", "n_points", "min_km")
 
 
+def profile_surface_match_job(spark, d):
+    """Surface temperature of ocean floats beside heights measured nearby."""
+    measured = _points(spark, d).unionByName(read_table(spark, d, "pass_points"))
+    return profiles.surface_match(measured, checked_profiles(_profiles(spark, d)))
+
+
 def search_all_job(spark, d):
     return profiles.search_all(
         _catalog(spark, d), _profiles(spark, d), (-58.0, 56.0, -44.0, 74.0), PROFILE_START, PROFILE_END

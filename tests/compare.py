@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "granule_catalog", "collections", "track_points", "granule_arrays", "float_profiles", "saved_levels",
-    "outlines", "dem_cells", "quicklook_feed", "delivered_files",
+    "outlines", "dem_cells", "quicklook_feed", "delivered_files", "pass_points",
 )
 
 

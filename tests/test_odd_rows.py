@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 
 from polarframe.operators import points as pts
-from polarframe.operators import regions
+from polarframe.operators import profiles, regions
 from polarframe.sources import files
-from polarframe.sources.profiles import PROFILE_SCHEMA, flatten_profiles
+from polarframe.sources.profiles import PROFILE_SCHEMA, checked_profiles, flatten_profiles
 
 POINT_COLS = "granule_id string, beam string, grp string, seq bigint, lon double, lat double"
 
@@ -172,3 +172,22 @@ def test_polygon_across_the_date_line(spark):
     assert sorted(r.seq for r in pts.filter_polygon(df, ring).collect()) == [0, 1, 2, 3]
     # Without the date-line reading the same ring spans the globe the other way.
     assert sorted(r.seq for r in pts.filter_polygon(df, ring, xdateline=False).collect()) == [4, 5, 6]
+
+
+def test_surface_is_the_uppermost_level_with_a_temperature(spark):
+    schema = POINT_COLS + ", product string, signal_conf array<int>, delta_time double, h double"
+    measured = spark.createDataFrame([
+        ("ocean", "gt1l", "s", 0, 0.0, 0.0, "ATL12", None, 0.0, 1.0),
+        ("ocean", "gt1l", "s", 0, 0.0, 0.0, "ATL12", None, 0.0, 1.0),
+        ("ocean", "gt1l", "s", 1, 0.1, 0.0, "ATL12", None, 0.0, 3.0),
+        ("ocean", "gt1l", "s", 2, 0.1, 0.0, "ATL12", None, 0.0, float("nan")),
+        ("doubtful photon", "gt1l", "s", 0, 0.0, 0.0, "ATL03", [4, 2, 4, 4, 4], 0.0, 5.0),
+        ("land ice", "gt1l", "s", 0, 0.0, 0.0, "ATL06", None, 0.0, 5.0),
+    ], schema)
+    names = [["pressure", "temperature"], ["decibar", "degree_Celsius"]]
+    floats = spark.createDataFrame([
+        ("f_1", "2018-01-01T00:00:00Z", ("Point", [0.0, 0.0]), [["1", "5", "5", "9"], ["None", "2", "3", "4"]], names),
+        ("f_2", "2018-01-01T00:00:00Z", ("Point", [0.0, 0.0]), [["1"], ["None"]], names),
+    ], PROFILE_SCHEMA)
+    found = profiles.surface_match(measured, checked_profiles(floats)).drop("min_km", "product").collect()
+    assert sorted(map(tuple, found)) == [("f_1", "ocean", 2, 2.0, 5.0, 2.0), ("f_2", "ocean", 2, 2.0, None, None)]
