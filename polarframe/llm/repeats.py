@@ -5,9 +5,10 @@ anywhere else, in the same document or another one; every copy goes.
 
 A full suffix array holds one entry per byte. This one holds only suffixes at
 anchors: in each stretch of ``SPAN`` neighbouring positions the one whose next
-``GRAM`` bytes hash lowest. Equal passages have equal anchors, and every string
-of ``LENGTH`` bytes contains one, so no repeat is missed. Anchors whose leading
-bytes occur once in the corpus are dropped before any text moves.
+``GRAM`` bytes hash lowest. Every string of ``LENGTH`` bytes belongs to the
+first such anchor inside it. Equal strings have theirs at the same place, so no
+repeat is missed, and each string is compared at one anchor only. Anchors whose
+leading bytes occur once in the corpus are dropped before any text moves.
 
 The rest are range-partitioned by their leading bytes, with splitters that
 Spark samples, and sorted inside each bucket by one key word after the other.
@@ -74,17 +75,23 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and gram hashes of a text's anchors."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and gram hashes of a text's anchors, and the first and last string that belong to each."""
     if len(text) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        none = np.empty(0, np.int64)
+        return none, none.astype(np.uint64), none, none
     hashes = gram_hashes(np.frombuffer(text, np.uint8), GRAM)
     lowest = _sliding_min(hashes, SPAN)
-    # A position is an anchor when some stretch that contains it has its hash as the lowest.
+    # Only a position whose hash is the lowest of some stretch that contains it can be an anchor.
     edge = np.zeros(SPAN - 1, np.uint64)
     highest = ~_sliding_min(~np.concatenate((edge, lowest, edge)), SPAN)
     at = np.flatnonzero(highest == hashes)
-    return at, hashes[at]
+    value = hashes[at]
+    # A lower hash takes over as soon as a string reaches it, any other when the one before is left behind.
+    first = np.append(0, np.where(value[1:] < value[:-1], at[1:] - SPAN + 1, at[:-1] + 1))
+    last = np.minimum.accumulate(np.append(first[1:], len(lowest))[::-1])[::-1] - 1
+    owner = first <= last
+    return at[owner], value[owner], first[owner], last[owner]
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -95,23 +102,25 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text in enumerate(batch.column("text")):
-            at, hashes = anchors(text.as_py())
+            at, hashes, first, last = anchors(text.as_py())
             if len(at):
                 keys = batch.column("key").take(pa.array(np.full(len(at), row)))
+                reach = [pa.array((at - end).astype(np.int16)) for end in (first, last)]
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64))], ["key", "at", "gram"]
+                    [keys, pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)), *reach],
+                    ["key", "at", "gram", "to_first", "to_last"],
                 )
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each repeated anchor: up to BEFORE bytes before it and LENGTH from it on."""
+    """The text around each repeated anchor: all strings that belong to it, cut in two at the anchor."""
     for batch in batches:
         for row, (text, places) in enumerate(zip(batch.column("text"), batch.column("places"), strict=True)):
             body = text.as_py()
             at, first = np.unique(places.values.field("at").to_numpy(), return_index=True)
-            gram = places.values.field("gram").to_numpy()[first]
-            suffix = [body[p : p + LENGTH] for p in at]
-            before = [body[max(0, p - BEFORE) : p] for p in at]
+            gram, to_first, to_last = (places.values.field(f).to_numpy()[first] for f in ("gram", "to_first", "to_last"))
+            suffix = [body[p : p - back + LENGTH] for p, back in zip(at, to_last, strict=True)]
+            before = [body[p - back : p] for p, back in zip(at, to_first, strict=True)]
             lead = np.array([int.from_bytes(s[:8], "big") >> 1 for s in suffix], np.int64)
             keys = batch.column("key").take(pa.array(np.full(len(at), row)))
             yield pa.RecordBatch.from_arrays(
@@ -121,7 +130,7 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def string_hashes(suffixes: list[bytes], before: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the strings of LENGTH bytes that contain each anchor, by start, and which of them exist."""
+    """Hashes of the strings of LENGTH bytes around each anchor, by start, and which of them belong to it."""
     padded = b"".join(b.rjust(BEFORE, b"\0") + s.ljust(LENGTH, b"\0") for b, s in zip(before, suffixes, strict=True))
     values = BYTE_VALUES[np.frombuffer(padded, np.uint8).reshape(-1, WIDTH)] * POWERS[:WIDTH]
     sums = np.zeros((len(suffixes), WIDTH + 1), np.uint64)
@@ -227,10 +236,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     folder = run_dir(docs.sparkSession, "repeats")
     texts = _keyed(docs, id_col, text_col)
     key = texts.schema["key"].dataType.simpleString()
-    found = materialize(texts.mapInArrow(_find_anchors, f"key {key}, at int, gram long"), f"{folder}/anchors")
+    found = materialize(texts.mapInArrow(_find_anchors, f"key {key}, at int, gram long, to_first short, to_last short"), f"{folder}/anchors")
     # Stored, so that the join below reads plain tables on both sides and a frequent gram can be split.
     twice = materialize(found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), f"{folder}/twice")
-    places = found.join(twice, "gram").groupBy("key").agg(F.collect_list(F.struct("at", "gram")).alias("places"))
+    places = found.join(twice, "gram").groupBy("key").agg(F.collect_list(F.struct("at", "gram", "to_first", "to_last")).alias("places"))
     suffixes = texts.join(places, "key").mapInArrow(
         _cut_suffixes, f"lead long, gram long, suffix binary, before binary, key {key}, at int"
     )
