@@ -218,17 +218,13 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` that the rules keep, all columns unchanged.
 
-    The texts are read twice and never shuffled: once to weigh the rules, once
-    to apply them.
+    The texts are counted once and stored beside their counts: weighing the
+    rules then reads only the counts, and nothing is shuffled.
     """
-    model = fit_rules(text_stats(docs, text_col, ()))
     names = docs.columns
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), F.col(f"`{text_col}`").alias("_body"))
-    # The row number keeps the optimiser from copying the counts into the filter, once for each use.
-    counted = text_stats(packed, "_body", ("_row",)).withColumn("_at", F.monotonically_increasing_id())
-    return counted.filter(kept_verdict(model) & (F.col("_at") >= 0)).select(
-        *[F.col("_row").getField(c).alias(c) for c in names]
-    )
+    counted = materialize(text_stats(packed, "_body", ("_row",)), run_dir(docs.sparkSession, "counted-texts"))
+    return counted.filter(kept_verdict(fit_rules(counted))).select(*[F.col("_row").getField(c).alias(c) for c in names])
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
