@@ -186,6 +186,41 @@ def sql_ring_meets_box(ring: str, w: str, s: str, e: str, n: str) -> str:
     return f"(({vertex_in}) OR {corner_in} OR ({edge_meets}))"
 
 
+def sql_ring_literal(ring: Sequence[tuple[float, float]]) -> str:
+    """SQL: a literal (lon, lat) ring, closed, in the form of the column rings."""
+    points = ", ".join(f"named_struct('x', {x!r}D, 'y', {y!r}D)" for x, y in close_ring(ring))
+    return f"array({points})"
+
+
+def sql_ring_meets_ring(ring: str, other: str) -> str:
+    """SQL: two closed rings share a place, touching included.
+
+    Either two edges meet, or one ring lies wholly inside the other and any
+    one of its vertices decides. Only one of them may be a lambda variable: the
+    optimiser takes conditions that differ by swapped variables for the same.
+    """
+    a, b = (f"{ring}[i_ - 1]", f"{ring}[i_]")
+    c, d = (f"{other}[m_ - 1]", f"{other}[m_]")
+
+    def apart(p: str, q: str, r: str, s: str) -> str:
+        """Both ends of r-s lie strictly on one side of the line through p and q."""
+        sides = [f"sign({_orient(f'{p}.x', f'{p}.y', f'{q}.x', f'{q}.y', f'{e}.x', f'{e}.y')})" for e in (r, s)]
+        return f"{sides[0]} * {sides[1]} > 0"
+
+    overlap = " AND ".join(
+        f"least({a}.{v}, {b}.{v}) <= greatest({c}.{v}, {d}.{v}) AND least({c}.{v}, {d}.{v}) <= greatest({a}.{v}, {b}.{v})"
+        for v in ("x", "y")
+    )
+    edges_meet = (
+        f"exists(sequence(1, greatest(size({ring}) - 1, 1)), i_ -> size({ring}) >= 2 AND"
+        f" exists(sequence(1, size({other}) - 1), m_ -> {overlap} AND NOT {apart(a, b, c, d)} AND NOT {apart(c, d, a, b)}))"
+    )
+    return (
+        f"({edges_meet} OR {sql_in_ring(other, f'{ring}[0].x', f'{ring}[0].y')}"
+        f" OR {sql_in_ring(ring, f'{other}[0].x', f'{other}[0].y')})"
+    )
+
+
 # ---------------------------------------------------------------- distances and projections
 
 

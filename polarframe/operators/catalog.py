@@ -14,7 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polarframe.functions.geometry import sql_ring_meets_box, validate_bbox
+from polarframe.functions.geometry import (
+    ring_envelope,
+    sql_ring_literal,
+    sql_ring_meets_box,
+    sql_ring_meets_ring,
+    validate_bbox,
+)
 from polarframe.functions.names import NAME_FIELDS, name_product_prefix, wildcard_regex, with_name_fields
 from polarframe.functions.values import pad_version, parse_decimal, parse_iso_time, strip_text
 from polarframe.sources.catalog import footprint_rings, latest_records
@@ -179,9 +185,14 @@ def footprint_meets_box(w, s, e, n) -> F.Column:
     return F.expr(f"exists(rings, rr_ -> size(rr_) > 0 AND {envelope} AND {sql_ring_meets_box('rr_', w, s, e, n)})")
 
 
+def footprint_meets_ring(ring: str) -> F.Column:
+    """Some footprint ring shares a place with the ring in a column."""
+    return F.expr(f"exists(rings, f_ -> size(f_) > 0 AND {sql_ring_meets_ring('f_', ring)})")
+
+
 def search_granules(
     records: DataFrame,
-    bbox: Sequence[float],
+    bbox: Sequence[float] | None,
     start: datetime | str,
     end: datetime | str,
     product: str | None = None,
@@ -189,15 +200,18 @@ def search_granules(
     cycles: Sequence[int] | None = None,
     tracks: Sequence[int] | None = None,
     timeless_products: Sequence[str] = ("ATL11",),
+    ring: Sequence[tuple[float, float]] | None = None,
 ) -> DataFrame:
-    """Granules whose footprint meets the box and whose time span overlaps the range.
+    """Granules whose footprint meets the area and whose time span overlaps the range.
+
+    The area is a box, or the polygon ``ring`` where that is given.
 
     Metadata only: the result is a superset of the granules that hold rows in
     the area. A granule without ``time_end`` is taken to end at its start.
     Products in ``timeless_products`` (repeat-track ATL11 by default) skip the
     time test and the cycle list.
     """
-    w, s, e, n = validate_bbox(bbox)
+    w, s, e, n = validate_bbox(bbox if ring is None else ring_envelope(ring))
     latest = latest_records(
         records.select("producer_granule_id", "id", "updated", "time_start", "time_end", "polygons")
     )
@@ -231,7 +245,10 @@ def search_granules(
         in_time = in_time | F.col("product").isin(*timeless_products)
     g = g.filter(in_time)
     g = with_footprints(g)
-    if w <= e:
+    if ring is not None:
+        g = g.filter(footprint_meets_box(w, s, e, n)).withColumn("_area", F.expr(sql_ring_literal(ring)))
+        g = g.filter(footprint_meets_ring("_area"))
+    elif w <= e:
         g = g.filter(footprint_meets_box(w, s, e, n))
     else:
         # A box across the date line is the union of its two halves.

@@ -140,43 +140,51 @@ def region_difference_stats(joined: DataFrame) -> DataFrame:
 
 
 def align_to_dem(points: DataFrame, cells: DataFrame, search_cells: int = 2,
-                 products: Sequence[str] = LAND_PRODUCTS, limit: float = 100.0) -> DataFrame:
-    """Horizontal and vertical shift that best aligns each granule with the model.
-
-    Measurements are first averaged per granule and lattice cell (a large
-    reduction), then each cell is offset by every candidate shift of up to
-    ``search_cells`` lattice steps and compared with the model. The best
-    shift minimises the spread (RMS after removing the mean) of the height
-    differences; the vertical shift is the mean difference at that offset.
+                 products: Sequence[str] = LAND_PRODUCTS, limit: float = 100.0, min_cells: int = 10) -> DataFrame:
+    """What to add to each granule's longitudes, latitudes and heights so that it fits the model best.
+
+    Measurements are first averaged per granule and lattice cell. Every shift
+    of up to ``search_cells`` lattice steps is then scored over the same cells:
+    those with a model height at all shifts, and within ``limit`` metres of it
+    at one of them at least. The best shift leaves the least spread (RMS after
+    removing the mean) of the height differences. Fewer than ``min_cells`` such
+    cells don't show a horizontal shift; their granules only get a vertical one.
+    ``on_edge`` marks a best shift at the limit of the search; the true one may
+    lie beyond it.
     """
     g = lattice_of(cells)
-    samples = sample_grid(points, cells, products, lattice=g)
-    per_cell = samples.groupBy("granule_id", "ix", "iy").agg(
-        F.sum("h").alias("_sh"), F.count(F.lit(1)).alias("_n")
+    per_cell = sample_grid(points, cells, products, lattice=g).groupBy("granule_id", "ix", "iy").agg(
+        F.avg("h").alias("_h"), F.count(F.lit(1)).alias("_n")
     )
     r = range(-search_cells, search_cells + 1)
     shifts = F.array(*[F.struct(F.lit(a).alias("sx"), F.lit(b).alias("sy")) for a in r for b in r])
-    moved = per_cell.select("*", F.explode(shifts).alias("s")).select(
-        "granule_id", "_sh", "_n", F.col("s.sx").alias("sx"), F.col("s.sy").alias("sy"),
-        (F.col("ix") + F.col("s.sx")).alias("ix"), (F.col("iy") + F.col("s.sy")).alias("iy"),
+    # The model heights around each cell, one for every shift. The model has a fixed size.
+    around = (
+        cell_heights(cells).filter(F.col("dem_z").isNotNull()).select("*", F.explode(shifts).alias("s"))
+        .groupBy((F.col("ix") - F.col("s.sx")).alias("ix"), (F.col("iy") - F.col("s.sy")).alias("iy"))
+        .agg(F.collect_list(F.struct("s.sx", "s.sy", "dem_z")).alias("model"))
+        .filter(F.size("model") == len(r) ** 2)
     )
-    dem = cell_heights(cells).filter(F.col("dem_z").isNotNull())
-    d = moved.join(dem, ["ix", "iy"]).withColumn("_dz", F.col("_sh") / F.col("_n") - F.col("dem_z"))
-    d = d.filter(F.abs("_dz") <= limit)
+    compared = per_cell.join(around, ["ix", "iy"]).filter(
+        F.exists("model", lambda m: F.abs(F.col("_h") - m["dem_z"]) <= limit)
+    )
+    d = compared.select("granule_id", "_h", "_n", F.inline("model")).withColumn("_dz", F.col("_h") - F.col("dem_z"))
     fit = d.groupBy("granule_id", "sx", "sy").agg(
+        F.count(F.lit(1)).alias("_cells"),
         F.sum("_n").alias("n_points"),
         (F.sum(F.col("_dz") * F.col("_n")) / F.sum("_n")).alias("dz"),
         (F.sum(F.col("_dz") * F.col("_dz") * F.col("_n")) / F.sum("_n")).alias("_m2"),
-    )
+    ).filter((F.col("_cells") >= min_cells) | ((F.col("sx") == 0) & (F.col("sy") == 0)))
     fit = fit.withColumn("rms", F.sqrt(F.greatest(F.col("_m2") - F.col("dz") * F.col("dz"), F.lit(0.0))))
     best = fit.groupBy("granule_id").agg(
-        F.min_by(F.struct("sx", "sy", "dz", "rms", "n_points"), F.struct("rms", F.abs("sx") + F.abs("sy"))).alias("b")
+        F.min_by(F.struct("sx", "sy", "dz", "rms", "n_points"), F.struct("rms", F.abs("sx") + F.abs("sy"), "sx", "sy")).alias("b")
     )
     return best.select(
         "granule_id",
         (F.col("b.sx") * F.lit(g.dx)).alias("shift_lon"),
         (F.col("b.sy") * F.lit(g.dy)).alias("shift_lat"),
-        F.col("b.dz").alias("shift_h"),
+        (-F.col("b.dz")).alias("shift_h"),
         F.col("b.rms").alias("rms"),
         F.col("b.n_points").alias("n_points"),
+        (F.greatest(F.abs("b.sx"), F.abs("b.sy")) == search_cells).alias("on_edge"),
     )

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+# Parts into which a group is split where it meets its targets.
+PARTS = 16
 
 
 def exact_percentiles(
@@ -83,7 +85,10 @@ def exact_percentiles(
     # the nearest value, so the aggregate has at most (bracket values + 2) rows.
     # One target row per group: adaptive execution broadcasts it when its exact
     # size allows and shuffles otherwise (there can be millions of groups).
-    joined = v.select(*by, "_v").join(targets, by)
+    # Each target is repeated for every part, so a shuffle join splits even the largest group.
+    part = F.pmod(F.hash("_v"), F.lit(PARTS)).alias("_part")
+    targets = targets.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
+    joined = v.select(*by, "_v", part).join(targets, [*by, "_part"])
     key = (
         F.when(F.col("_v") < F.col("_lo"), F.lit(float("-inf")))
         .when(F.col("_v") > F.col("_hi"), F.lit(float("inf")))

@@ -9,6 +9,8 @@ joins on the keys, and the exact ring test runs only on candidate pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,9 +173,11 @@ def _sql_edges_contain(edges: str, px: str, py: str) -> str:
     return f"({on} OR {odd})"
 
 
-def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = 0.5) -> DataFrame:
+def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = 0.5, key: Sequence[str] = KEY) -> DataFrame:
     """Tag each measurement with every outline containing it (holes exclude, edges include).
 
+    ``key`` names the columns that identify a point; they are returned with ``region_id``.
+
     The outline cell table is bounded by the outline table, not by the
     measurements, so Spark can broadcast it and stream the points through a
     hash join with no shuffle of the measurements.
@@ -183,7 +187,7 @@ def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float =
     cells = part_cells(prepared_parts(outlines), cell_size)
     # No de-duplication before the join: repeated rows meet the same cells and
     # are removed by the final de-duplication, which saves a shuffle of all points.
-    p = points.select(*KEY, "lon", "lat").filter(is_number("lon") & is_number("lat"))
+    p = points.select(*key, "lon", "lat").filter(is_number("lon") & is_number("lat"))
     per_turn = int(round(360 / cell_size))
     half = int(round(180 / cell_size))
     p = p.withColumns(
@@ -194,8 +198,8 @@ def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float =
     )
     cand = p.join(cells, ["cx", "cy"])
     px = "(CASE WHEN shifted AND lon <= 0 THEN lon + 360 ELSE lon END)"
-    hits = cand.filter(F.expr(_sql_edges_contain("edges", px, "lat"))).select("region_id", *KEY)
-    return hits.dropDuplicates(["region_id", *KEY])
+    hits = cand.filter(F.expr(_sql_edges_contain("edges", px, "lat"))).select("region_id", *key)
+    return hits.dropDuplicates(["region_id", *key])
 
 
 def tile_granules(tiles: DataFrame, records: DataFrame, products=("ATL06", "ATL08"),

@@ -39,11 +39,16 @@ def clip_measurements(points: DataFrame, hits: DataFrame, bbox: Sequence[float],
     Adds ``ts`` (mission time, rounded to the microsecond) and turns NaN and
     fill heights into null.
     """
+    return hit_measurements(points.filter(in_clip(bbox, start, end)), hits)
+
+
+def hit_measurements(points: DataFrame, hits: DataFrame) -> DataFrame:
+    """All distinct measurements of the hit granules, with ``ts`` (null without a time) and clean heights."""
     # Each hit is repeated for every part, so that a shuffle join splits even the largest granule.
     ids = hits.select("granule_id").distinct().select("granule_id", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
-    p = points.filter(in_clip(bbox, start, end)).withColumn("_part", F.pmod("seq", F.lit(PARTS)).cast("int"))
+    p = points.withColumn("_part", F.pmod("seq", F.lit(PARTS)).cast("int"))
     p = p.join(ids, ["granule_id", "_part"], "left_semi")
-    p = p.withColumns({"ts": mission_time("delta_time"), "h": fill_as_null("h")})
+    p = p.withColumns({"ts": F.when(is_number("delta_time"), mission_time("delta_time")), "h": fill_as_null("h")})
     return p.dropDuplicates([*KEY, "_part"]).drop("_part")
 
 
@@ -75,4 +80,4 @@ def granule_report(written: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["clip_measurements", "empty_granules", "granule_report", "subset_granules"]
+__all__ = ["clip_measurements", "empty_granules", "granule_report", "hit_measurements", "subset_granules"]

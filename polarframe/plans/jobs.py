@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height
 from polarframe.operators import catalog as cat
 from polarframe.operators import dem, points, profiles, raster, regions, subset, variables
+from polarframe.operators.quantiles import exact_percentiles
 from polarframe.session import materialize, read_table, run_dir
 from polarframe.sources import arrays, feed, files, sinks
 from polarframe.sources.catalog import (
@@ -26,7 +27,7 @@ from polarframe.sources.catalog import (
     read_collections,
     upsert_granules,
 )
-from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, flatten_profiles
+from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, flatten_profiles, measure_levels
 
 KEY = list(MEASUREMENT_KEY)
 
@@ -351,6 +352,17 @@ def order_subset_job(spark, d):
     return subset.granule_report(spark.read.schema(clipped.schema).parquet(out))
 
 
+def order_whole_granules_job(spark, d):
+    """Search by polygon, store every measurement of the matched granules, and report rows per granule."""
+    out = run_dir(spark, "order_whole_granules")
+    hits = cat.search_granules(
+        _catalog(spark, d), None, ORDER_START, ORDER_END, product=ORDER_PRODUCT, release=ORDER_RELEASE, ring=POLYGON_RING
+    )
+    whole = subset.hit_measurements(_points(spark, d), hits).select(*subset.SUBSET_COLUMNS, "product")
+    sinks.write_measurements(whole, out, "overwrite")
+    return subset.granule_report(spark.read.schema(whole.schema).parquet(out))
+
+
 def empty_granules_job(spark, d):
     return subset.empty_granules(_points(spark, d), _order_hits(spark, d), ORDER_BOX, ORDER_START, ORDER_END)
 
@@ -387,6 +399,14 @@ def flatten_profiles_job(spark, d):
     return spark.read.parquet(f"{out}/levels").select(*LEVEL_COLUMNS)
 
 
+def flatten_all_measures_job(spark, d):
+    """Every measure of every level, and the malformed profiles, stored side by side; returns the stored measures."""
+    out = run_dir(spark, "flatten_all_measures")
+    checked = checked_profiles(_profiles(spark, d))
+    checked.filter("reason is not null").select("profile_id", "reason").write.parquet(f"{out}/rejects")
+    return materialize(measure_levels(checked), f"{out}/measures")
+
+
 def search_profiles_job(spark, d):
     hits = profiles.search_profiles(
         _profiles(spark, d), PROFILE_BOX, PROFILE_START, PROFILE_END, ["temperature", "salinity"], "0,100"
@@ -502,6 +522,11 @@ def read_repeat_track_job(spark, d):
 
 
 def repeat_track_trend_job(spark, d):
+    return _height_trend(spark, d).select("granule_id", "pair", "ref_pt", "n_cycles", "dhdt", "h_mean")
+
+
+def _height_trend(spark, d) -> DataFrame:
+    """Rate of height change at each reference point seen in three cycles or more, with its position."""
     rt = arrays.read_repeat_track(_arrays(spark, d)).filter(
         F.col("h_corr").isNotNull() & F.col("delta_time").isNotNull()
     )
@@ -510,10 +535,24 @@ def repeat_track_trend_job(spark, d):
         F.count(F.lit(1)).alias("n_cycles"),
         F.regr_slope("h_corr", "t").alias("dhdt"),
         F.avg("h_corr").alias("h_mean"),
+        F.min("longitude").alias("lon"),
+        F.min("latitude").alias("lat"),
     )
     return fit.filter(F.col("n_cycles") >= 3)
 
 
+def basin_height_trend_job(spark, d):
+    """Mean and median rate of height change of the reference points inside each outline."""
+    found = regions.subset_by_regions(
+        _height_trend(spark, d).filter("dhdt is not null"), read_table(spark, d, "outlines"),
+        key=("granule_id", "pair", "ref_pt", "dhdt"),
+    )
+    # Stored once for the passes of the median.
+    inside = materialize(found.select("region_id", "dhdt"), run_dir(spark, "basin_height_trend"))
+    rates = exact_percentiles(inside, ["region_id"], "dhdt", [0.5], ["median_dhdt"], extra={"mean_dhdt": F.avg("dhdt")})
+    return rates.select("region_id", F.col("n").alias("n_points"), "mean_dhdt", "median_dhdt")
+
+
 def read_gridded_job(spark, d):
     return arrays.read_gridded(_arrays(spark, d))
 

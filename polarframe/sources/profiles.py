@@ -62,6 +62,7 @@ def checked_profiles(raw: DataFrame) -> DataFrame:
         F.get(coords, 1).alias("lat"),
         F.get(coords, 0).alias("lon"),
         names.alias("names"),
+        F.get(F.col("data_info"), 1).alias("units"),
         "data",
         reason.alias("reason"),
     )
@@ -101,3 +102,40 @@ def flatten_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = checked_profiles(raw)
     rejects = checked.filter(F.col("reason").isNotNull()).select("profile_id", "reason")
     return profile_levels(checked), rejects
+
+
+def measure_levels(checked: DataFrame) -> DataFrame:
+    """One row per well-formed profile, level and measure that has a value or a quality flag there.
+
+    Every name without the quality suffix is a measure; a name listed twice
+    counts at its first place.
+    """
+    def array_of(name) -> F.Column:
+        place = F.array_position("names", name)
+        return F.when(place > 0, F.get("data", (place - 1).cast("int")))
+
+    listed = F.filter(F.array_distinct("names"), lambda m: m.isNotNull() & ~m.endswith("_argoqc"))
+    measures = F.transform(
+        listed,
+        lambda m: F.struct(
+            m.alias("measure"),
+            F.nullif(F.get("units", (F.array_position("names", m) - 1).cast("int")), F.lit("")).alias("unit"),
+            array_of(m).alias("values"),
+            array_of(F.concat(m, F.lit("_argoqc"))).alias("flags"),
+        ),
+    )
+    # Each measure takes only its own arrays along, not the whole profile.
+    one = checked.filter(F.col("reason").isNull()).select(
+        "profile_id", array_of(F.lit("pressure")).alias("pressures"), F.inline(measures)
+    )
+    levels = F.transform(
+        "values",
+        lambda v, i: F.struct(
+            i.alias("level"), _as_double(v).alias("value"), _as_int(F.get("flags", i)).alias("qc"),
+            _as_double(F.get("pressures", i)).alias("pressure"),
+        ),
+    )
+    rows = one.select("profile_id", "measure", "unit", F.inline(levels))
+    return rows.filter("value is not null or qc is not null").select(
+        "profile_id", "level", "measure", "value", "qc", "unit", "pressure"
+    )

@@ -48,4 +48,20 @@ def test_alignment_recovers_a_known_shift(spark, sf001):
     )
     r = dem.align_to_dem(pts, cells).collect()[0]
     assert abs(r.shift_lon + g.dx) < 1e-9 and abs(r.shift_lat + 2 * g.dy) < 1e-9
-    assert abs(r.shift_h - 3.0) < 1e-6 and r.rms < 1e-6
+    assert abs(r.shift_h + 3.0) < 1e-6 and r.rms < 1e-6 and r.on_edge
+
+
+def test_noisy_track_at_its_place_is_not_moved(spark, sf001):
+    # Points made up for the test: part of the model's cells, with errors of some decimetres.
+    cells = read_table(spark, sf001, "dem_cells")
+    g = dem.lattice_of(cells)
+    z = dem.cell_heights(cells).filter("dem_z is not null and ix between 20 and 60 and (iy = ix or iy = ix + 1)")
+    error = F.pmod(F.hash("ix", "iy"), F.lit(100)) / 200.0 - 0.25
+    pts = z.select(
+        F.lit("G").alias("granule_id"), F.lit("gt1l").alias("beam"), F.lit("land_ice_segments").alias("grp"),
+        (F.col("ix") * 100000 + F.col("iy")).alias("seq"), F.lit("ATL06").alias("product"), F.lit(0).alias("quality"),
+        (F.lit(g.x0) + F.col("ix") * g.dx).alias("lon"), (F.lit(g.y0) + F.col("iy") * g.dy).alias("lat"),
+        (F.col("dem_z") + error).alias("h"),
+    )
+    r = dem.align_to_dem(pts, cells).collect()[0]
+    assert (r.shift_lon, r.shift_lat, r.on_edge) == (0, 0, False) and abs(r.shift_h) < 0.25
