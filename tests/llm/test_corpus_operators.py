@@ -127,6 +127,21 @@ def test_raked_shares_meet_their_targets(spark):
             assert r["after"] / sum(x["after"] for x in sums) == pytest.approx(r["before"] ** 0.5 / target, rel=1e-3)
 
 
+def weigh(spark, cells):
+    """Each cell with its probability, and the part of all words that the sample holds."""
+    docs = spark.createDataFrame([(i, *c) for i, c in enumerate(cells)], "doc_id long, source string, lang string, topic int, n_words long")
+    rows = mixing.with_probability(docs).collect()
+    return rows, sum(r["n_words"] * r["probability"] for r in rows) / sum(r["n_words"] for r in rows)
+
+
+def test_rare_categories_do_not_shrink_the_sample(spark):
+    even = [(f"s{i}", "en", t, 10**7) for i in range(20) for t in range(8)]
+    _, before = weigh(spark, even)
+    rows, after = weigh(spark, [*even, ("s0", None, 0, 500), ("tiny", "en", 1, 2000)])
+    assert before > 0.7 and after > 0.95 * before
+    assert all(r["probability"] == 1 for r in rows if r["lang"] is None or r["source"] == "tiny")
+
+
 def test_best_fit_takes_the_tightest_shard():
     assert sharding.pack([6, 5, 4, 4, 1], 10) == [0, 1, 0, 1, 1]
     assert sharding.pack([30, 2], 10) == [0, 1]
