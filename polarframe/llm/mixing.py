@@ -15,6 +15,7 @@ result.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,10 +24,14 @@ from pyspark.sql import functions as F
 from polarframe.llm.quality import text_words
 from polarframe.session import materialize, read_table, run_dir
 
+LOG = logging.getLogger(__name__)
+
 TOPICS = 8
 MARGINALS = ("source", "lang", "topic")
 # Part of the words that may lie in cells taken whole before the sample stops growing.
 WHOLE = 0.01
+# How far the factor of a category may leave 1.
+BOUND = 4.0
 
 
 def vocabulary_topic(words: Column) -> Column:
@@ -76,7 +81,10 @@ def rake(cells: DataFrame, sweeps: int = 8, tolerance: float = 1e-4, most: int =
     """Adds ``probability``: the rate of each cell, scaled until the marginals meet their targets, and at most 1.
 
     ``cells`` has one row per cell with words, and ``<marginal>_target``. The
-    table of cells is as small as the categories are few and sits in one partition, so no
+    factor of a category stays between 1 / BOUND and BOUND, so that no cell
+    vanishes to make room for others where the targets contradict each other;
+    a warning then names the categories that miss theirs. The table of cells
+    is as small as the categories are few and sits in one partition, so no
     sweep needs a shuffle.
     """
     folder = run_dir(cells.sparkSession, "raking")
@@ -98,14 +106,19 @@ def rake(cells: DataFrame, sweeps: int = 8, tolerance: float = 1e-4, most: int =
                 # Cells taken whole stay so, and the others share what is left of the target.
                 left, target = F.col(f"{name}_target") - F.col("_whole"), F.col(f"{name}_target")
                 change = F.when((left > 0) & (F.col("_part") > 0), left / F.col("_part")).otherwise(target / (F.col("_whole") + F.col("_part")))
-                scaled = F.col(factor) * change
-                cells = cells.select(*[scaled.alias(c) if c == factor else c for c in kept])
+                bounded = F.least(F.lit(BOUND), F.greatest(F.lit(1 / BOUND), F.col(factor) * change))
+                cells = cells.select(*[bounded.alias(c) if c == factor else c for c in kept])
         moved = F.greatest(*[F.abs(F.col(f) / F.col(f"_{f}") - 1) for f in factors])
         stored = materialize(cells.select(*columns, moved.alias("_moved")).coalesce(1), f"{folder}/{turn}").coalesce(1)
         worst, cells = stored.agg(F.max("_moved")).first()[0], stored.select(*columns)
         if worst is None or worst < tolerance:
             break
     cells = cells.withColumn("probability", F.least(F.lit(1.0), wanted)).drop(*factors)
+    for name in MARGINALS:
+        met = F.sum(F.col("words") * F.col("probability")) / F.first(f"{name}_target")
+        missed = cells.groupBy(name).agg(met.alias("met")).filter(F.abs(F.col("met") - 1) > 0.01)
+        for row in missed.orderBy(F.desc(F.abs(F.ln("met")))).limit(20).collect():
+            LOG.warning("%s %r gets %.0f%% of its target share", name, row[name], 100 * row["met"])
     return cells
 
 

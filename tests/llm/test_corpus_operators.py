@@ -142,6 +142,14 @@ def test_rare_categories_do_not_shrink_the_sample(spark):
     assert all(r["probability"] == 1 for r in rows if r["lang"] is None or r["source"] == "tiny")
 
 
+def test_contradicting_targets_leave_every_cell_a_share(spark, caplog):
+    cells = [(f"s{i}", "en", t, 10**6 if i > 1 else 5 * 10**5) for i in range(20) for t in range(8)]
+    cells += [(f"s{i}", "de", t, 5 * 10**5) for i in range(2) for t in range(8)]
+    rows, share = weigh(spark, cells)
+    assert share > 0.45 and min(r["probability"] for r in rows) > 0.05
+    assert "of its target share" in caplog.text
+
+
 def test_best_fit_takes_the_tightest_shard():
     assert sharding.pack([6, 5, 4, 4, 1], 10) == [0, 1, 0, 1, 1]
     assert sharding.pack([30, 2], 10) == [0, 1]
