@@ -1,14 +1,16 @@
-"""Runs of lines that repeat earlier ones, found with a suffix array over line ids.
+"""Runs of lines that repeat earlier ones, found by names for runs of line ids.
 
-A document is the sequence of its lines that are not blank. Prefix doubling
-names ever longer runs: a run of 2n lines is named by the names of its two
-halves, so equal names mean equal runs. Suffixes that share the name of their
-first ``min_lines`` lines form an interval with a common prefix at least that
-long; in each interval the first suffix, by document and line, stays, and the
-run at every later one is deleted. Overlapping runs add up to the maximal ones.
+A document is the sequence of its lines that are not blank. A run is worth
+deleting when it has ``min_lines`` lines, or one line of at least ``MIN_WORDS``
+words, as a passage stored without line breaks has. Prefix doubling names the
+runs of ``min_lines`` lines: a run of 2n lines is named by the names of its two
+halves, so equal names mean equal runs. Of all places with the same name the
+first, by document and line, stays, and the run at every later one is deleted.
+Every longer repeated run consists of such runs, so overlapping ones add up to
+the maximal ones.
 
 Names are 64-bit hashes, so doubling needs no exchange between tasks; only
-intervals are formed across the cluster. Null texts count as empty and stay
+equal names are brought together across the cluster. Null texts count as empty and stay
 null. A row that is repeated as a whole counts as one document. An empty table
 gives an empty result.
 """
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 from polarframe.session import materialize, read_table, run_dir
 
 MIN_LINES = 2
+# A line with so many words is a run of its own.
+MIN_WORDS = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,31 +51,33 @@ def run_names(ids: np.ndarray, length: int) -> np.ndarray:
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
-    """Rows ``(key, starts)``: per document the numbers of the lines at which a repeated run starts."""
+    """Rows ``(key, starts)``: per document the line ``at`` which each repeated run starts, and its number of ``lines``."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, names = [], [], []
+            rows, places, names, sizes = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 lines, filled = text_lines(text or "")
                 ids = np.array([xxhash.xxh3_64_intdigest(lines[at].strip()) for at in filled], np.uint64)
                 named = run_names(ids, min_lines)
-                rows.append(np.full(len(named), row))
-                places.append(np.arange(len(named), dtype=np.int32))
-                names.append(named.view(np.int64))
+                long = np.array([at for at, place in enumerate(filled) if len(lines[place].split()) >= MIN_WORDS], np.int32)
+                rows.append(np.full(len(named) + len(long), row))
+                places.append(np.concatenate([np.arange(len(named), dtype=np.int32), long]))
+                names.append(np.concatenate([named, ids[long]]).view(np.int64))
+                sizes.append(np.repeat(np.array([min_lines, 1], np.int32), [len(named), len(long)]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(names)), batch.column("key").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places))],
-                    ["run", "key", "at"],
+                    [pa.array(np.concatenate(names)), batch.column("key").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places)), pa.array(np.concatenate(sizes))],
+                    ["run", "key", "at", "lines"],
                 )
 
     texts = _keyed(docs, id_col, text_col)
     key = texts.schema["key"].dataType.simpleString()
-    runs = materialize(texts.mapInArrow(name, f"run long, key {key}, at int"), run_dir(docs.sparkSession, "line-runs"))
+    runs = materialize(texts.mapInArrow(name, f"run long, key {key}, at int, lines int"), run_dir(docs.sparkSession, "line-runs"))
     place = F.struct("key", "at")
     intervals = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
     later = runs.join(intervals.select("run", "first"), "run").filter(place != F.col("first"))
-    return later.groupBy("key").agg(F.collect_set("at").alias("starts"))
+    return later.groupBy("key").agg(F.collect_set(F.struct("at", "lines")).alias("starts"))
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -91,7 +97,7 @@ def remove_repeated_lines(
                 lines, filled = text_lines(text or "")
                 gone = np.zeros(len(filled) + 1, bool)
                 for start in starts or ():
-                    gone[start : start + min_lines] = True
+                    gone[start["at"] : start["at"] + start["lines"]] = True
                 counts.append((len(filled), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
                 dropped = {filled[at] for at in np.flatnonzero(gone)}
                 left.append("\n".join(line for at, line in enumerate(lines) if at not in dropped) if dropped else text)

@@ -214,10 +214,22 @@ def test_repeated_lines_are_removed(docs):
             if (run := (lines[a].strip(), lines[b].strip())) in seen:
                 gone |= {a, b}
             seen.add(run)
+        for a in filled:
+            if len(lines[a].split()) >= repeated_lines.MIN_WORDS:
+                if lines[a].strip() in seen:
+                    gone.add(a)
+                seen.add(lines[a].strip())
         assert found[i]["n_removed"] == len(gone)
         assert (found[i]["text"] or "") == "\n".join(x for k, x in enumerate(lines) if k not in gone)
 
 
+def test_long_line_between_other_neighbours_is_removed(spark):
+    rows = [(i, f"{words(5, 50 + i)}\n{PASSAGE}\n{words(5, 60 + i)}") for i in range(3)]
+    found = by_id(repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [PASSAGE in found[i]["text"] for i in range(3)] == [True, False, False]
+    assert [found[i]["n_removed"] for i in range(3)] == [0, 1, 1]
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers.
     text = "Mail a.b@ex-ample.org or x@y, call +49 (30) 1234567-8, later 0049 30 1234567 8; 10.0.0.256 10.0.0.25; 4111 1111 1111 1111"
