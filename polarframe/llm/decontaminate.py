@@ -1,14 +1,15 @@
 """Documents that contain benchmark items, verbatim or slightly edited.
 
 Texts are compared as words, case and punctuation aside. A document leaks an
-item when one of its item-sized windows can be turned into the item by edits
+item when some stretch of its text can be turned into the item by edits
 (inserted, deleted or replaced words) of at most a fifth of the item's words.
 
-Windows are found in three steps. Windows that share too few word triples with
+Item-sized windows serve the search. Windows that share too few word triples with
 the benchmark for any item to be near are passed over, which loses none. The
 rest are embedded by a random walk (CGK) that turns edit distance into Hamming
 distance, and bits sampled from several walks give keys; windows and items
-with a key in common are candidates. An exact edit distance decides.
+with a key in common are candidates. The exact edit distance between the item
+and the text in and around the window decides.
 
 ``REPEATS`` walks with ``SAMPLES`` samples each find an item at the full
 allowed distance with a probability of over 0.95; a verbatim copy always has
@@ -50,7 +51,6 @@ class BenchmarkBlock:
             words = WORDS.findall((text or "").lower())
             if len(words) >= TRIPLE:
                 self.items.append((item_id, [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]))
-        self.words = [frozenset(words) for _, words in self.items]
         self.base = len(self.numbers) + 1
         triples = [self._triples(np.array(words, np.int64)) for _, words in self.items]
         owners = np.repeat(np.arange(len(triples)), [len(t) for t in triples])
@@ -147,16 +147,24 @@ class BenchmarkBlock:
             if not len(starts):
                 continue
             windows = framed[starts[:, None] + np.arange(n)]
-            lists, begins = windows.tolist(), starts.tolist()
+            begins, listed = (starts - edits).tolist(), words.tolist()
+            # An item with inserted words is longer than its window, so the text around counts too.
+            stretches: dict[int, list[list[int]]] = {}
             for at_window, at in self.near(windows):
-                window, limit = lists[at_window], min(edits, best.get(at, (edits + 1,))[0] - 1)
-                # Each word that the item lacks takes an edit of its own; padding may take none.
-                own = self.words[at]
-                if sum(w not in own for w in window if w) > limit:
+                begin, end = max(0, begins[at_window] - edits), begins[at_window] + n + edits
+                known = stretches.setdefault(at, [])
+                if known and begin <= known[-1][1]:
+                    known[-1][1] = end
+                else:
+                    known.append([begin, end])
+            for at, (begin, end) in ((at, stretch) for at, known in stretches.items() for stretch in known):
+                item, around, limit = self.items[at][1], listed[begin:end], min(edits, best.get(at, (edits + 1,))[0] - 1)
+                present = set(around)
+                if limit < 0 or sum(w not in present for w in item) > limit:
                     continue
-                distance = edit_distance(self.items[at][1], window, limit)
+                distance, start = distance_within(item, around, limit)
                 if distance <= limit:
-                    best[at] = (distance, max(0, begins[at_window] - edits))
+                    best[at] = (distance, begin + start)
         return best
 
 
@@ -165,24 +173,21 @@ def _dense(places: np.ndarray, needed: int, width: int) -> bool:
     return len(places) >= needed and bool((places[needed - 1 :] - places[: len(places) - needed + 1] < width).any())
 
 
-def edit_distance(a: list[int], b: list[int], limit: int) -> int:
-    """Edit distance of two word lists, or ``limit + 1`` if it is larger. Padding (0) at the ends of ``b`` is free."""
-    if limit < 0:
-        return limit + 1
-    if a == b:
-        return 0
-    while b and b[0] == 0 and len(b) > len(a) - limit:
-        b = b[1:]
-    while b and b[-1] == 0 and len(b) > len(a) - limit:
-        b = b[:-1]
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        diagonal, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
-            diagonal, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, diagonal + (x != y))
-        if min(row) > limit:
-            return limit + 1
-    return min(row[-1], limit + 1)
+def distance_within(item: list[int], text: list[int], limit: int) -> tuple[int, int]:
+    """The fewest edits between an item and any stretch of a text, and where that starts; ``limit + 1`` if there are more."""
+    # Each number holds the edits in its upper half and the start of the stretch in its lower.
+    edit = 1 << 32
+    row = list(range(len(text) + 1))
+    for x in item:
+        diagonal, left = row[0], row[0] + edit
+        row[0] = left
+        for j, y in enumerate(text, 1):
+            above = row[j]
+            left = min(above + edit, left + edit, diagonal if x == y else diagonal + edit)
+            row[j], diagonal = left, above
+        if min(row) >= (limit + 1) * edit:
+            return limit + 1, 0
+    return divmod(min(row), edit)
 
 
 def find_leaks(

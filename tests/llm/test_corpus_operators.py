@@ -115,6 +115,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r["doc_id"] for r in decontaminate.drop_leaking_documents(docs, items).collect()} == {2, 3, 4}
 
 
+def test_items_with_a_fifth_of_inserted_words_are_found():
+    # Made-up items, each hidden in other words with new words inserted.
+    rng = random.Random(4)
+    for length in (20, 40):
+        items = [(i, words(length, 100 + i)) for i in range(30)]
+        block = decontaminate.BenchmarkBlock(items)
+        for i, item in items:
+            own = item.split()
+            for _ in range(length // 5):
+                own.insert(rng.randrange(1, len(own)), "inserted")
+            found = block.leaks(f"{words(50, 200 + i)} {' '.join(own)} {words(50, 300 + i)}")
+            assert found.keys() == {i} and found[i][0] <= length // 5
+
+
 def test_raked_shares_meet_their_targets(spark):
     rows = [(i, f"s{(i * i) % 7 % 3}", "en" if i % 5 else None, i % 2, 10 + i % 13) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic int, n_words long")
