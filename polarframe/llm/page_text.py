@@ -5,7 +5,8 @@ classes from the root down are one node. For each node the tree knows on how
 many pages it occurs, how its child elements vary (presentation) and how its
 texts vary (content). Both are measured as entropy: a branch that says the same
 thing in the same form on every page has an importance near zero and is removed
-from each page.
+from each page. Pages of a host with the same text count once, so that many
+copies of an article do not make its branch look like a template.
 
 Names settle what statistics cannot: an ``article`` or ``main`` element counts
 as important even where a site repeats an article, and elements that are named
@@ -144,10 +145,10 @@ def page_blocks(html: str) -> tuple[list[tuple[str, list[Element]]], list[Elemen
 
 
 def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and node of the style tree: one form and one text, as hashes."""
+    """For each page a hash of its text and, for each node of the style tree, one form and one text, as hashes."""
     digest = lambda text: xxhash.xxh3_64_intdigest(text) >> 1
     for batch in batches:
-        rows: dict[str, list] = {"host": [], "node": [], "form": [], "text": []}
+        rows: dict[str, list] = {"host": [], "page": [], "nodes": []}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             blocks, every = page_blocks(html or "")
             texts: dict[int, list[str]] = {e.node: [] for e in every}
@@ -157,23 +158,24 @@ def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, above in blocks:
                 for node in {e.node for e in above}:
                     texts[node].append(text)
-            rows["host"] += [host] * len(texts)
-            rows["node"] += texts
-            rows["form"] += [digest(" ".join(f)) for f in forms.values()]
-            rows["text"] += [digest("\n".join(t)) for t in texts.values()]
-        yield pa.RecordBatch.from_pydict(rows, pa.schema([("host", pa.string()), *[(n, pa.int64()) for n in ("node", "form", "text")]]))
+            rows["host"].append(host)
+            rows["page"].append(digest("\n".join(text for text, _ in blocks)))
+            rows["nodes"].append([{"node": n, "form": digest(" ".join(forms[n])), "text": digest("\n".join(t))} for n, t in texts.items()])
+        nodes = pa.list_(pa.struct([(n, pa.int64()) for n in ("node", "form", "text")]))
+        yield pa.RecordBatch.from_pydict(rows, pa.schema([("host", pa.string()), ("page", pa.int64()), ("nodes", nodes)]))
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Rows ``(host, node, pages, importance)`` from pages with ``host`` and ``html``.
+    """Rows ``(host, node, pages, importance)`` from pages with ``host`` and ``html``; ``pages`` counts distinct texts.
 
     Importance is the larger of the entropies of forms and texts, each as a
     part of what it would be if every page differed.
     """
-    seen = materialize(
-        pages.select("host", "html").mapInArrow(_styles, "host string, node long, form long, text long"),
-        run_dir(pages.sparkSession, "styles"),
+    styles = pages.select("host", "html").mapInArrow(
+        _styles, "host string, page long, nodes array<struct<node:long,form:long,text:long>>"
     )
+    distinct = styles.dropDuplicates(["host", "page"]).select("host", F.inline("nodes"))
+    seen = materialize(distinct, run_dir(pages.sparkSession, "styles"))
 
     def entropy(feature: str) -> DataFrame:
         counts = seen.groupBy("host", "node", feature).agg(F.count("*").alias("n"))

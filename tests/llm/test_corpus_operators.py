@@ -262,6 +262,14 @@ def test_distant_equal_tokens_share_their_label():
     assert [text[a:b] for a, _, b in spans if (a, _, b) not in known] == ["30 12345678"]
 
 
+def test_copies_of_a_page_do_not_remove_its_text(spark):
+    html = lambda seed: f"<body><div class=top>Always</div><div class=text><p>{words(9, seed)}</p></div></body>"
+    seeds = [0] * 160 + list(range(1, 41))
+    rows = [(i, "http://a.example/", html(seed)) for i, seed in enumerate(seeds)]
+    found = by_id(page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert all(found[i]["text"] == words(9, seed) for i, seed in enumerate(seeds))
+
+
 def test_page_text(spark):
     page = (
         '<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Accept</div>'
