@@ -4,7 +4,9 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Other runs of digits and words with an ``@`` are candidates. In each document
 the candidates and the pattern matches form a conditional random field:
 neighbours in the text share a potential, and so do distant tokens with the
-same digits or letters, whatever their punctuation. Loopy message passing
+same digits or letters, whatever their punctuation. A token that no pattern matches
+is also tied straight to a match with the same digits or letters, so that
+further copies do not outvote the match. Loopy message passing
 settles the labels, with the pattern matches held fixed, so a phone number
 that is written once in full is also found where its plus sign is missing.
 
@@ -110,6 +112,16 @@ def skip_links(tokens: list[str]) -> list[tuple[int, int]]:
     return links
 
 
+def match_links(nodes: list[Span], tokens: list[str]) -> list[tuple[int, int]]:
+    """Each token that no pattern matched with the first match that is the same."""
+    plain, first = list(map(same_token, tokens)), {}
+    for at, (_, kind, _) in enumerate(nodes):
+        if kind != NONE:
+            first.setdefault(plain[at], at)
+    pairs = [(first[p], at) for at, p in enumerate(plain) if nodes[at][1] == NONE and p in first]
+    return [(min(pair), max(pair)) for pair in pairs]
+
+
 class SkipChainField:
     """Potentials of tokens, of neighbours and of distant equal tokens."""
 
@@ -137,19 +149,26 @@ class SkipChainField:
         # Equal tokens agree unless one lacks its context; the sample says how often, in bounds.
         odds = (sum(agree) + 9) / (len(agree) - sum(agree) + 1)
         self.skip = np.eye(len(LABELS)) * min(8.0, max(5.0, math.log(odds * (len(LABELS) - 1))))
+        # A match outweighs all that shape (4) and two neighbours (2 each) can say against an equal token.
+        self.match = np.eye(len(LABELS)) * 9.0
 
     def labels(self, nodes: list[Span], tokens: list[str], rounds: int = 10) -> np.ndarray:
         """The likeliest label of each node, by loopy message passing."""
         unary = np.stack([self.token.get(shape(t), self.unseen) for t in tokens])
         for at, (_, kind, _) in enumerate(nodes):
             if kind != NONE:
-                unary[at] = np.where(np.arange(len(LABELS)) == kind, 0, -50)
-        skips = skip_links(tokens)
+                # So low that no number of copies can overrule a match.
+                unary[at] = np.where(np.arange(len(LABELS)) == kind, 0, -1e9)
+        matched = match_links(nodes, tokens)
+        # Tokens tied to a match need no word from each other, which would only repeat their doubts.
+        tied = {at for pair in matched for at in pair}
+        skips = [pair for pair in skip_links(tokens) if tied.isdisjoint(pair)]
         chain = [(i, i + 1) for i in range(len(nodes) - 1)]
         if not chain:
             return unary.argmax(axis=1)
-        ends = np.array(chain + skips)
-        shared = np.concatenate([np.repeat(self.chain[None], len(chain), 0), np.repeat(self.skip[None], len(skips), 0)])
+        ends = np.array(chain + skips + matched)
+        kinds = ((self.chain, chain), (self.skip, skips), (self.match, matched))
+        shared = np.concatenate([np.repeat(potential[None], len(links), 0) for potential, links in kinds])
         # Messages run both ways along each link; the second half goes from later to earlier tokens.
         source, target = np.concatenate([ends, ends[:, ::-1]]).T
         potential = np.concatenate([shared, shared.transpose(0, 2, 1)])
@@ -189,9 +208,6 @@ def fit_field(docs: DataFrame, text_col: str = "text", sample: int = 2000) -> Sk
 def all_spans(text: str, field: SkipChainField) -> tuple[list[Span], list[Span]]:
     """The pattern matches, and these with the spans that the field adds."""
     known = pattern_spans(text)
-    if not known:
-        # Without a match no label is certain, and nothing can pass it on.
-        return known, known
     nodes = candidates(text, known)
     if all(kind != NONE for _, kind, _ in nodes):
         return known, known

@@ -262,6 +262,24 @@ def test_distant_equal_tokens_share_their_label():
     assert [text[a:b] for a, _, b in spans if (a, _, b) not in known] == ["30 12345678"]
 
 
+def test_many_copies_do_not_outvote_a_match():
+    # An invented card number, written once properly and then with dots.
+    dotted = "4111.1111.1111.1111"
+    look = personal_data.shape(dotted)
+    field = personal_data.SkipChainField([([2, 4, 4, 4], [0, look, look, look], [False, True, True])] * 200)
+    for copies in (1, 3, 10):
+        text = "card 4111 1111 1111 1111" + f", again {dotted}" * copies
+        known, spans = personal_data.all_spans(text, field)
+        assert len(known) == 1 and [k for _, k, _ in spans] == [2] * (copies + 1)
+
+
+def test_shape_alone_can_label_a_token():
+    # An invented number in a shape that is nearly always a phone number.
+    text = "call 030 1234567"
+    field = personal_data.SkipChainField([([3], [personal_data.shape("030 1234567")], [])] * 200)
+    assert personal_data.all_spans(text, field) == ([], [(5, 3, 16)])
+
+
 def test_copies_of_a_page_do_not_remove_its_text(spark):
     html = lambda seed: f"<body><div class=top>Always</div><div class=text><p>{words(9, seed)}</p></div></body>"
     seeds = [0] * 160 + list(range(1, 41))
