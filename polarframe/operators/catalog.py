@@ -190,9 +190,8 @@ def footprint_meets_ring(ring: str) -> F.Column:
     return F.expr(f"exists(rings, f_ -> size(f_) > 0 AND {sql_ring_meets_ring('f_', ring)})")
 
 
-def search_granules(
+def granules_in_time(
     records: DataFrame,
-    bbox: Sequence[float] | None,
     start: datetime | str,
     end: datetime | str,
     product: str | None = None,
@@ -200,18 +199,13 @@ def search_granules(
     cycles: Sequence[int] | None = None,
     tracks: Sequence[int] | None = None,
     timeless_products: Sequence[str] = ("ATL11",),
-    ring: Sequence[tuple[float, float]] | None = None,
 ) -> DataFrame:
-    """Granules whose footprint meets the area and whose time span overlaps the range.
-
-    The area is a box, or the polygon ``ring`` where that is given.
+    """Granules whose time span overlaps the range, with ``time_start``, ``time_end`` and footprint ``rings``.
 
-    Metadata only: the result is a superset of the granules that hold rows in
-    the area. A granule without ``time_end`` is taken to end at its start.
-    Products in ``timeless_products`` (repeat-track ATL11 by default) skip the
-    time test and the cycle list.
+    A granule without ``time_end`` is taken to end at its start. Products in
+    ``timeless_products`` (repeat-track ATL11 by default) skip the time test and
+    the cycle list.
     """
-    w, s, e, n = validate_bbox(bbox if ring is None else ring_envelope(ring))
     latest = latest_records(
         records.select("producer_granule_id", "id", "updated", "time_start", "time_end", "polygons")
     )
@@ -243,8 +237,28 @@ def search_granules(
     # Repeat-track products span the whole mission, so they skip the time test.
     if timeless_products:
         in_time = in_time | F.col("product").isin(*timeless_products)
-    g = g.filter(in_time)
-    g = with_footprints(g)
+    return with_footprints(g.filter(in_time)).select("granule_id", "time_start", "time_end", "rings")
+
+
+def search_granules(
+    records: DataFrame,
+    bbox: Sequence[float] | None,
+    start: datetime | str,
+    end: datetime | str,
+    *args,
+    ring: Sequence[tuple[float, float]] | None = None,
+    **selection,
+) -> DataFrame:
+    """Granules whose footprint meets the area and whose time span overlaps the range.
+
+    The area is a box, or the polygon ``ring`` where that is given. Further
+    arguments select products, releases, cycles and tracks, as in ``granules_in_time``.
+
+    Metadata only: the result is a superset of the granules that hold rows in
+    the area.
+    """
+    w, s, e, n = validate_bbox(bbox if ring is None else ring_envelope(ring))
+    g = granules_in_time(records, start, end, *args, **selection)
     if ring is not None:
         g = g.filter(footprint_meets_box(w, s, e, n)).withColumn("_area", F.expr(sql_ring_literal(ring)))
         g = g.filter(footprint_meets_ring("_area"))

@@ -3,8 +3,13 @@
 Outlines are rows of ``(region_id, part, rings)``, where ``rings`` is
 ARRAY<ARRAY<STRUCT<lon, lat>>>: the first ring is the outline, the rest are
 holes. Point-in-outline is a spatial join: both sides get integer grid-cell
-keys (points one cell, outline parts every cell of their envelope), Spark
-joins on the keys, and the exact ring test runs only on candidate pairs.
+keys (points one cell, outline parts every cell that they meet) and Spark joins
+on the keys. A cell that lies wholly inside a part settles the matter; only
+cells crossed by an edge carry edges for the exact test.
+
+Two areas share a place when two of their edges meet, or when one lies wholly
+inside the other and any of its vertices decides. Edges meet in a join on the
+cells they cross, vertices in the join above.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import functions as F
 
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, parse_iso_time
 from polarframe.operators.catalog import footprint_meets_box, parsed_names, with_footprints
+from polarframe.operators.points import time_range
 from polarframe.sources.catalog import latest_records
 
 KEY = list(MEASUREMENT_KEY)
@@ -115,15 +121,20 @@ def _cell(v, size: float) -> F.Column:
     return F.floor(v / F.lit(size)).cast("bigint")
 
 
+def _folded(cell_x, cell_size: float) -> F.Column:
+    """Cell columns 360 degrees apart have the same number."""
+    per_turn = int(round(360 / cell_size))
+    return F.pmod(cell_x + F.lit(per_turn // 2), F.lit(per_turn)) - F.lit(per_turn // 2)
+
+
 def part_cells(parts: DataFrame, cell_size: float = 0.5) -> DataFrame:
-    """Every grid cell covered by a part's envelope, with the part's edges that matter there.
-
-    A ray-crossing test for a point in cell row ``cy`` only needs edges whose
-    latitude span meets that row, so each cell keeps just those edges (from
-    all rings together: the parity of crossings over outline and holes is the
-    even-odd rule). Longitude keys are computed on longitudes folded into
-    [-180, 180), so a shifted (date-line) part and an unshifted point meet on
-    the same key.
+    """Every grid cell that a part meets: its column ``kx``, folded to ``cx``, its row ``cy`` and ``edges``.
+
+    ``edges`` is null where the cell lies wholly inside the part. Otherwise it
+    holds what a ray from a point of the cell to +x can cross: the edges of all
+    rings that reach into the cell's row and not only west of it. An odd number
+    of crossings over outline and holes means inside. ``l`` and ``r`` are an
+    edge's reach in x within the row.
     """
     # A hole with fewer than two vertices has no edge.
     parts = parts.withColumn("xy", F.filter("xy", lambda r: F.size(r) >= 2))
@@ -138,23 +149,34 @@ def part_cells(parts: DataFrame, cell_size: float = 0.5) -> DataFrame:
         F.expr("array_max(transform(flatten(xy), p_ -> p_.x))").alias("_x1"),
         F.expr("array_min(transform(flatten(xy), p_ -> p_.y))").alias("_y0"),
         F.expr("array_max(transform(flatten(xy), p_ -> p_.y))").alias("_y1"),
-    )
+    ).filter("_x0 is not null and _y0 is not null")
     rows_ = env.select(
         "*", F.explode(F.sequence(_cell(F.col("_y0"), cell_size), _cell(F.col("_y1"), cell_size))).alias("cy")
     )
-    lo = F.col("cy") * F.lit(cell_size)
-    hi = (F.col("cy") + 1) * F.lit(cell_size)
-    band = F.filter(
-        "_edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= lo) & (F.least(e["y1"], e["y2"]) <= hi)
+    lo, hi = f"cy * {cell_size}D", f"(cy + 1) * {cell_size}D"
+
+    def x_at(y: str) -> str:
+        return f"(CASE WHEN e_.y1 = e_.y2 THEN e_.x1 ELSE e_.x1 + (e_.x2 - e_.x1) * (({y}) - e_.y1) / (e_.y2 - e_.y1) END)"
+
+    ends = [x_at(f"greatest({lo}, least(e_.y1, e_.y2))"), x_at(f"least({hi}, greatest(e_.y1, e_.y2))")]
+    flat = [f"(CASE WHEN e_.y1 = e_.y2 THEN {f}(e_.x1, e_.x2) ELSE {f}({', '.join(ends)}) END)" for f in ("least", "greatest")]
+    # The reach is a little too wide rather than too narrow: such a cell is then tested exactly.
+    band = F.expr(
+        f"""transform(filter(_edges, e_ -> greatest(e_.y1, e_.y2) >= {lo} AND least(e_.y1, e_.y2) <= {hi}),
+              e_ -> named_struct('x1', e_.x1, 'y1', e_.y1, 'x2', e_.x2, 'y2', e_.y2,
+                                 'l', {flat[0]} - 1e-9D, 'r', {flat[1]} + 1e-9D))"""
     )
-    rows_ = rows_.select("region_id", "part", "shifted", "_x0", "_x1", "cy", band.alias("edges"))
-    cxy = rows_.select(
-        "*", F.explode(F.sequence(_cell(F.col("_x0"), cell_size), _cell(F.col("_x1"), cell_size))).alias("_kx")
+    rows_ = rows_.select("region_id", "part", "shifted", "_x0", "_x1", "cy", band.alias("band"))
+    cells = rows_.select(
+        "*", F.explode(F.sequence(_cell(F.col("_x0"), cell_size), _cell(F.col("_x1"), cell_size))).alias("kx")
+    )
+    west, east = f"kx * {cell_size}D", f"(kx + 1) * {cell_size}D"
+    cells = cells.withColumn("crossed", F.expr(f"exists(band, e_ -> e_.r >= {west} AND e_.l <= {east})"))
+    middle = _sql_edges_contain("band", f"((kx + 0.5D) * {cell_size}D)", f"((cy + 0.5D) * {cell_size}D)")
+    return cells.filter(F.expr(f"crossed OR {middle}")).select(
+        "region_id", "part", "shifted", "kx", _folded(F.col("kx"), cell_size).alias("cx"), "cy",
+        F.expr(f"CASE WHEN crossed THEN filter(band, e_ -> e_.r >= {west}) END").alias("edges"),
     )
-    per_turn = int(round(360 / cell_size))
-    half = int(round(180 / cell_size))
-    folded = F.pmod(F.col("_kx") + F.lit(half), F.lit(per_turn)) - F.lit(half)
-    return cxy.select("region_id", "part", "shifted", "edges", folded.alias("cx"), "cy")
 
 
 def _sql_edges_contain(edges: str, px: str, py: str) -> str:
@@ -173,33 +195,105 @@ def _sql_edges_contain(edges: str, px: str, py: str) -> str:
     return f"({on} OR {odd})"
 
 
-def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = 0.5, key: Sequence[str] = KEY) -> DataFrame:
-    """Tag each measurement with every outline containing it (holes exclude, edges include).
+def points_in_parts(
+    points: DataFrame, parts: DataFrame, key: Sequence[str], cell_size: float = 0.5, around: bool = False
+) -> DataFrame:
+    """Distinct rows ``(region_id, *key)`` of the points inside each part, edges included.
 
-    ``key`` names the columns that identify a point; they are returned with ``region_id``.
+    Points have ``lon`` and ``lat``. With ``around``, longitudes 360 degrees
+    apart are equal; otherwise only a part across the date line shifts them.
 
-    The outline cell table is bounded by the outline table, not by the
-    measurements, so Spark can broadcast it and stream the points through a
-    hash join with no shuffle of the measurements.
+    The cell table is bounded by the parts, not by the points, so Spark can
+    broadcast it and stream the points through a hash join with no shuffle.
     """
     if 180 % cell_size:
         raise ValueError("cell_size must divide 180")
-    cells = part_cells(prepared_parts(outlines), cell_size)
     # No de-duplication before the join: repeated rows meet the same cells and
     # are removed by the final de-duplication, which saves a shuffle of all points.
-    p = points.select(*key, "lon", "lat").filter(is_number("lon") & is_number("lat"))
-    per_turn = int(round(360 / cell_size))
-    half = int(round(180 / cell_size))
-    p = p.withColumns(
-        {
-            "cx": F.pmod(_cell(F.col("lon"), cell_size) + F.lit(half), F.lit(per_turn)) - F.lit(half),
-            "cy": _cell(F.col("lat"), cell_size),
-        }
-    )
-    cand = p.join(cells, ["cx", "cy"])
-    px = "(CASE WHEN shifted AND lon <= 0 THEN lon + 360 ELSE lon END)"
-    hits = cand.filter(F.expr(_sql_edges_contain("edges", px, "lat"))).select("region_id", *key)
-    return hits.dropDuplicates(["region_id", *key])
+    p = points.select(*dict.fromkeys([*key, "lon", "lat"])).filter(is_number("lon") & is_number("lat"))
+    own = _cell(F.col("lon"), cell_size)
+    p = p.withColumns({"_kx": own, "cx": _folded(own, cell_size), "cy": _cell(F.col("lat"), cell_size)})
+    cand = p.join(part_cells(parts, cell_size), ["cx", "cy"])
+    if around:
+        x = F.col("lon") + 360 * F.round((F.col("kx") - F.col("_kx")) * cell_size / 360)
+        cand = cand.withColumn("_x", x)
+    else:
+        cand = cand.withColumn("_x", F.expr("CASE WHEN shifted AND lon <= 0 THEN lon + 360 ELSE lon END"))
+        cand = cand.filter(_cell(F.col("_x"), cell_size) == F.col("kx"))
+    inside = cand.filter(F.expr(f"edges IS NULL OR {_sql_edges_contain('edges', '_x', 'lat')}"))
+    return inside.select("region_id", *key).dropDuplicates(["region_id", *key])
+
+
+def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = 0.5, key: Sequence[str] = KEY) -> DataFrame:
+    """Tag each measurement with every outline containing it (holes exclude, edges include).
+
+    ``key`` names the columns that identify a point; they are returned with ``region_id``.
+    """
+    return points_in_parts(points, prepared_parts(outlines), key, cell_size)
+
+
+def outlines_meeting_footprints(outlines: DataFrame, granules: DataFrame, cell_size: float = 2.0) -> DataFrame:
+    """Distinct rows ``(region_id, granule_id)`` where some footprint ring shares a place with the outline's area.
+
+    Granules have ``rings``. Touching counts, holes exclude, and longitudes 360
+    degrees apart are equal.
+    """
+    parts = prepared_parts(outlines)
+    rings = granules.select("granule_id", F.posexplode("rings").alias("part", "ring")).filter("size(ring) >= 2")
+    footprints = rings.select(
+        F.col("granule_id").alias("region_id"), "part", F.lit(False).alias("shifted"), F.array("ring").alias("xy")
+    )
+
+    def edge_cells(areas: DataFrame) -> DataFrame:
+        return part_cells(areas, cell_size).filter("edges is not null")
+
+    # Edges that only matter for rays, east of the cell, stay out.
+    ours = edge_cells(parts).select("region_id", "cx", "cy", F.col("kx").alias("_kx"), F.expr(f"inline(filter(edges, e_ -> e_.l <= (kx + 1) * {cell_size}D))"))
+    theirs = edge_cells(footprints).select(F.col("region_id").alias("granule_id"), "cx", "cy", "kx", "edges")
+    near = ours.join(theirs, ["cx", "cy"]).withColumn("_turn", 360 * F.round((F.col("_kx") - F.col("kx")) * cell_size / 360))
+    edges_meet = near.filter(F.expr(f"exists(edges, e_ -> {_sql_segments_meet('e_.x1 + _turn', 'e_.y1', 'e_.x2 + _turn', 'e_.y2')})"))
+
+    corner = rings.select("granule_id", F.col("ring")[0]["x"].alias("lon"), F.col("ring")[0]["y"].alias("lat"))
+    inside = points_in_parts(corner, parts, ["granule_id"], cell_size, around=True)
+    corners = parts.select(F.col("region_id").alias("area"), F.explode(F.filter("xy", lambda ring: F.size(ring) > 0)).alias("ring"))
+    corners = corners.select("area", F.col("ring")[0]["x"].alias("lon"), F.col("ring")[0]["y"].alias("lat"))
+    around = points_in_parts(corners, footprints, ["area"], cell_size, around=True).select(
+        F.col("area").alias("region_id"), F.col("region_id").alias("granule_id")
+    )
+    return edges_meet.select("region_id", "granule_id").unionByName(inside).unionByName(around).distinct()
+
+
+def search_outlines(outlines: DataFrame, granules: DataFrame, checked: DataFrame, start, end) -> DataFrame:
+    """What lies in each outline: granules by their footprint ``rings``, and well-formed profiles of the date range by position."""
+    found = outlines_meeting_footprints(outlines, granules).join(granules, "granule_id")
+    nothing = F.lit(None).cast("double")
+    altimetry = found.select(
+        "region_id", F.lit("altimetry").alias("dataset"), F.col("granule_id").alias("item_id"),
+        F.col("time_start").alias("ts"), nothing.alias("lon"), nothing.alias("lat"),
+    )
+    dated = checked.filter(F.col("reason").isNull() & F.col("date").between(*time_range(start, end)))
+    inside = points_in_parts(dated, prepared_parts(outlines), ["profile_id", "date", "lon", "lat"], around=True)
+    profiles = inside.select(
+        "region_id", F.lit("profiles").alias("dataset"), F.col("profile_id").alias("item_id"), F.col("date").alias("ts"), "lon", "lat"
+    )
+    return altimetry.unionByName(profiles)
+
+
+def _sql_segments_meet(x3: str, y3: str, x4: str, y4: str) -> str:
+    """SQL: the segment in columns x1, y1, x2, y2 meets another, touching included."""
+
+    def side(px: str, py: str, ax: str, ay: str, bx: str, by: str) -> str:
+        return f"sign((({bx}) - ({ax})) * (({py}) - ({ay})) - (({px}) - ({ax})) * (({by}) - ({ay})))"
+
+    ours, other = ("x1", "y1", "x2", "y2"), (x3, y3, x4, y4)
+    overlap = " AND ".join(
+        f"least({a}, {b}) <= greatest({c}, {d}) AND least({c}, {d}) <= greatest({a}, {b})"
+        for a, b, c, d in (("x1", "x2", x3, x4), ("y1", "y2", y3, y4))
+    )
+    return (
+        f"{overlap} AND {side(x3, y3, *ours)} * {side(x4, y4, *ours)} <= 0"
+        f" AND {side('x1', 'y1', *other)} * {side('x2', 'y2', *other)} <= 0"
+    )
 
 
 def tile_granules(tiles: DataFrame, records: DataFrame, products=("ATL06", "ATL08"),

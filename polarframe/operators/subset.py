@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from polarframe.functions.values import MEASUREMENT_KEY, fill_as_null, is_number, mission_time
 from polarframe.operators.points import in_bbox, mission_seconds_range, time_range
+from polarframe.operators.regions import subset_by_regions
 
 KEY = list(MEASUREMENT_KEY)
 PARTS = 64
@@ -73,11 +74,22 @@ def empty_granules(points: DataFrame, hits: DataFrame, bbox: Sequence[float], st
     )
 
 
-def granule_report(written: DataFrame) -> DataFrame:
-    """Rows written per granule with the first and last measurement time."""
-    return written.groupBy("granule_id").agg(
+def clip_to_outlines(points: DataFrame, hits: DataFrame, outlines: DataFrame, start, end) -> DataFrame:
+    """Distinct measurements of the hits ``(region_id, granule_id)`` inside their outline and the time range.
+
+    A measurement inside several outlines gives a row for each.
+    """
+    lo, hi = time_range(start, end)
+    timed = points.filter(mission_seconds_range(start, end) & mission_time("delta_time").between(lo, hi))
+    inside = subset_by_regions(hit_measurements(timed, hits), outlines, key=(*SUBSET_COLUMNS, "product"))
+    return inside.join(hits.select("region_id", "granule_id"), ["region_id", "granule_id"], "left_semi")
+
+
+def granule_report(written: DataFrame, *by: str) -> DataFrame:
+    """Rows written per granule, and per further columns, with the first and last measurement time."""
+    return written.groupBy(*by, "granule_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_time"), F.max("ts").alias("last_time")
     )
 
 
-__all__ = ["clip_measurements", "empty_granules", "granule_report", "hit_measurements", "subset_granules"]
+__all__ = ["clip_measurements", "clip_to_outlines", "empty_granules", "granule_report", "hit_measurements", "subset_granules"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height
 from polarframe.operators import catalog as cat
-from polarframe.operators import dem, points, profiles, raster, regions, subset, variables
+from polarframe.operators import crossovers, dem, points, profiles, raster, regions, subset, variables
 from polarframe.operators.quantiles import exact_percentiles
 from polarframe.session import materialize, read_table, run_dir
 from polarframe.sources import arrays, feed, files, sinks
@@ -141,6 +141,15 @@ def ingest_track_points_job(spark, d):
     return spark.read.parquet(out).select(*cols)
 
 
+def _all_points(spark, d) -> DataFrame:
+    return _points(spark, d).unionByName(read_table(spark, d, "pass_points"))
+
+
+def crossover_differences_job(spark, d):
+    """Height differences where ascending and descending land-ice tracks of a cycle cross."""
+    return crossovers.crossover_differences(_all_points(spark, d), run_dir(spark, "crossover_differences"))
+
+
 def rasterize_elevation_job(spark, d):
     usable = raster.usable_measurements(_points(spark, d))
     return raster.rasterize_elevation(usable, by=("product", "cycle"))
@@ -363,6 +372,29 @@ def order_whole_granules_job(spark, d):
     return subset.granule_report(spark.read.schema(whole.schema).parquet(out))
 
 
+def search_outlines_job(spark, d):
+    """Granules and ocean profiles found inside each outline in one date range."""
+    outlines = read_table(spark, d, "outlines")
+    granules = cat.granules_in_time(_catalog(spark, d), PROFILE_START, PROFILE_END, timeless_products=())
+    # Stored once for the three joins of its footprints.
+    granules = materialize(granules, run_dir(spark, "search_outlines"))
+    return regions.search_outlines(outlines, granules, checked_profiles(_profiles(spark, d)), PROFILE_START, PROFILE_END)
+
+
+def order_by_outline_job(spark, d):
+    """Search each outline's area, store its clipped measurements by outline, and report rows per outline and granule."""
+    out = run_dir(spark, "order_by_outline")
+    outlines = read_table(spark, d, "outlines")
+    granules = cat.granules_in_time(_catalog(spark, d), ORDER_START, ORDER_END, product=ORDER_PRODUCT, release=ORDER_RELEASE)
+    granules = materialize(granules, f"{out}/granules")
+    hits = materialize(regions.outlines_meeting_footprints(outlines, granules), f"{out}/hits")
+    clipped = subset.clip_to_outlines(_points(spark, d), hits, outlines, ORDER_START, ORDER_END)
+    clipped.repartitionByRange("region_id", *KEY).sortWithinPartitions("region_id", *KEY).write.parquet(f"{out}/measurements")
+    # A store without rows holds no file to take the schema from.
+    stored = spark.read.schema(clipped.schema).parquet(f"{out}/measurements")
+    return hits.join(subset.granule_report(stored, "region_id"), ["region_id", "granule_id"], "left").fillna(0, ["n_rows"])
+
+
 def empty_granules_job(spark, d):
     return subset.empty_granules(_points(spark, d), _order_hits(spark, d), ORDER_BOX, ORDER_START, ORDER_END)
 
@@ -461,8 +493,7 @@ def colocate_job(spark, d):
 
 def profile_surface_match_job(spark, d):
     """Surface temperature of ocean floats beside heights measured nearby."""
-    measured = _points(spark, d).unionByName(read_table(spark, d, "pass_points"))
-    return profiles.surface_match(measured, checked_profiles(_profiles(spark, d)))
+    return profiles.surface_match(_all_points(spark, d), checked_profiles(_profiles(spark, d)))
 
 
 def search_all_job(spark, d):
