@@ -17,7 +17,7 @@ from polarframe.operators import catalog as cat
 from polarframe.operators import crossovers, dem, points, profiles, raster, regions, subset, variables
 from polarframe.operators.quantiles import exact_percentiles
 from polarframe.session import materialize, read_table, run_dir
-from polarframe.sources import arrays, feed, files, sinks
+from polarframe.sources import arrays, blocks, feed, files, sinks
 from polarframe.sources.catalog import (
     CATALOG_SCHEMA,
     COLLECTION_SCHEMA,
@@ -529,6 +529,11 @@ def read_along_track_job(spark, d):
     return spark.read.parquet(out)
 
 
+def load_all_variables_job(spark, d):
+    """Store every numeric variable of every product as values beside their coordinates."""
+    return materialize(blocks.load_all_variables(_arrays(spark, d)), run_dir(spark, "load_all_variables"))
+
+
 def attach_granule_metadata_job(spark, d):
     chunks = _arrays(spark, d)
     segs = arrays.segment_rows(chunks).select("granule_id", "beam", "seq")
