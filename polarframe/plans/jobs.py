@@ -545,10 +545,8 @@ def attach_granule_metadata_job(spark, d):
 
 
 def join_nested_groups_job(spark, d):
-    chunks = _arrays(spark, d)
-    parents = arrays.segment_rows(chunks)
-    joined = arrays.join_nested_groups(parents, chunks)
-    return joined.select("granule_id", "beam", "seq", "h_li", "n_fit_photons", "h_robust_sprd", "x_atc")
+    """Segments with the variables of their sub-groups."""
+    return arrays.segment_rows(_arrays(spark, d), nested=arrays.NESTED_VARIABLES).select("granule_id", "beam", "seq", "h_li", "n_fit_photons", "h_robust_sprd", "x_atc")
 
 
 def read_repeat_track_job(spark, d):

@@ -2,15 +2,13 @@
 
 Raw granule contents are stored one row per file, variable path and chunk
 (``offset`` counts along the first axis, values are row-major, exactly one of
-``values_f``/``values_i``/``values_s`` is set). Assembly is a ``posexplode``
-of each chunk to (position, value) followed by one hash aggregation per
-output key that turns variables into columns. Positions come from ``offset``
-plus the index inside the chunk, never from row order, so the result does not
-depend on how files were split into tasks.
-
-Repeated chunks are verbatim copies, and every assembly step is an idempotent
-aggregate per output position (``max`` of equal values), so copies need no
-de-duplication of their own: the heavy chunk rows are never shuffled whole.
+``values_f``/``values_i``/``values_s`` is set). Chunks are cut into aligned
+blocks of positions; one shuffle brings the blocks of a group's variables
+together as arrays, and only then does each position become a row. Positions
+come from ``offset`` plus the index inside the chunk, never from row order, so
+the result does not depend on how files were split into tasks.
+
+Repeated chunks are verbatim copies and fill the same positions twice.
 """
 
 from __future__ import annotations
@@ -21,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarframe.functions.values import GRID_NODATA, large_as_null, nodata_as_null, parse_iso_time
+from polarframe.sources.blocks import BLOCK, cut_blocks, raw_numbers, side_by_side, whole_block, whole_lines
+
+# Cells of a grid that are put together at a time.
+GRID_BLOCK = 65_536
 
 ALONG_TRACK_GROUP = "land_ice_segments"
 SEGMENT_VARIABLES = (
@@ -57,58 +59,40 @@ def exploded_values(chunks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return e.select(*base, "idx", F.col("v.vf").alias("vf"), F.col("v.vi").alias("vi"), F.col("v.vs").alias("vs"))
 
 
-def _pivot(long: DataFrame, keys: Sequence[str], names: Sequence[str], name_col: str = "var") -> DataFrame:
-    """One column per variable name from (keys, var, vf, vi) rows, via conditional aggregates."""
-    aggs = []
-    for n in names:
-        hit = F.col(name_col) == n
-        aggs.append(F.max(F.when(hit, F.col("vf"))).alias(f"__f_{n}"))
-        aggs.append(F.max(F.when(hit, F.col("vi"))).alias(f"__i_{n}"))
-    return long.groupBy(*keys).agg(*aggs)
-
-
-def _beam_variables(chunks: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
-    """Long rows (granule_id, beam, seq, var, vf, vi) for ``<beam>/<group>/<name>`` paths."""
-    pattern = rf"^([^/]+)/{group}/(.+)$"
-    c = chunks.filter(F.col("path").rlike(pattern)).withColumns(
-        {"beam": F.regexp_extract("path", pattern, 1), "var": F.regexp_extract("path", pattern, 2)}
-    ).filter(F.col("var").isin(*names))
-    e = exploded_values(c, keep=["beam", "var"])
-    return e.select("granule_id", "beam", (F.col("offset") + F.col("idx")).alias("seq"), "var", "vf", "vi")
-
-
-def _typed(names: Sequence[str], ints: Sequence[str]) -> list[F.Column]:
-    cols = []
-    for n in names:
-        alias = n.split("/")[-1]
-        if n in ints or alias in ints:
-            cols.append(F.col(f"__i_{n}").alias(alias))
-        else:
-            cols.append(large_as_null(F.col(f"__f_{n}")).alias(alias))
-    return cols
-
-
 INTEGER_VARIABLES = ("atl06_quality_summary", "segment_id", "n_fit_photons")
 
 
-def segment_rows(chunks: DataFrame, group: str = ALONG_TRACK_GROUP,
-                 names: Sequence[str] = SEGMENT_VARIABLES) -> DataFrame:
-    """Parent rows: one per (granule, beam, position) where a direct variable has a value."""
-    long = _beam_variables(chunks, group, names)
-    wide = _pivot(long, ["granule_id", "beam", "seq"], names)
-    return wide.select("granule_id", "beam", "seq", *_typed(names, INTEGER_VARIABLES))
+def _group_pieces(chunks: DataFrame, pattern: str, group: str, names: Sequence[str], rows: str | None = None) -> DataFrame:
+    """Blocks of the named variables; ``pattern`` finds the ``group`` and the variable in a path."""
+    found = chunks.filter(F.col("path").rlike(pattern)).select(
+        "granule_id", F.regexp_extract("path", pattern, 1).alias(group), F.regexp_extract("path", pattern, 2).alias("var"),
+        "offset", "shape", raw_numbers().alias("raw"),
+    )
+    return cut_blocks(found.filter(F.col("var").isin(*names)), rows)
 
 
-def join_nested_groups(parents: DataFrame, chunks: DataFrame, group: str = ALONG_TRACK_GROUP,
-                       nested: Sequence[str] = NESTED_VARIABLES) -> DataFrame:
-    """Sub-group variables aligned with their parent rows by array position (never by time).
+def segment_rows(chunks: DataFrame, group: str = ALONG_TRACK_GROUP, names: Sequence[str] = SEGMENT_VARIABLES,
+                 nested: Sequence[str] = ()) -> DataFrame:
+    """One row per (granule, beam, position) where a direct variable has a value.
 
-    Every parent row stays; child positions without a parent give no row.
+    ``nested`` names variables of sub-groups. They are aligned by array position,
+    never by time, and add no rows of their own.
     """
-    long = _beam_variables(chunks, group, nested)
-    wide = _pivot(long, ["granule_id", "beam", "seq"], nested)
-    kids = wide.select("granule_id", "beam", "seq", *_typed(nested, INTEGER_VARIABLES))
-    return parents.join(kids, ["granule_id", "beam", "seq"], "left")
+    every = [*names, *nested]
+    together = side_by_side(_group_pieces(chunks, rf"^([^/]+)/{group}/(.+)$", "beam", every), ["granule_id", "beam"], every)
+    direct = ", ".join(f"`{n}`" for n in names)
+    # Most variables cover the same stretch of a block.
+    stretches = f"array_distinct(transform(flatten(array({direct})), p_ -> struct(p_.start AS a, p_.start + size(p_.values) - 1 AS b)))"
+    places = F.expr(f"array_distinct(flatten(transform({stretches}, s_ -> sequence(s_.a, s_.b))))")
+    lines = together.select("granule_id", "beam", "block", places.alias("places"), *(whole_block(f"`{n}`").alias(n) for n in every))
+    rows = lines.withColumn("seq", F.explode("places"))
+
+    def value(name: str) -> F.Column:
+        own = F.get(F.col(f"`{name}`"), (F.col("seq") - F.col("block") * BLOCK).cast("int"))
+        short = name.split("/")[-1]
+        return (own.try_cast("bigint") if short in INTEGER_VARIABLES else large_as_null(own)).alias(short)
+
+    return rows.select("granule_id", "beam", "seq", *map(value, every))
 
 
 def granule_metadata(chunks: DataFrame) -> DataFrame:
@@ -151,10 +135,8 @@ def attach_granule_metadata(rows: DataFrame, meta: DataFrame) -> DataFrame:
 
 def read_along_track(arrays: DataFrame) -> DataFrame:
     """Per-beam parallel arrays of along-track granules as one row per segment."""
-    chunks = arrays
-    parents = segment_rows(chunks)
-    full = join_nested_groups(parents, chunks)
-    meta = granule_metadata(chunks).select("granule_id", "rgt", "cycle_number", "sc_orient", "gran_idx")
+    full = segment_rows(arrays, nested=NESTED_VARIABLES)
+    meta = granule_metadata(arrays).select("granule_id", "rgt", "cycle_number", "sc_orient", "gran_idx")
     out = attach_granule_metadata(full, meta).withColumn("grp", F.lit(ALONG_TRACK_GROUP))
     return out.select(
         "granule_id", "beam", "grp", "seq", *SEGMENT_VARIABLES, "n_fit_photons", "h_robust_sprd", "x_atc",
@@ -175,47 +157,29 @@ def read_repeat_track(arrays: DataFrame, product_prefix: str = "ATL11") -> DataF
     """
     chunks = arrays.filter(F.col("granule_id").startswith(product_prefix))
     pattern = r"^(pt[0-9]+)/(.+)$"
-    c = chunks.filter(F.col("path").rlike(pattern)).withColumns(
-        {"pair": F.regexp_extract("path", pattern, 1), "var": F.regexp_extract("path", pattern, 2)}
+    by_point, by_cycle = ["ref_pt", "latitude", "longitude"], ["h_corr", "delta_time"]
+    names = [*by_point, *by_cycle]
+    together = side_by_side(_group_pieces(chunks, pattern, "pair", names), ["granule_id", "pair"], names)
+    cycles = whole_lines(_group_pieces(chunks, pattern, "pair", ["cycle_number"]), ["granule_id", "pair"])
+    shapes = chunks.filter(F.col("path").rlike(r"^pt[0-9]+/h_corr$")).groupBy(
+        "granule_id", F.substring_index("path", "/", 1).alias("pair")
+    ).agg(F.max(F.get("shape", F.lit(0))).alias("n"), F.max(F.get("shape", F.lit(1))).alias("c"))
+    lattice = shapes.filter("n > 0 AND c > 0").withColumn("block", F.explode(F.expr(f"sequence(0L, (n - 1) div {BLOCK})")))
+    blocks = lattice.join(together, ["granule_id", "pair", "block"], "left").join(cycles, ["granule_id", "pair"], "left")
+    lines = blocks.select(
+        "granule_id", "pair", "block", "n", "c", F.col("line").alias("cycle_number"),
+        *(whole_block(n).alias(n) for n in by_point), *(whole_block(n, inner="c").alias(n) for n in by_cycle),
     )
-    e = exploded_values(c, keep=["pair", "var"])
+    rows = lines.withColumn("k", F.explode(F.expr(f"sequence(0L, least({BLOCK}, n - block * {BLOCK}) * c - 1)")))
 
-    by_point = e.filter(F.col("var").isin("ref_pt", "latitude", "longitude")).select(
-        "granule_id", "pair", (F.col("offset") + F.col("idx")).alias("i"), "var", "vf", "vi"
-    )
-    points = _pivot(by_point, ["granule_id", "pair", "i"], ["ref_pt", "latitude", "longitude"]).select(
-        "granule_id", "pair", "i",
-        F.coalesce(F.col("__i_ref_pt"), F.col("__f_ref_pt").cast("bigint")).alias("ref_pt"),
-        large_as_null(F.col("__f_latitude")).alias("latitude"),
-        large_as_null(F.col("__f_longitude")).alias("longitude"),
-    )
-    cycles = e.filter(F.col("var") == "cycle_number").groupBy(
-        "granule_id", "pair", (F.col("offset") + F.col("idx")).alias("j")
-    ).agg(F.max(F.coalesce(F.col("vi"), F.col("vf").cast("bigint"))).alias("cycle_number"))
-    ncyc = F.get(F.col("shape"), 1)
-    matrix = e.filter(F.col("var").isin("h_corr", "delta_time")).select(
-        "granule_id", "pair", "var", "vf", "vi",
-        (F.col("offset") + F.floor(F.col("idx") / ncyc)).alias("i"),
-        F.pmod(F.col("idx"), ncyc).alias("j"),
-    )
-    values = _pivot(matrix, ["granule_id", "pair", "i", "j"], ["h_corr", "delta_time"]).select(
-        "granule_id", "pair", "i", "j",
-        large_as_null(F.col("__f_h_corr")).alias("h_corr"),
-        large_as_null(F.col("__f_delta_time")).alias("delta_time"),
-    )
-    shapes = c.filter(F.col("var") == "h_corr").groupBy("granule_id", "pair").agg(
-        F.max(F.get(F.col("shape"), 0)).alias("_n"), F.max(F.get(F.col("shape"), 1)).alias("_c")
-    )
-    lattice = shapes.filter("_n > 0 AND _c > 0").select(
-        "granule_id", "pair", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("i"), "_c"
-    ).select("granule_id", "pair", "i", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("j"))
-    out = (
-        lattice.join(points, ["granule_id", "pair", "i"], "left")
-        .join(cycles, ["granule_id", "pair", "j"], "left")
-        .join(values, ["granule_id", "pair", "i", "j"], "left")
-    )
-    return out.select(
-        "granule_id", "pair", "ref_pt", "cycle_number", "latitude", "longitude", "h_corr", "delta_time"
+    def value(name: str, place: str) -> F.Column:
+        return F.expr(f"get({name}, CAST({place} AS INT))")
+
+    return rows.select(
+        "granule_id", "pair", value("ref_pt", "k div c").try_cast("bigint").alias("ref_pt"),
+        value("cycle_number", "k % c").try_cast("bigint").alias("cycle_number"),
+        *(large_as_null(value(n, "k div c")).alias(n) for n in ("latitude", "longitude")),
+        *(large_as_null(value(n, "k")).alias(n) for n in by_cycle),
     )
 
 
@@ -229,45 +193,30 @@ def read_gridded(arrays: DataFrame, nodata: float = GRID_NODATA,
     Axis values (``G/x``, ``G/y``) are coordinates and are kept as given;
     grid values at or below ``nodata`` become null.
     """
-    chunks = arrays
-    pattern = r"^(.*)/([^/]+)$"
-    c = chunks.withColumns(
-        {"grp": F.regexp_extract("path", pattern, 1), "var": F.regexp_extract("path", pattern, 2)}
-    ).filter(F.col("grp") != "")
-    grids = c.filter(F.col("dims") == F.array(F.lit("y"), F.lit("x")))
-    grid_groups = grids.select("granule_id", "grp").distinct()
-    axes = c.filter(F.col("var").isin("x", "y")).join(grid_groups, ["granule_id", "grp"], "left_semi")
-    ax = exploded_values(axes, keep=["grp", "var"]).select(
-        "granule_id", "grp", "var", (F.col("offset") + F.col("idx")).alias("k"), "vf", "vi"
-    )
-    ax = ax.withColumn("v", F.coalesce(F.col("vf"), F.col("vi").cast("double")))
-    xs = ax.filter(F.col("var") == "x").groupBy("granule_id", "grp", F.col("k").alias("ix")).agg(F.max("v").alias("x"))
-    ys = ax.filter(F.col("var") == "y").groupBy("granule_id", "grp", F.col("k").alias("iy")).agg(F.max("v").alias("y"))
-
-    nx = F.get(F.col("shape"), 1)
-    cells = exploded_values(grids.filter(F.col("var").isin(*variables)), keep=["grp", "var"]).select(
-        "granule_id", "grp", "var", "vf", "vi",
-        (F.col("offset") + F.floor(F.col("idx") / nx)).alias("iy"),
-        F.pmod(F.col("idx"), nx).alias("ix"),
-    )
-    wide = _pivot(cells, ["granule_id", "grp", "ix", "iy"], variables).select(
-        "granule_id", "grp", "ix", "iy",
-        *[nodata_as_null(F.coalesce(F.col(f"__f_{v}"), F.col(f"__i_{v}").cast("double")), nodata).alias(v)
-          for v in variables],
-    )
-    dims = axes.groupBy("granule_id", "grp").agg(
-        F.max(F.when(F.col("var") == "x", F.get(F.col("shape"), 0))).alias("_nx"),
-        F.max(F.when(F.col("var") == "y", F.get(F.col("shape"), 0))).alias("_ny"),
-    )
-    lattice = dims.filter("_nx > 0 AND _ny > 0").select(
-        "granule_id", "grp", F.explode(F.sequence(F.lit(0), F.col("_nx") - 1)).alias("ix"), "_ny"
-    ).select("granule_id", "grp", "ix", F.explode(F.sequence(F.lit(0), F.col("_ny") - 1)).alias("iy"))
-    out = (
-        lattice.join(xs, ["granule_id", "grp", "ix"], "left")
-        .join(ys, ["granule_id", "grp", "iy"], "left")
-        .join(wide, ["granule_id", "grp", "ix", "iy"], "left")
+    pattern = r"^(.+)/([^/]+)$"
+    grids = arrays.filter(F.col("dims") == F.array(F.lit("y"), F.lit("x")))
+    group = F.regexp_extract("path", pattern, 1).alias("grp")
+    grid_groups = grids.select("granule_id", group).filter("grp <> ''").distinct()
+    axes = _group_pieces(arrays, pattern, "grp", ["x", "y"]).join(grid_groups, ["granule_id", "grp"], "left_semi")
+    length = {v: F.max(F.when(F.col("var") == v, F.get("shape", F.lit(0)))).alias(f"n{v}") for v in ("x", "y")}
+    lines = whole_lines(axes, ["granule_id", "grp", "var"])
+    sides = axes.groupBy("granule_id", "grp").agg(*length.values())
+    for v in ("x", "y"):
+        sides = sides.join(lines.filter(F.col("var") == v).select("granule_id", "grp", F.col("line").alias(f"{v}s")), ["granule_id", "grp"], "left")
+
+    # Few rows of a wide grid make a block, so that its arrays stay small.
+    tall = f"greatest(1L, {GRID_BLOCK} div greatest(%s, 1L))"
+    keys = ["granule_id", "grp"]
+    together = side_by_side(_group_pieces(grids, pattern, "grp", variables, tall % "shape[1]"), keys, variables)
+    lattice = sides.filter("nx > 0 AND ny > 0").withColumn("tall", F.expr(tall % "nx"))
+    blocks = lattice.withColumn("block", F.explode(F.expr("sequence(0L, (ny - 1) div tall)"))).join(together, [*keys, "block"], "left")
+    arrays_of = blocks.select(*keys, "block", "nx", "ny", "tall", "xs", "ys", *(whole_block(f"`{v}`", "tall", "nx").alias(v) for v in variables))
+    cells = arrays_of.withColumn("k", F.explode(F.expr("sequence(0L, least(tall, ny - block * tall) * nx - 1)")))
+    cells = cells.withColumns({"ix": F.expr("k % nx"), "iy": F.expr("block * tall + k div nx")})
+    return cells.select(
+        *keys, "ix", "iy", F.get("xs", F.col("ix").cast("int")).alias("x"), F.get("ys", F.col("iy").cast("int")).alias("y"),
+        *(nodata_as_null(F.get(F.col(f"`{v}`"), F.col("k").cast("int")), nodata).alias(v) for v in variables),
     )
-    return out.select("granule_id", "grp", "ix", "iy", "x", "y", *variables)
 
 
 def merge_grid_groups(cells: DataFrame, groups: Sequence[str] = ("dhdt_lag1", "dhdt_lag4"),

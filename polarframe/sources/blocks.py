@@ -8,6 +8,8 @@ shuffle, and only once; elements become rows at the very end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,40 +24,75 @@ def _product(sizes: str) -> str:
     return f"aggregate({sizes}, 1L, (n_, s_) -> n_ * s_)"
 
 
-def number_blocks(arrays: DataFrame) -> DataFrame:
-    """Pieces of all numeric chunks: ``(granule_id, path, block, start, shape, values)``.
+def raw_numbers() -> Column:
+    """A chunk's floats or integers as doubles, as stored; null for text."""
+    return F.coalesce(F.col("values_f"), F.transform("values_i", lambda v: v.cast("double")))
+
 
-    ``start`` is a piece's place on the first axis. Values are doubles, null
-    where missing: null, NaN, of fill magnitude, or equal to the chunk's
-    ``_FillValue``. Copies of a chunk give copies of its pieces.
+def cut_blocks(chunks: DataFrame, rows: str | None = None) -> DataFrame:
+    """Chunks with ``offset``, ``shape`` and ``raw`` numbers, cut where blocks of ``rows`` first-axis positions end.
+
+    In place of ``offset`` and ``raw`` each piece has its ``block``, its first
+    position ``start`` and its ``values``. Copies of a chunk give copies of its pieces.
     """
-    numbers = F.coalesce(F.col("values_f"), F.transform("values_i", lambda v: v.cast("double")))
-    chunks = arrays.select(
-        "granule_id", "path", "offset", "shape", numbers.alias("raw"), F.try_element_at("attrs", F.lit("_FillValue")).try_cast("double").alias("fill")
-    ).filter("size(raw) > 0")
-    clean = F.expr(f"transform(raw, v_ -> CASE WHEN NOT isnan(v_) AND abs(v_) < {FILL_MAGNITUDE} AND NOT (v_ <=> fill) THEN v_ END)")
-    chunks = chunks.select("granule_id", "path", "offset", "shape", clean.alias("raw"), F.expr(_product("slice(shape, 2, 99)")).alias("inner"))
-    chunks = chunks.withColumn("stop", F.expr("offset + ceil(size(raw) / greatest(inner, 1))"))
-    cut = chunks.withColumn("block", F.explode(F.expr(f"sequence(offset div {BLOCK}, (stop - 1) div {BLOCK})")))
-    cut = cut.withColumns({"start": F.greatest("offset", F.col("block") * BLOCK), "end": F.least("stop", (F.col("block") + 1) * BLOCK)})
+    rows = rows or str(BLOCK)
+    kept = [c for c in chunks.columns if c not in ("offset", "raw")]
+    chunks = chunks.filter("size(raw) > 0").withColumns({"_inner": F.expr(f"greatest({_product('slice(shape, 2, 99)')}, 1)"), "_rows": F.expr(rows)})
+    chunks = chunks.withColumn("_stop", F.expr("offset + ceil(size(raw) / _inner)"))
+    cut = chunks.withColumn("block", F.explode(F.expr("sequence(offset div _rows, (_stop - 1) div _rows)")))
+    cut = cut.withColumns({"start": F.expr("greatest(offset, block * _rows)"), "_end": F.expr("least(_stop, (block + 1) * _rows)")})
     part = F.expr(
-        """CASE WHEN start = offset AND end = stop THEN raw
-                ELSE slice(raw, CAST((start - offset) * inner + 1 AS INT), CAST((end - start) * inner AS INT)) END"""
+        """CASE WHEN start = offset AND _end = _stop THEN raw
+                ELSE slice(raw, CAST((start - offset) * _inner + 1 AS INT), CAST((_end - start) * _inner AS INT)) END"""
     )
-    return cut.select("granule_id", "path", "block", "start", "shape", part.alias("values"))
+    return cut.select(*kept, "block", "start", part.alias("values"))
+
+
+def number_blocks(arrays: DataFrame) -> DataFrame:
+    """Pieces of all numeric chunks: ``(granule_id, path, shape, block, start, values)``.
+
+    Values are null where missing: null, NaN, of fill magnitude, or equal to the chunk's ``_FillValue``.
+    """
+    fill = F.try_element_at("attrs", F.lit("_FillValue")).try_cast("double")
+    chunks = arrays.select("granule_id", "path", "offset", "shape", raw_numbers().alias("given"), fill.alias("fill"))
+    clean = F.expr(f"transform(given, v_ -> CASE WHEN NOT isnan(v_) AND abs(v_) < {FILL_MAGNITUDE} AND NOT (v_ <=> fill) THEN v_ END)")
+    return cut_blocks(chunks.select("granule_id", "path", "offset", "shape", clean.alias("raw")))
+
 
+def whole_block(pieces: str, rows: str | None = None, inner: str = "1") -> Column:
+    """The values of one ``block`` in order, from its pieces ``(start, values)``; null where none reaches.
 
-def whole_block(pieces: str, block: str = "block") -> Column:
-    """The values of one block in order, from its pieces ``(start, values)``; null where none reaches."""
-    at = f"({block} * {BLOCK} + i_)"
+    ``inner`` counts the values of a first-axis position.
+    """
+    rows = rows or str(BLOCK)
+    at, start = f"(block * {rows} * {inner} + i_)", f"p_.start * {inner}"
     return F.expr(
-        f"""CASE WHEN size({pieces}) = 1 AND {pieces}[0].start = {block} * {BLOCK} THEN {pieces}[0].values
-             ELSE transform(sequence(0, {BLOCK - 1}), i_ -> get(transform(
-               filter({pieces}, p_ -> {at} >= p_.start AND {at} < p_.start + size(p_.values)),
-               p_ -> p_.values[CAST({at} - p_.start AS INT)]), 0)) END"""
+        f"""CASE WHEN size({pieces}) = 1 AND {pieces}[0].start = block * {rows} THEN {pieces}[0].values
+             ELSE transform(sequence(0L, {rows} * {inner} - 1), i_ -> get(transform(
+               filter({pieces}, p_ -> {at} >= {start} AND {at} < {start} + size(p_.values)),
+               p_ -> p_.values[CAST({at} - {start} AS INT)]), 0)) END"""
     )
 
 
+def side_by_side(pieces: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per group and block, with a column of pieces for each of the named variables ``var``."""
+    own = [F.collect_list(F.when(F.col("var") == n, F.struct("start", "values"))).alias(n) for n in names]
+    return pieces.groupBy(*keys, "block").agg(*own)
+
+
+def whole_lines(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One-dimensional variables in full: ``(*keys, line)``."""
+    lines = pieces.groupBy(*keys, "block").agg(F.collect_list(F.struct("start", "values")).alias("pieces"))
+    return joined_lines(lines.select(*keys, "block", whole_block("pieces").alias("line")), keys)
+
+
+def joined_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Blocks ``line`` of one-dimensional variables put end to end."""
+    padded = F.expr(f"concat(line, array_repeat(CAST(NULL AS DOUBLE), {BLOCK} - size(line)))")
+    whole = lines.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("block", padded.alias("line")))).alias("lines"))
+    return whole.select(*keys, F.flatten("lines.line").alias("line"))
+
+
 def coordinate_paths(variables: DataFrame) -> DataFrame:
     """Rows ``(granule_id, path, axis, coordinate)``: where the coordinates of each of the first axes are.
 
@@ -87,9 +124,7 @@ def load_all_variables(arrays: DataFrame) -> DataFrame:
     lines = pieces.join(used, ["granule_id", "path"], "left_semi").groupBy("granule_id", F.col("path").alias("coordinate"), "block")
     lines = lines.agg(F.collect_list(F.struct("start", "values")).alias("pieces")).select("granule_id", "coordinate", "block", whole_block("pieces").alias("line"))
     # Inner axes are no longer than a chunk, which holds all of them for each place on the first.
-    padded = F.expr(f"concat(line, array_repeat(CAST(NULL AS DOUBLE), {BLOCK} - size(line)))")
-    whole = lines.groupBy("granule_id", "coordinate").agg(F.array_sort(F.collect_list(F.struct("block", padded.alias("line")))).alias("lines"))
-    whole = whole.select("granule_id", "coordinate", F.flatten("lines.line").alias("line"))
+    whole = joined_lines(lines, ["granule_id", "coordinate"])
 
     beside = variables.filter("size(shape) > 0 and shape[0] > 0").select(
         "granule_id", "path", F.explode(F.expr(f"sequence(0L, (shape[0] - 1) div {BLOCK})")).alias("block")
