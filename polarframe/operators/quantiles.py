@@ -2,16 +2,14 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one task, which does not scale to a product or a granule holding billions
-of measurements. Here each percentile is found in three distributed passes:
+of measurements. Here the values around each wanted rank are closed in on:
 
-1. a mergeable quantile sketch (``percentile_approx``, rank error at most
-   n / accuracy) gives, per group, values ``lo`` and ``hi`` that bracket the
-   wanted ranks;
-2. one aggregation reduces the rows inside ``[lo, hi]`` to (value, count)
-   pairs — at most about 6 n / accuracy distinct values per group, whatever
-   the group size — plus one row each for the rows below and above;
-3. a window over those pairs finds the values at the two ranks around
-   ``(n - 1) * p`` and interpolates linearly.
+1. one aggregation gives each group's size, least and greatest value: the
+   first bracket of all its ranks;
+2. while a bracket holds more than ``MAX_VALUES`` values, it is split into
+   ``BINS`` bins of equal width, which are counted in one aggregation; the bin
+   that holds the rank is the next bracket;
+3. the few values of the last bracket are sorted, and the one at the rank taken.
 
 The result equals linear interpolation at fractional rank ``(n - 1) * p`` of
 the sorted values (the definition used by numpy's default and by ``percentile``).
@@ -20,12 +18,17 @@ the sorted values (the definition used by numpy's default and by ``percentile``)
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
-# Parts into which a group is split where it meets its targets.
+from polarframe.session import materialize, run_dir
+
+# Values that are sorted together, and bins that are ranked together.
+MAX_VALUES = 10_000
+BINS = 65_536
+# Parts into which a group is split where it meets its brackets.
 PARTS = 16
 
 
@@ -35,85 +38,63 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    accuracy: int = DEFAULT_ACCURACY,
     extra: dict[str, F.Column] | None = None,
+    max_values: int = MAX_VALUES,
+    bins: int = BINS,
 ) -> DataFrame:
-    """Per group: ``n``, each percentile of ``value`` (nulls ignored) exactly, and ``extra`` aggregates.
+    """Per group of at least one column: ``n``, each percentile of ``value`` (nulls ignored) exactly, and ``extra`` aggregates.
 
-    The input is read twice (sketch, then bracket); ``extra`` aggregates such
-    as means or extremes ride along with the sketch pass.
+    The input is read once for each narrowing and twice more, so it should be
+    stored. ``extra`` aggregates such as means or extremes ride along with the
+    first pass. Raises if the input changes between passes.
     """
-    by = list(by)
-    extra = dict(extra or {})
-    extra_names = list(extra)
-    v = df.filter(F.col(value).isNotNull()).withColumn("_v", F.col(value))
-    margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = v.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-        F.percentile_approx("_v", highs, accuracy).alias("_hi"),
-        *[c.alias(name) for name, c in extra.items()],
-    )
-    # One row per (group, wanted percentile): bracket, target ranks and the group's other results.
-    targets = sketch.select(
-        *by, "n", *extra_names,
-        F.explode(
-            F.arrays_zip(
-                F.array(*[F.lit(i) for i in range(len(probs))]).alias("i"),
-                F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                F.col("_lo").alias("lo"),
-                F.col("_hi").alias("hi"),
-            )
-        ).alias("t"),
-    ).select(
-        *by, "n", *extra_names,
-        F.col("t.i").alias("_i"), F.col("t.lo").alias("_lo"), F.col("t.hi").alias("_hi"),
-        ((F.col("n") - 1) * F.col("t.p")).alias("_rank"),
-    )
-    targets = targets.withColumns(
-        {
-            "_k0": F.floor("_rank"),
-            "_k1": F.least(F.floor("_rank") + 1, F.col("n") - 1),
-            "_frac": F.col("_rank") - F.floor("_rank"),
-        }
-    ).drop("_rank")
-    carried = ["_i", "n", "_k0", "_k1", "_frac", *extra_names]
-    # Pass 2: one aggregation per (group, percentile, bracket value). Rows below
-    # or above the bracket fold into two sentinel keys that keep their count and
-    # the nearest value, so the aggregate has at most (bracket values + 2) rows.
-    # One target row per group: adaptive execution broadcasts it when its exact
-    # size allows and shuffles otherwise (there can be millions of groups).
-    # Each target is repeated for every part, so a shuffle join splits even the largest group.
-    part = F.pmod(F.hash("_v"), F.lit(PARTS)).alias("_part")
-    targets = targets.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
-    joined = v.select(*by, "_v", part).join(targets, [*by, "_part"])
-    key = (
-        F.when(F.col("_v") < F.col("_lo"), F.lit(float("-inf")))
-        .when(F.col("_v") > F.col("_hi"), F.lit(float("inf")))
-        .otherwise(F.col("_v"))
+    by, extra = list(by), dict(extra or {})
+    folder = run_dir(df.sparkSession, "percentiles")
+    given = df.filter(F.col(value).isNotNull())
+    groups = given.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"), *[c.alias(name) for name, c in extra.items()]
     )
-    runs = joined.groupBy(*by, *carried, key.alias("_key")).agg(
-        F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_vmax"), F.min("_v").alias("_vmin")
-    )
-    w = Window.partitionBy(*by, "_i").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = runs.withColumn("_upto", F.sum("_c").over(w))
-    # Zero-based ranks covered by a row: [upto - c, upto - 1].
-    first = F.col("_upto") - F.col("_c")
-    last = F.col("_upto") - 1
-
-    def value_at(k):
-        inside = (F.col(k) >= first) & (F.col(k) <= last)
-        return (
-            F.when(F.col("_key") == float("-inf"), F.when(F.col(k) == last, F.col("_vmax")))
-            .when(F.col("_key") == float("inf"), F.when(F.col(k) == first, F.col("_vmin")))
-            .otherwise(F.when(inside, F.col("_key")))
+    groups = materialize(groups.filter("n > 0"), f"{folder}/groups")
+
+    # Interpolation takes two ranks for each percentile.
+    wanted = F.explode(F.array(*(F.struct(F.lit(2 * i + side).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs) for side in (0, 1))))
+    rank = F.least(F.floor((F.col("n") - 1) * F.col("w.p")) + F.col("w.i") % 2, F.col("n") - 1)
+    brackets = groups.withColumn("w", wanted).select(*by, F.col("w.i").alias("_i"), rank.alias("_k"), "_lo", "_hi", F.col("n").alias("_size"))
+
+    part = F.pmod(F.hash(value), F.lit(PARTS)).alias("_part")
+    values = given.select(*by, F.col(value).alias("_v"), part)
+
+    def held(some: DataFrame) -> DataFrame:
+        """The values inside each bracket."""
+        # Each bracket is repeated for every part, so a shuffle join splits even the largest group.
+        spread = some.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        return values.join(spread, [*by, "_part"]).filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+
+    too_many = (F.col("_size") > max_values) & (F.col("_lo") < F.col("_hi"))
+    narrow, passes = [brackets.filter(~too_many)], 0
+    while not (wide := brackets.filter(too_many)).isEmpty():
+        # Halved, since the width of a bracket may exceed the largest number.
+        share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
+        counted = held(wide).groupBy(*by, "_i", "_k", F.floor(share * bins).alias("_bin")).agg(
+            F.count(F.lit(1)).alias("_size"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
         )
+        upto = F.sum("_size").over(Window.partitionBy(*by, "_i").orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0))
+        before = counted.withColumn("_before", upto - F.col("_size"))
+        holding = before.filter((F.col("_k") >= F.col("_before")) & (F.col("_k") < F.col("_before") + F.col("_size")))
+        passes += 1
+        brackets = materialize(holding.select(*by, "_i", (F.col("_k") - F.col("_before")).alias("_k"), "_lo", "_hi", "_size"), f"{folder}/narrowed{passes}")
+        narrow.append(brackets.filter(~too_many))
 
-    picked = runs.groupBy(*by, *carried).agg(F.max(value_at("_k0")).alias("_x0"), F.max(value_at("_k1")).alias("_x1"))
-    interp = picked.withColumn("_q", F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0")))
-    wide = interp.groupBy(*by, "n", *extra_names).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)]
-    )
-    return wide.select(*by, "n", *names, *extra_names)
+    last = reduce(DataFrame.union, narrow)
+    single = last.filter("_lo = _hi").select(*by, "_i", F.col("_lo").alias("_x"))
+    ranked = held(last.filter("_lo < _hi")).groupBy(*by, "_i", "_k").agg(F.array_sort(F.collect_list("_v")).alias("_sorted"))
+    found = single.union(ranked.select(*by, "_i", F.get("_sorted", F.col("_k").cast("int")).alias("_x")))
+    ends = found.groupBy(*by).agg(*(F.max(F.when(F.col("_i") == i, F.col("_x"))).alias(f"_x{i}") for i in range(2 * len(probs))))
+
+    def percentile(i: int, p: float) -> F.Column:
+        low, high = F.col(f"_x{2 * i}"), F.col(f"_x{2 * i + 1}")
+        place = (F.col("n") - 1) * F.lit(float(p))
+        exact = low + (place - F.floor(place)) * (high - low)
+        return F.coalesce(exact, F.raise_error(F.lit("values changed while their percentiles were worked out")).cast("double"))
+
+    return groups.join(ends, by, "left").select(*by, "n", *(percentile(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names, strict=True))), *extra)
