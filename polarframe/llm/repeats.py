@@ -292,4 +292,6 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        # A removed span may end inside a character; what is left of it becomes a replacement character.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
