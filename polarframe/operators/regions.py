@@ -25,6 +25,8 @@ from polarframe.operators.points import time_range
 from polarframe.sources.catalog import latest_records
 
 KEY = list(MEASUREMENT_KEY)
+# Side of a grid cell in degrees. Smaller cells carry fewer edges each, but there are more of them.
+CELL_SIZE = 0.25
 
 
 def clean_regions(outlines: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def _folded(cell_x, cell_size: float) -> F.Column:
     return F.pmod(cell_x + F.lit(per_turn // 2), F.lit(per_turn)) - F.lit(per_turn // 2)
 
 
-def part_cells(parts: DataFrame, cell_size: float = 0.5) -> DataFrame:
+def part_cells(parts: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """Every grid cell that a part meets: its column ``kx``, folded to ``cx``, its row ``cy`` and ``edges``.
 
     ``edges`` is null where the cell lies wholly inside the part. Otherwise it
@@ -196,7 +198,7 @@ def _sql_edges_contain(edges: str, px: str, py: str) -> str:
 
 
 def points_in_parts(
-    points: DataFrame, parts: DataFrame, key: Sequence[str], cell_size: float = 0.5, around: bool = False
+    points: DataFrame, parts: DataFrame, key: Sequence[str], cell_size: float = CELL_SIZE, around: bool = False
 ) -> DataFrame:
     """Distinct rows ``(region_id, *key)`` of the points inside each part, edges included.
 
@@ -224,7 +226,7 @@ def points_in_parts(
     return inside.select("region_id", *key).dropDuplicates(["region_id", *key])
 
 
-def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = 0.5, key: Sequence[str] = KEY) -> DataFrame:
+def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = CELL_SIZE, key: Sequence[str] = KEY) -> DataFrame:
     """Tag each measurement with every outline containing it (holes exclude, edges include).
 
     ``key`` names the columns that identify a point; they are returned with ``region_id``.
