@@ -107,7 +107,10 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if max_bits % 2 or max_bits < 0:
         raise ValueError("max_bits must be even")
-    table = fingerprints.select("fp").distinct().select("fp", F.explode(near_pivots(F.col("fp"), max_bits // 2)).alias("pivot"))
+    # Few rows of one number each grow into many, so they are spread over all tasks first.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fp").distinct().repartition(tasks, "fp")
+    table = spread.select("fp", F.explode(near_pivots(F.col("fp"), max_bits // 2)).alias("pivot"))
     members = table.groupBy("pivot").agg(F.min("fp").alias("a"), F.collect_set("fp").alias("near")).filter(F.size("near") > 1)
     pairs = members.select("a", F.explode("near").alias("b")).filter("a <> b")
     apart = [F.abs(F.bit_count(F.col("a").bitwiseXOR(p)) - F.bit_count(F.col("b").bitwiseXOR(p))) for p in FAR_PIVOTS]
@@ -130,10 +133,22 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose id is the smallest of its near-duplicate group, columns unchanged."""
-    groups = near_duplicates(docs, id_col, text_col)
-    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of ``docs`` for each near-duplicate group, columns unchanged.
+
+    It is one with the smallest id, null before all others. Rows may share an
+    id: its smallest text hash decides between different texts, and of rows
+    with the same id and text any one stays.
+    """
+    key = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("version"))
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    groups = near_duplicates(rows.select("key", F.col("row")[text_col].alias("text")), "key", "text")
+    groups = groups.groupBy("key").agg(F.first("component_id").alias("kept"), F.count("*").alias("n"))
+    stored = materialize(groups.filter("key <> kept or n > 1"), run_dir(docs.sparkSession, "copies"))
+    distinct = rows.join(stored.select("key"), "key", "left_anti").select("row")
+    # Rows repeated under one id are the only ones that must meet to leave one.
+    repeated = rows.join(stored.filter("key = kept").select("key"), "key", "left_semi")
+    left = distinct.unionByName(repeated.groupBy("key").agg(F.first("row").alias("row")).select("row"))
+    return left.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
