@@ -34,9 +34,13 @@ WHOLE = 0.01
 BOUND = 4.0
 
 
-def vocabulary_topic(words: Column) -> Column:
-    """The part of a hashed vocabulary that most of the text's long words belong to, 0 to TOPICS - 1."""
-    parts = F.transform(F.filter(words, lambda w: F.length(w) >= 8), lambda w: F.pmod(F.xxhash64(F.lower(w)), F.lit(TOPICS)))
+def vocabulary_parts(words: Column) -> Column:
+    """For each long word the part of a hashed vocabulary that it belongs to, 0 to TOPICS - 1."""
+    return F.transform(F.filter(words, lambda w: F.length(w) >= 8), lambda w: F.pmod(F.xxhash64(F.lower(w)), F.lit(TOPICS)))
+
+
+def vocabulary_topic(parts: Column) -> Column:
+    """The part that occurs most often; the first of equals."""
 
     def size_of(part: int) -> Column:
         return F.struct(F.size(F.filter(parts, lambda p: p == part)).alias("n"), F.lit(-part).alias("k"))
@@ -149,7 +153,9 @@ def mix_documents(
     words = docs.select(
         F.col(f"`{id_col}`").alias(id_col), "source", "lang", text_words(F.col(f"`{text_col}`")).alias("_words")
     )
-    counted = words.select(id_col, "source", "lang", vocabulary_topic(F.col("_words")).alias("topic"), F.size("_words").cast("long").alias("n_words"))
+    # A column of their own, so that the words are hashed once and not for every topic.
+    parts = words.select(id_col, "source", "lang", F.size("_words").cast("long").alias("n_words"), vocabulary_parts(F.col("_words")).alias("_parts"))
+    counted = parts.select(id_col, "source", "lang", vocabulary_topic(F.col("_parts")).alias("topic"), "n_words")
     stored = materialize(counted, run_dir(docs.sparkSession, "mixing"))
     chosen = with_probability(stored, power, least)
     return chosen.filter(drawn(F.col(id_col), F.col("probability"))).select(id_col, *MARGINALS, "n_words", "probability")
