@@ -17,7 +17,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polarframe.session import materialize, read_table, run_dir
@@ -99,13 +99,19 @@ def pack_evenly(sizes: list[int], shards: int) -> list[int]:
     return pack(sizes, low, shards) or best
 
 
+def _wrapped(docs: DataFrame) -> Column:
+    """All columns as one, so that no name can clash with those added here."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def _measured(docs: DataFrame, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    return docs.withColumns({
-        "_size": F.octet_length(text).cast("long") + 1,
-        "_crc": F.crc32(text.cast("binary")),
-        "_hash": F.xxhash64(text),
-    })
+    return docs.select(
+        _wrapped(docs),
+        (F.octet_length(text).cast("long") + 1).alias("_size"),
+        F.crc32(text.cast("binary")).alias("_crc"),
+        F.xxhash64(text).alias("_hash"),
+    )
 
 
 def plan_shards(measured: DataFrame, shards: int | None, capacity: int | None) -> tuple[DataFrame, int]:
@@ -152,29 +158,30 @@ def assign_shards(docs: DataFrame, text_col: str = "text", shards: int | None =
     placed = (
         measured.withColumn("_bundle", F.pmod("_hash", F.lit(bundles))).join(single, "_hash", "left").join(bundled, "_bundle", "left")
     )
-    return placed.select(*[F.col(f"`{c}`") for c in names], F.coalesce("_own", "_shared").alias("shard"))
+    return placed.select(*[F.col("row")[c].alias(c) for c in names], F.coalesce("_own", "_shared").alias("shard"))
 
 
 def with_slots(placed: DataFrame, id_col: str) -> DataFrame:
     """Adds ``slot``: 0, 1, 2, ... within each shard, numbered block by block."""
     blocks = placed.count() // SLOT_BLOCK + 16
-    rows = placed.withColumn("_block", F.pmod(F.xxhash64(id_col), F.lit(blocks)))
+    names = [c for c in placed.columns if c != "slot"]
+    id_column = F.col(f"`{id_col}`")
+    rows = placed.select(_wrapped(placed), "shard", id_column.alias("_id"), F.pmod(F.xxhash64(id_column), F.lit(blocks)).alias("_block"))
     counts = rows.groupBy("shard", "_block").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("shard", "_block", F.coalesce(before, F.lit(0)).alias("_before"))
-    number = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(id_col)) - 1
+    number = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_id")) - 1
     return (
         rows.withColumn("_at", number)
         .join(offsets, ["shard", "_block"])
-        .withColumn("slot", (F.col("_at") + F.col("_before")).cast("long"))
-        .drop("_block", "_at", "_before")
+        .select(*[F.col("row")[c].alias(c) for c in names], (F.col("_at") + F.col("_before")).cast("long").alias("slot"))
     )
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and position of every document, in eight shards of nearly equal bytes."""
     docs = _measured(read_table(spark, data_dir, "documents").select("doc_id", "text"), "text")
-    sized = docs.select("doc_id", "text", F.col("_size").alias("size"), F.col("_crc").alias("text_crc32"))
+    sized = docs.select("row.doc_id", "row.text", F.col("_size").alias("size"), F.col("_crc").alias("text_crc32"))
     placed = materialize(assign_shards(sized, shards=8).drop("text"), run_dir(spark, "shards"))
     return with_slots(placed, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",

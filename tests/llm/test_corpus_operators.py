@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -129,6 +130,45 @@ def test_items_with_a_fifth_of_inserted_words_are_found():
             assert found.keys() == {i} and found[i][0] <= length // 5
 
 
+@pytest.mark.parametrize("length", [5, 6, 10, 20, 80])
+def test_nearly_all_edited_items_are_found(length):
+    # Made-up items with a fifth of their words inserted, deleted or replaced.
+    rng = random.Random(length)
+    block = decontaminate.BenchmarkBlock([(i, words(length, 1000 + i)) for i in range(100)])
+    found = 0
+    for i in range(100):
+        own = words(length, 1000 + i).split()
+        for _ in range(length // 5):
+            at = rng.randrange(len(own))
+            cut, new = rng.choice([(0, ["other"]), (1, []), (1, ["other"])])
+            own[at : at + cut] = new
+        found += i in block.leaks(f"{words(50, 2000 + i)} {' '.join(own)} {words(50, 3000 + i)}")
+    assert found >= 95
+    middle = words(length, 1000).split()
+    middle[length // 2] = "other"
+    assert block.leaks(" ".join(middle)).keys() == {0}
+
+
+def test_what_tasks_load_grows_with_the_items_only():
+    # Twice the length of one item must not double what every other word takes.
+    items = [(i, words(30, i)) for i in range(200)]
+    plain = decontaminate.BenchmarkBlock(items)
+    longer = decontaminate.BenchmarkBlock([*items, (200, words(3000, 999))])
+    size = lambda block: len(pickle.dumps(block))
+    assert size(longer) - size(plain) < 3000 * 600
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: repeated as a whole, with one id, with null ids, and near copies.
+    other, near = words(70, 21), PASSAGE.upper()
+    rows = [(1, PASSAGE), (1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (None, PASSAGE), (2, near), (3, other), (3, other), (3, words(70, 22)), (None, words(70, 23))]
+    docs = spark.createDataFrame([(i, t, "x", n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, key string, fp int")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    found = sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect())
+    assert found == sorted([(0, PASSAGE), (3, other), (3, words(70, 22)), (0, words(70, 23))])
+
+
 def test_raked_shares_meet_their_targets(spark):
     rows = [(i, f"s{(i * i) % 7 % 3}", "en" if i % 5 else None, i % 2, 10 + i % 13) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic int, n_words long")
@@ -181,6 +221,10 @@ def test_shards_keep_equal_texts_together(spark):
         slots.setdefault(placed[i]["shard"], []).append(placed[i]["slot"])
     assert max(sizes.values()) - min(sizes.values()) < 0.02 * sum(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    clashing = docs.selectExpr("doc_id", "text", "doc_id _size", "doc_id _own", "doc_id _crc", "doc_id row", "doc_id `a.b`", "doc_id _block")
+    unchanged = sharding.with_slots(sharding.assign_shards(clashing, shards=4), "doc_id")
+    assert unchanged.columns == [*clashing.columns, "shard", "slot"]
+    assert all(len({r[c] for c in clashing.columns if c != "text"}) == 1 for r in unchanged.collect())
     limited = Counter()
     for r in sharding.assign_shards(docs, capacity=5000).collect():
         limited[r["shard"]] += len(r["text"] or "") + 1
