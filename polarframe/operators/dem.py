@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from polarframe.functions.values import GRID_NODATA, MEASUREMENT_KEY, is_number, is_valid_height
 from polarframe.operators.points import distinct_measurements
 from polarframe.operators.quantiles import exact_percentiles
+from polarframe.session import materialize, run_dir
 
 KEY = list(MEASUREMENT_KEY)
 LAND_PRODUCTS = ("ATL03", "ATL06", "ATL08")
@@ -151,11 +152,17 @@ def align_to_dem(points: DataFrame, cells: DataFrame, search_cells: int = 2,
     cells don't show a horizontal shift; their granules only get a vertical one.
     ``on_edge`` marks a best shift at the limit of the search; the true one may
     lie beyond it.
+
+    From there ``shift_within_cell`` refines the shift below one lattice step.
     """
     g = lattice_of(cells)
     per_cell = sample_grid(points, cells, products, lattice=g).groupBy("granule_id", "ix", "iy").agg(
-        F.avg("h").alias("_h"), F.count(F.lit(1)).alias("_n")
+        F.avg("h").alias("_h"), F.count(F.lit(1)).alias("_n"),
+        # Where in the cell the measurements lie, in lattice steps from its centre.
+        F.avg((F.col("lon") - g.x0) / g.dx - F.col("ix")).alias("_east"),
+        F.avg((F.col("lat") - g.y0) / g.dy - F.col("iy")).alias("_north"),
     )
+    per_cell = materialize(per_cell, run_dir(points.sparkSession, "align_to_dem"))
     r = range(-search_cells, search_cells + 1)
     shifts = F.array(*[F.struct(F.lit(a).alias("sx"), F.lit(b).alias("sy")) for a in r for b in r])
     # The model heights around each cell, one for every shift. The model has a fixed size.
@@ -179,12 +186,76 @@ def align_to_dem(points: DataFrame, cells: DataFrame, search_cells: int = 2,
     best = fit.groupBy("granule_id").agg(
         F.min_by(F.struct("sx", "sy", "dz", "rms", "n_points"), F.struct("rms", F.abs("sx") + F.abs("sy"), "sx", "sy")).alias("b")
     )
-    return best.select(
+    finer = shift_within_cell(per_cell, best.select("granule_id", "b.sx", "b.sy"), cells, limit, min_cells)
+    return best.join(finer, "granule_id", "left").select(
         "granule_id",
-        (F.col("b.sx") * F.lit(g.dx)).alias("shift_lon"),
-        (F.col("b.sy") * F.lit(g.dy)).alias("shift_lat"),
-        (-F.col("b.dz")).alias("shift_h"),
-        F.col("b.rms").alias("rms"),
+        ((F.col("b.sx") + F.coalesce("east", F.lit(0.0))) * F.lit(g.dx)).alias("shift_lon"),
+        ((F.col("b.sy") + F.coalesce("north", F.lit(0.0))) * F.lit(g.dy)).alias("shift_lat"),
+        (-F.coalesce("up", "b.dz")).alias("shift_h"),
+        F.coalesce("spread", "b.rms").alias("rms"),
         F.col("b.n_points").alias("n_points"),
         (F.greatest(F.abs("b.sx"), F.abs("b.sy")) == search_cells).alias("on_edge"),
     )
+
+
+def cell_slopes(cells: DataFrame) -> DataFrame:
+    """Model height of each cell and its rise per lattice step to the east and north, where all four neighbours are known."""
+    z = cell_heights(cells).filter(F.col("dem_z").isNotNull())
+    places = [("here", 0, 0), ("west", -1, 0), ("east", 1, 0), ("south", 0, -1), ("north", 0, 1)]
+    # Each cell tells its neighbours its height: the cell is the western one of that to its east.
+    told = z.select("dem_z", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("place"), (F.col("ix") - a).alias("ix"), (F.col("iy") - b).alias("iy"))
+        for name, a, b in places
+    ])).alias("t"))
+    around = told.groupBy("t.ix", "t.iy").agg(
+        *[F.max(F.when(F.col("t.place") == name, F.col("dem_z"))).alias(f"_{name}") for name, _, _ in places]
+    )
+    slopes = around.select(
+        "ix", "iy", F.col("_here").alias("dem_z"),
+        ((F.col("_east") - F.col("_west")) / 2).alias("slope_east"),
+        ((F.col("_north") - F.col("_south")) / 2).alias("slope_north"),
+    )
+    return slopes.dropna()
+
+
+def shift_within_cell(per_cell: DataFrame, shifts: DataFrame, cells: DataFrame, limit: float, min_cells: int,
+                      significance: float = 14.0) -> DataFrame:
+    """Parts of a lattice step to add to each granule's whole-cell shift (``sx``, ``sy``), by least squares.
+
+    A small shift over sloping ground changes the height difference by slope
+    times shift, so the differences are fitted to the model's slopes. Rows
+    ``(granule_id, east, north, up, spread)`` come back only where the fit
+    explains clearly more than chance (an F statistic times two of at least
+    ``significance``, about one in a thousand) and stays within one step.
+    """
+    moved = per_cell.join(shifts, "granule_id").withColumns({"ix": F.col("ix") + F.col("sx"), "iy": F.col("iy") + F.col("sy")})
+    # The model has a fixed size, and so has the table of its slopes.
+    d = moved.join(cell_slopes(cells), ["ix", "iy"]).select(
+        "granule_id", F.col("_n").alias("w"), F.col("slope_east").alias("x"), F.col("slope_north").alias("y"),
+        (F.col("_h") - F.col("dem_z") - F.col("slope_east") * F.col("_east") - F.col("slope_north") * F.col("_north")).alias("r"),
+    ).filter(F.abs("r") <= limit)
+    w = F.col("w")
+    sums = d.groupBy("granule_id").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("w").alias("w"),
+        *[F.sum(w * F.col(a)).alias(a) for a in "xyr"],
+        *[F.sum(w * F.col(a) * F.col(b)).alias(a + b) for a, b in ("xx", "xy", "yy", "xr", "yr", "rr")],
+    )
+    centred = sums.select(
+        "granule_id", "cells", "w", *[(F.col(a) / w).alias(a) for a in "xyr"],
+        *[(F.col(a + b) - F.col(a) * F.col(b) / w).alias(a + b) for a, b in ("xx", "xy", "yy", "xr", "yr", "rr")],
+    )
+    det = F.col("xx") * F.col("yy") - F.col("xy") * F.col("xy")
+    # Slopes that all point one way don't fix both parts of the shift.
+    solvable = centred.filter((F.col("cells") >= min_cells) & (det > 1e-6 * F.col("xx") * F.col("yy")))
+    solved = solvable.withColumns({
+        "east": (F.col("xr") * F.col("yy") - F.col("yr") * F.col("xy")) / det,
+        "north": (F.col("yr") * F.col("xx") - F.col("xr") * F.col("xy")) / det,
+    })
+    explained = F.col("east") * F.col("xr") + F.col("north") * F.col("yr")
+    fitted = solved.withColumn("explained", explained).withColumn("left", F.greatest(F.col("rr") - F.col("explained"), F.lit(0.0)))
+    clear = F.col("explained") * (F.col("cells") - 3) > significance * F.col("left")
+    return fitted.filter(clear & (F.greatest(F.abs("east"), F.abs("north")) <= 1)).select(
+        "granule_id", "east", "north",
+        (F.col("r") - F.col("east") * F.col("x") - F.col("north") * F.col("y")).alias("up"),
+        F.sqrt(F.col("left") / F.col("w")).alias("spread"),
+    )
