@@ -17,7 +17,7 @@ from polarframe.operators import catalog as cat
 from polarframe.operators import crossovers, dem, points, profiles, raster, regions, subset, variables
 from polarframe.operators.quantiles import exact_percentiles
 from polarframe.session import materialize, read_table, run_dir
-from polarframe.sources import arrays, blocks, feed, files, sinks
+from polarframe.sources import arrays, blocks, feed, files, sinks, store
 from polarframe.sources.catalog import (
     CATALOG_SCHEMA,
     COLLECTION_SCHEMA,
@@ -25,7 +25,6 @@ from polarframe.sources.catalog import (
     ingest_granule_catalog,
     latest_versions,
     read_collections,
-    upsert_granules,
 )
 from polarframe.sources.profiles import LEVEL_COLUMNS, PROFILE_SCHEMA, checked_profiles, flatten_profiles, measure_levels
 
@@ -283,11 +282,10 @@ def refresh_granule_catalog_job(spark, d):
 
     early = records.filter(parse_iso_time("updated") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz"))
     stored, _ = ingest_granule_catalog(early)
-    stored.write.mode("overwrite").parquet(f"{out}/v0")
+    store.merge_into_store(stored, out)
     batch, _ = ingest_granule_catalog(records)
-    merged = upsert_granules(spark.read.parquet(f"{out}/v0"), batch)
-    merged.write.mode("overwrite").parquet(f"{out}/v1")
-    return spark.read.parquet(f"{out}/v1").select(*GRANULE_COLUMNS)
+    store.merge_into_store(batch, out)
+    return store.read_store(spark, out, batch.select(*GRANULE_COLUMNS).schema)
 
 
 def read_collections_job(spark, d):

@@ -3,7 +3,9 @@
 Measurements are stored as Parquet partitioned by product and cycle, sorted
 inside each file by granule, beam and position so readers get good row-group
 statistics. Appends never rewrite a partition: a (product, cycle) folder holds
-many granules, so replacing one partition would delete its neighbours.
+many granules, so replacing one partition would delete its neighbours. Stores
+that grow by subsets have a folder for each call above these, so the report on
+a call reads what that call wrote and nothing else.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ KEY = list(MEASUREMENT_KEY)
 BATCH_COLUMN = "write_batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_has_data(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,8 +43,9 @@ def range_partitioned(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*STORE_ORDER)
 
 
-def write_measurements(rows: DataFrame, path: str, mode: str = "append", partitioned: bool = False) -> None:
-    """Write rows partitioned by product and cycle, each file sorted by measurement key.
+def write_measurements(rows: DataFrame, path: str, mode: str = "append", partitioned: bool = False,
+                       folders: tuple[str, ...] = ("product", "cycle")) -> None:
+    """Write rows partitioned by ``folders``, each file sorted by measurement key.
 
     ``partitioned`` tells that ``rows`` already come range partitioned by
     ``range_partitioned`` (for example with a de-duplication in between).
@@ -54,7 +57,7 @@ def write_measurements(rows: DataFrame, path: str, mode: str = "append", partiti
         # Overwrite always means the whole target: a (product, cycle) folder holds
         # many granules, so replacing only touched partitions would mix old and new.
         .option("partitionOverwriteMode", "static")
-        .partitionBy("product", "cycle")
+        .partitionBy(*folders)
         .parquet(path)
     )
 
@@ -63,17 +66,22 @@ def write_subset(spark: SparkSession, points: DataFrame, path: str, overwrite: b
     """Store measurements, skipping granules already stored unless ``overwrite``.
 
     Returns one row per granule written in this call (product, cycle,
-    distinct measurements). Each call tags its rows with a batch id, so the
-    report is read back from exactly what was committed.
+    distinct measurements), read back from exactly what was committed.
     """
     rows = points.dropDuplicates(KEY)
-    if not overwrite and _exists(spark, path):
+    if not overwrite and path_has_data(spark, path):
         stored = spark.read.parquet(path).select("granule_id").distinct()
         rows = rows.join(stored, "granule_id", "left_anti")
-    batch = uuid.uuid4().hex
+    # The leading letter keeps readers from taking the name for a number.
+    batch = f"b{uuid.uuid4().hex}"
     rows = rows.withColumn(BATCH_COLUMN, F.lit(batch))
-    write_measurements(rows, path, "overwrite" if overwrite else "append")
-    written = spark.read.schema(rows.schema).parquet(path).filter(F.col(BATCH_COLUMN) == batch)
+    write_measurements(rows, path, "overwrite" if overwrite else "append", folders=(BATCH_COLUMN, "product", "cycle"))
+    added = f"{path}/{BATCH_COLUMN}={batch}"
+    # A call that finds nothing new writes no folder.
+    written = (
+        spark.read.schema(rows.schema).option("basePath", path).parquet(added)
+        if path_has_data(spark, added) else spark.createDataFrame([], rows.schema)
+    )
     return written.groupBy("granule_id", "product", "cycle").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
