@@ -1,7 +1,8 @@
 """Personal data in texts: patterns, and a skip-chain random field for what they miss.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Other runs of digits and words with an ``@`` are candidates. In each document
+Other runs of digits and words with an ``@`` are candidates; a run too long for
+one number is split where card numbers stand in a row. In each document
 the candidates and the pattern matches form a conditional random field:
 neighbours in the text share a potential, and so do distant tokens with the
 same digits or letters, whatever their punctuation. A token that no pattern matches
@@ -10,7 +11,8 @@ further copies do not outvote the match. Loopy message passing
 settles the labels, with the pattern matches held fixed, so a phone number
 that is written once in full is also found where its plus sign is missing.
 
-The potentials are counted on the candidates of at most ``sample`` documents.
+The potentials are counted on the candidates of at most ``sample`` documents,
+chosen by a hash of their ids so that the layout of the files has no say.
 Null and empty texts have no spans; repeated rows are treated one by one; an
 empty table gives an empty result.
 """
@@ -40,6 +42,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CANDIDATE = re.compile(r"[0-9](?:[ ().-]{0,3}[0-9]){6,}|[^\s@]{1,64}@[^\s@]{1,255}")
 
+# Digits of the longest card number.
+LONGEST_NUMBER = 19
+
 Span = tuple[int, int, int]
 
 
@@ -70,10 +75,34 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def single_numbers(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Card numbers that stand in a row within a run of digits; the run itself if it is short enough or holds none."""
+    groups = [(m.start() + start, m.end() + start) for m in re.finditer("[0-9]+", text[start:end])]
+    if sum(b - a for a, b in groups) <= LONGEST_NUMBER:
+        return [(start, end)]
+    found, at = [], 0
+    while at < len(groups):
+        digits, last = "", at
+        while last < len(groups) and len(digits) < 14:
+            digits += text[slice(*groups[last])]
+            last += 1
+        # Of several readings from here the shortest counts, so that the next number stays whole.
+        while last < len(groups) and len(digits) <= LONGEST_NUMBER and not passes_luhn(digits):
+            digits += text[slice(*groups[last])]
+            last += 1
+        if 14 <= len(digits) <= LONGEST_NUMBER and passes_luhn(digits):
+            found.append((groups[at][0], groups[last - 1][1]))
+            at = last
+        else:
+            at += 1
+    return found or [(start, end)]
+
+
 def candidates(text: str, known: list[Span]) -> list[Span]:
     """Pattern matches and, labelled none, the other tokens that might be personal data; no two overlap."""
     nodes, free, at = [], 0, 0
-    others = [(m.start(), NONE, m.end()) for m in CANDIDATE.finditer(text)]
+    runs = [(m.start(), m.end()) for m in CANDIDATE.finditer(text)]
+    others = [(a, NONE, b) for run in runs for a, b in ([run] if "@" in text[slice(*run)] else single_numbers(text, *run))]
     for start, kind, end in known:
         while at < len(others) and others[at][2] <= start:
             if others[at][0] >= free:
@@ -198,9 +227,12 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) if any(x) else pa.array(x, pa.list_(pa.bool_())) for x in map(list, zip(*found, strict=True))], ["labels", "shapes", "agree"])
 
 
-def fit_field(docs: DataFrame, text_col: str = "text", sample: int = 2000) -> SkipChainField:
-    """Count the potentials on the candidates of at most ``sample`` documents that have any."""
-    texts = docs.select(F.col(f"`{text_col}`").alias("text")).filter("text is not null")
+def fit_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 8000) -> SkipChainField:
+    """Count the potentials on the candidates of at most ``sample`` documents."""
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    chosen = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
+    # No more ids than ``sample``, so they fit every task.
+    texts = rows.filter("text is not null").join(F.broadcast(chosen), "id", "left_semi").select("text")
     rows = texts.mapInArrow(_examples, "labels array<bigint>, shapes array<bigint>, agree array<boolean>").limit(sample).collect()
     return SkipChainField([(r["labels"], r["shapes"], r["agree"]) for r in rows])
 
@@ -216,9 +248,9 @@ def all_spans(text: str, field: SkipChainField) -> tuple[list[Span], list[Span]]
     return known, sorted(known + added)
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 8000) -> DataFrame:
     """Per row: the id and ``spans``, each with its kind, start, end (code points) and whether a pattern matched."""
-    shared = docs.sparkSession.sparkContext.broadcast(fit_field(docs, text_col, sample))
+    shared = docs.sparkSession.sparkContext.broadcast(fit_field(docs, id_col, text_col, sample))
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("matched", pa.bool_())]))
 

@@ -317,6 +317,18 @@ def test_many_copies_do_not_outvote_a_match():
         assert len(known) == 1 and [k for _, k, _ in spans] == [2] * (copies + 1)
 
 
+def test_cards_in_a_row_are_told_apart():
+    # Invented card numbers, written one after the other.
+    card, other = "4111 1111 1111 1111", "5500000000000004"
+    field = personal_data.SkipChainField([([2], [personal_data.shape(card)], [])] * 200)
+    text = f"paid with {card} {card} {other} today"
+    known, spans = personal_data.all_spans(text, field)
+    assert known == [] and [(text[a:b], k) for a, k, b in spans] == [(card, 2), (card, 2), (other, 2)]
+    long_run = "1234 " * 2000
+    assert personal_data.all_spans(long_run, field)[0] == []
+    assert personal_data.single_numbers("12 34 56", 0, 8) == [(0, 8)]
+
+
 def test_shape_alone_can_label_a_token():
     # An invented number in a shape that is nearly always a phone number.
     text = "call 030 1234567"
