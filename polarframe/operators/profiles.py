@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarframe.functions.geometry import haversine_km, in_bbox
+from polarframe.functions.geometry import haversine_km, ring_crosses_dateline
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, is_valid_height, seconds_since_epoch
 from polarframe.operators.catalog import search_granules
-from polarframe.operators.points import time_range
+from polarframe.operators.points import filter_bbox, filter_polygon, time_range
 from polarframe.sources.profiles import MEASURES, checked_profiles, profile_levels
 
 KEY = list(MEASUREMENT_KEY)
@@ -30,14 +30,16 @@ def parse_pressure_range(pres_range: str | Sequence[float] | None) -> tuple[floa
 
 
 def search_profiles(raw: DataFrame, bbox, start, end, measures: Sequence[str] = ("temperature",),
-                    pres_range=None) -> DataFrame:
-    """Well-formed profiles in the box and time range carrying every requested measure.
+                    pres_range=None, ring: Sequence[tuple[float, float]] | None = None) -> DataFrame:
+    """Well-formed profiles in the area and time range carrying every requested measure.
 
+    The area is a box, or the polygon ``ring`` of (lon, lat) corners where that is given.
     With a pressure range, at least one level must have a pressure inside it.
     """
     lo, hi = time_range(start, end)
     c = checked_profiles(raw).filter(F.col("reason").isNull())
-    c = c.filter(in_bbox("lon", "lat", bbox) & F.col("date").between(lo, hi))
+    c = filter_bbox(c, bbox) if ring is None else filter_polygon(c, ring)
+    c = c.filter(F.col("date").between(lo, hi))
     for m in measures:
         c = c.filter(F.array_contains("names", m))
     pr = parse_pressure_range(pres_range)
@@ -176,14 +178,20 @@ def surface_match(points: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def search_all(catalog: DataFrame, profiles_raw: DataFrame, bbox, start, end,
-               measures: Sequence[str] = ()) -> DataFrame:
-    """One area and time window over the altimetry catalog and the ocean profiles."""
-    alt = search_granules(catalog, bbox, _full_time(start, True), _full_time(end, False), timeless_products=())
+               measures: Sequence[str] = (), ring: Sequence[tuple[float, float]] | None = None) -> DataFrame:
+    """One area and time window over the altimetry catalog and the ocean profiles.
+
+    The area is a box, or the polygon ``ring`` where that is given; a ring
+    across the date line has to be given as two.
+    """
+    if ring is not None and ring_crosses_dateline([x for x, _ in ring]):
+        raise ValueError("split a ring that crosses the date line in two")
+    alt = search_granules(catalog, bbox, _full_time(start, True), _full_time(end, False), timeless_products=(), ring=ring)
     alt = alt.select(
         F.lit("altimetry").alias("dataset"), F.col("granule_id").alias("item_id"), F.col("time_start").alias("ts"),
         F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"),
     )
-    prof = search_profiles(profiles_raw, bbox, start, end, measures).select(
+    prof = search_profiles(profiles_raw, bbox, start, end, measures, ring=ring).select(
         F.lit("profiles").alias("dataset"), F.col("profile_id").alias("item_id"), F.col("date").alias("ts"),
         "lon", "lat",
     )

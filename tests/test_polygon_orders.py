@@ -13,6 +13,7 @@ from test_geometry_bruteforce import NAME, in_ring, iso, latest, outlines_holdin
 
 from polarframe.functions.geometry import sql_ring_literal
 from polarframe.operators.catalog import footprint_meets_ring, search_granules
+from polarframe.operators.profiles import search_all, search_profiles
 from polarframe.plans import jobs
 from polarframe.sources.profiles import PROFILE_SCHEMA, checked_profiles, measure_levels
 
@@ -91,3 +92,21 @@ def test_measures_with_odd_names(spark):
         ("p_1", 0, "bbp700", 0.5, 1, "m-1", 1.0), ("p_1", 0, "pressure", 1.0, None, "decibar", 1.0),
         ("p_1", 1, "pressure", 2.0, None, "decibar", 2.0), ("p_1", 1, "PH ", 8.1, None, None, 2.0),
     }
+
+
+def test_profiles_inside_a_polygon(spark, sf001):
+    raw = spark.read.schema(PROFILE_SCHEMA).parquet(f"{sf001}/float_profiles.parquet")
+    records = spark.read.parquet(f"{sf001}/granule_catalog.parquet")
+    w, s, e, n = jobs.PROFILE_BOX
+    triangle = [(w, s), (e, s), (w, n), (w, s)]
+    window = (jobs.PROFILE_START, jobs.PROFILE_END)
+    in_box = search_profiles(raw, jobs.PROFILE_BOX, *window).collect()
+    expected = sorted(r["profile_id"] for r in in_box if in_ring(triangle, (r["lon"], r["lat"])))
+    assert 0 < len(expected) < len(in_box)
+    assert sorted(r["profile_id"] for r in search_profiles(raw, None, *window, ring=triangle).collect()) == expected
+    both = search_all(records, raw, None, *window, measures=("temperature",), ring=triangle).collect()
+    assert sorted(r["item_id"] for r in both if r["dataset"] == "profiles") == expected
+    hits = search_granules(records, None, *window, timeless_products=(), ring=triangle).collect()
+    assert sorted(r["item_id"] for r in both if r["dataset"] == "altimetry") == sorted(r["granule_id"] for r in hits)
+    with pytest.raises(ValueError, match="date line"):
+        search_all(records, raw, None, *window, ring=[(179, 0), (-179, 0), (-179, 5), (179, 0)])
