@@ -27,6 +27,9 @@ from polarframe.sources.catalog import latest_records
 KEY = list(MEASUREMENT_KEY)
 # Side of a grid cell in degrees. Smaller cells carry fewer edges each, but there are more of them.
 CELL_SIZE = 0.25
+# A cell crossed by edges is cut into at most so many strips, and each strip into so many squares.
+MAX_STRIPS = 64
+SQUARES = 8
 
 
 def clean_regions(outlines: DataFrame) -> DataFrame:
@@ -155,18 +158,13 @@ def part_cells(parts: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     rows_ = env.select(
         "*", F.explode(F.sequence(_cell(F.col("_y0"), cell_size), _cell(F.col("_y1"), cell_size))).alias("cy")
     )
+    # Outlines are a small table that takes much work, so all tasks share its rows.
+    rows_ = rows_.repartition(env.sparkSession.sparkContext.defaultParallelism, "region_id", "part", "cy")
     lo, hi = f"cy * {cell_size}D", f"(cy + 1) * {cell_size}D"
-
-    def x_at(y: str) -> str:
-        return f"(CASE WHEN e_.y1 = e_.y2 THEN e_.x1 ELSE e_.x1 + (e_.x2 - e_.x1) * (({y}) - e_.y1) / (e_.y2 - e_.y1) END)"
-
-    ends = [x_at(f"greatest({lo}, least(e_.y1, e_.y2))"), x_at(f"least({hi}, greatest(e_.y1, e_.y2))")]
-    flat = [f"(CASE WHEN e_.y1 = e_.y2 THEN {f}(e_.x1, e_.x2) ELSE {f}({', '.join(ends)}) END)" for f in ("least", "greatest")]
-    # The reach is a little too wide rather than too narrow: such a cell is then tested exactly.
+    l, r = _sql_reach(lo, hi)
     band = F.expr(
         f"""transform(filter(_edges, e_ -> greatest(e_.y1, e_.y2) >= {lo} AND least(e_.y1, e_.y2) <= {hi}),
-              e_ -> named_struct('x1', e_.x1, 'y1', e_.y1, 'x2', e_.x2, 'y2', e_.y2,
-                                 'l', {flat[0]} - 1e-9D, 'r', {flat[1]} + 1e-9D))"""
+              e_ -> named_struct('x1', e_.x1, 'y1', e_.y1, 'x2', e_.x2, 'y2', e_.y2, 'l', {l}, 'r', {r}))"""
     )
     rows_ = rows_.select("region_id", "part", "shifted", "_x0", "_x1", "cy", band.alias("band"))
     cells = rows_.select(
@@ -181,13 +179,53 @@ def part_cells(parts: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     )
 
 
+def _sql_reach(lo: str, hi: str) -> list[str]:
+    """SQL: how far west and east the edge ``e_`` reaches between two heights, a little too wide rather than too narrow."""
+
+    def x_at(y: str) -> str:
+        return f"(e_.x1 + (e_.x2 - e_.x1) * (({y}) - e_.y1) / (e_.y2 - e_.y1))"
+
+    ends = f"{x_at(f'greatest({lo}, least(e_.y1, e_.y2))')}, {x_at(f'least({hi}, greatest(e_.y1, e_.y2))')}"
+    return [
+        f"(CASE WHEN e_.y1 = e_.y2 THEN {f}(e_.x1, e_.x2) ELSE {f}({ends}) END {margin})"
+        for f, margin in (("least", "- 1e-9D"), ("greatest", "+ 1e-9D"))
+    ]
+
+
+def with_strips(cells: DataFrame, cell_size: float) -> DataFrame:
+    """Cells of ``part_cells`` with ``strips`` instead of ``edges``, so that few points need a test against few edges.
+
+    The strips cut the cell into equally high slices from south to north, the
+    more edges the more slices. Each holds the edges that reach into it, and
+    for ``SQUARES`` equal parts of it from west to east whether they lie inside
+    (true), outside (false) or are crossed by an edge (null).
+    """
+    n = f"greatest({SQUARES}, least({MAX_STRIPS}, size(edges) div 2))"
+    heights = f"""transform(sequence(0, {n} - 1), k_ -> named_struct(
+                    'lo', (cy + k_ / {n}) * {cell_size}D, 'hi', (cy + (k_ + 1) / {n}) * {cell_size}D))"""
+    l, r = _sql_reach("s_.lo", "s_.hi")
+    near = F.expr(
+        f"""transform({heights}, s_ -> named_struct('y', (s_.lo + s_.hi) / 2, 'edges', transform(
+              filter(edges, e_ -> greatest(e_.y1, e_.y2) >= s_.lo - 1e-9D AND least(e_.y1, e_.y2) <= s_.hi + 1e-9D),
+              e_ -> named_struct('x1', e_.x1, 'y1', e_.y1, 'x2', e_.x2, 'y2', e_.y2, 'l', {l}, 'r', {r}))))"""
+    )
+    west, east, middle = (f"((kx + (i_ + {part}D) / {SQUARES}) * {cell_size}D)" for part in (0, 1, 0.5))
+    strips = F.expr(
+        f"""transform(near, s_ -> named_struct('edges', s_.edges, 'inside', transform(sequence(0, {SQUARES - 1}), i_ ->
+              CASE WHEN NOT exists(s_.edges, e_ -> e_.r >= {west} AND e_.l <= {east})
+                   THEN {_sql_edges_contain('s_.edges', middle, 's_.y')} END)))"""
+    )
+    cells = cells.withColumn("near", F.when(F.col("edges").isNotNull(), near)).drop("edges")
+    return cells.withColumn("strips", strips).drop("near")
+
+
 def _sql_edges_contain(edges: str, px: str, py: str) -> str:
     """SQL: point on an edge, or an odd number of half-open crossings to +x."""
     cross = f"((e_.x2 - e_.x1) * ({py} - e_.y1) - ({px} - e_.x1) * (e_.y2 - e_.y1))"
+    # The product comes last: few edges are near enough to need it.
     on = (
-        f"exists({edges}, e_ -> {cross} = 0"
-        f" AND {px} BETWEEN least(e_.x1, e_.x2) AND greatest(e_.x1, e_.x2)"
-        f" AND {py} BETWEEN least(e_.y1, e_.y2) AND greatest(e_.y1, e_.y2))"
+        f"exists({edges}, e_ -> {px} BETWEEN least(e_.x1, e_.x2) AND greatest(e_.x1, e_.x2)"
+        f" AND {py} BETWEEN least(e_.y1, e_.y2) AND greatest(e_.y1, e_.y2) AND {cross} = 0)"
     )
     odd = (
         f"aggregate({edges}, 0, (n_, e_) -> n_ + CASE"
@@ -206,23 +244,25 @@ def points_in_parts(
     apart are equal; otherwise only a part across the date line shifts them.
 
     The cell table is bounded by the parts, not by the points, so Spark can
-    broadcast it and stream the points through a hash join with no shuffle.
+    broadcast it and stream the points through a hash join.
     """
     if 180 % cell_size:
         raise ValueError("cell_size must divide 180")
-    # No de-duplication before the join: repeated rows meet the same cells and
-    # are removed by the final de-duplication, which saves a shuffle of all points.
-    p = points.select(*dict.fromkeys([*key, "lon", "lat"])).filter(is_number("lon") & is_number("lat"))
+    # Dealt by key before the join, the points are shuffled once. The final de-duplication then finds
+    # all rows of a key in one place and needs no shuffle of the matches, which are many more.
+    p = points.select(*dict.fromkeys([*key, "lon", "lat"])).filter(is_number("lon") & is_number("lat")).repartition(*key)
     own = _cell(F.col("lon"), cell_size)
     p = p.withColumns({"_kx": own, "cx": _folded(own, cell_size), "cy": _cell(F.col("lat"), cell_size)})
-    cand = p.join(part_cells(parts, cell_size), ["cx", "cy"])
+    cand = p.join(with_strips(part_cells(parts, cell_size), cell_size), ["cx", "cy"])
     if around:
         x = F.col("lon") + 360 * F.round((F.col("kx") - F.col("_kx")) * cell_size / 360)
         cand = cand.withColumn("_x", x)
     else:
         cand = cand.withColumn("_x", F.expr("CASE WHEN shifted AND lon <= 0 THEN lon + 360 ELSE lon END"))
         cand = cand.filter(_cell(F.col("_x"), cell_size) == F.col("kx"))
-    inside = cand.filter(F.expr(f"edges IS NULL OR {_sql_edges_contain('edges', '_x', 'lat')}"))
+    strip = f"get(strips, least(size(strips) - 1, int((lat / {cell_size}D - cy) * size(strips))))"
+    square = f"get({strip}.inside, least({SQUARES - 1}, int((_x / {cell_size}D - kx) * {SQUARES})))"
+    inside = cand.filter(F.expr(f"strips IS NULL OR coalesce({square}, {_sql_edges_contain(f'{strip}.edges', '_x', 'lat')})"))
     return inside.select("region_id", *key).dropDuplicates(["region_id", *key])
 
 
