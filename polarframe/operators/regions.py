@@ -248,22 +248,34 @@ def points_in_parts(
     """
     if 180 % cell_size:
         raise ValueError("cell_size must divide 180")
-    # Dealt by key before the join, the points are shuffled once. The final de-duplication then finds
-    # all rows of a key in one place and needs no shuffle of the matches, which are many more.
-    p = points.select(*dict.fromkeys([*key, "lon", "lat"])).filter(is_number("lon") & is_number("lat")).repartition(*key)
+    p = points.select(*dict.fromkeys([*key, "lon", "lat"])).filter(is_number("lon") & is_number("lat"))
+    # With its position in the key, a point has one cell. Told apart before the join, points need no
+    # comparison of the matches, which are many more.
+    one_place = {"lon", "lat"} <= set(key)
+    # Otherwise points are dealt by key before the join, so that the final de-duplication finds all
+    # rows of a key in one place and needs no shuffle of the matches.
+    p = p.dropDuplicates() if one_place else p.repartition(*key)
     own = _cell(F.col("lon"), cell_size)
     p = p.withColumns({"_kx": own, "cx": _folded(own, cell_size), "cy": _cell(F.col("lat"), cell_size)})
-    cand = p.join(with_strips(part_cells(parts, cell_size), cell_size), ["cx", "cy"])
-    if around:
-        x = F.col("lon") + 360 * F.round((F.col("kx") - F.col("_kx")) * cell_size / 360)
-        cand = cand.withColumn("_x", x)
-    else:
-        cand = cand.withColumn("_x", F.expr("CASE WHEN shifted AND lon <= 0 THEN lon + 360 ELSE lon END"))
-        cand = cand.filter(_cell(F.col("_x"), cell_size) == F.col("kx"))
-    strip = f"get(strips, least(size(strips) - 1, int((lat / {cell_size}D - cy) * size(strips))))"
-    square = f"get({strip}.inside, least({SQUARES - 1}, int((_x / {cell_size}D - kx) * {SQUARES})))"
-    inside = cand.filter(F.expr(f"strips IS NULL OR coalesce({square}, {_sql_edges_contain(f'{strip}.edges', '_x', 'lat')})"))
-    return inside.select("region_id", *key).dropDuplicates(["region_id", *key])
+    cells = with_strips(part_cells(parts, cell_size), cell_size)
+    # One row per outline and cell: a point meets each outline once, however many parts lie there.
+    cells = cells.groupBy("region_id", "cx", "cy").agg(F.collect_list(F.struct("shifted", "kx", "strips")).alias("areas"))
+
+    def holds(area: str) -> str:
+        if around:
+            x = f"(lon + 360 * round(({area}.kx - _kx) * {cell_size}D / 360))"
+            here = "true"
+        else:
+            x = f"(CASE WHEN {area}.shifted AND lon <= 0 THEN lon + 360 ELSE lon END)"
+            here = f"floor({x} / {cell_size}D) = {area}.kx"
+        strip = f"get({area}.strips, least(size({area}.strips) - 1, int((lat / {cell_size}D - cy) * size({area}.strips))))"
+        square = f"get({strip}.inside, least({SQUARES - 1}, int(({x} / {cell_size}D - {area}.kx) * {SQUARES})))"
+        return f"({here} AND ({area}.strips IS NULL OR coalesce({square}, {_sql_edges_contain(f'{strip}.edges', x, 'lat')})))"
+
+    # Most outlines have one part in a cell. Its test stays outside the lambda, where it is compiled.
+    others = f"(size(areas) > 1 AND exists(slice(areas, 2, size(areas)), a_ -> {holds('a_')}))"
+    inside = p.join(cells, ["cx", "cy"]).filter(F.expr(f"{holds('areas[0]')} OR {others}")).select("region_id", *key)
+    return inside if one_place else inside.dropDuplicates(["region_id", *key])
 
 
 def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = CELL_SIZE, key: Sequence[str] = KEY) -> DataFrame:
@@ -274,7 +286,7 @@ def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float =
     return points_in_parts(points, prepared_parts(outlines), key, cell_size)
 
 
-def outlines_meeting_footprints(outlines: DataFrame, granules: DataFrame, cell_size: float = 2.0) -> DataFrame:
+def outlines_meeting_footprints(outlines: DataFrame, granules: DataFrame, cell_size: float = 1.0) -> DataFrame:
     """Distinct rows ``(region_id, granule_id)`` where some footprint ring shares a place with the outline's area.
 
     Granules have ``rings``. Touching counts, holes exclude, and longitudes 360
@@ -290,10 +302,18 @@ def outlines_meeting_footprints(outlines: DataFrame, granules: DataFrame, cell_s
         return part_cells(areas, cell_size).filter("edges is not null")
 
     # Edges that only matter for rays, east of the cell, stay out.
-    ours = edge_cells(parts).select("region_id", "cx", "cy", F.col("kx").alias("_kx"), F.expr(f"inline(filter(edges, e_ -> e_.l <= (kx + 1) * {cell_size}D))"))
-    theirs = edge_cells(footprints).select(F.col("region_id").alias("granule_id"), "cx", "cy", "kx", "edges")
-    near = ours.join(theirs, ["cx", "cy"]).withColumn("_turn", 360 * F.round((F.col("_kx") - F.col("kx")) * cell_size / 360))
-    edges_meet = near.filter(F.expr(f"exists(edges, e_ -> {_sql_segments_meet('e_.x1 + _turn', 'e_.y1', 'e_.x2 + _turn', 'e_.y2')})"))
+    crossing = f"filter(edges, e_ -> e_.l <= (kx + 1) * {cell_size}D)"
+    ours = edge_cells(parts).select("region_id", "cx", "cy", F.col("kx").alias("_kx"), F.expr(crossing).alias("edges"))
+    reach = {
+        f"_{v}_{end}": F.expr(f"array_{end}(transform(edges, e_ -> {pick}(e_.{v}1, e_.{v}2)))")
+        for v in "xy" for end, pick in (("min", "least"), ("max", "greatest"))
+    }
+    # Footprints have few edges. Each is held against an outline's edges in the cell until one meets it.
+    theirs = edge_cells(footprints).select(F.col("region_id").alias("granule_id"), "cx", "cy", "kx", F.expr(f"inline({crossing})"))
+    turn = 360 * F.round((F.col("_kx") - F.col("kx")) * cell_size / 360)
+    near = ours.withColumns(reach).join(theirs, ["cx", "cy"]).withColumns({"x1": F.col("x1") + turn, "x2": F.col("x2") + turn})
+    near = near.filter(" AND ".join(f"least({v}1, {v}2) <= _{v}_max AND greatest({v}1, {v}2) >= _{v}_min" for v in "xy"))
+    edges_meet = near.filter(F.expr(f"exists(edges, e_ -> {_sql_segments_meet('e_.x1', 'e_.y1', 'e_.x2', 'e_.y2')})"))
 
     corner = rings.select("granule_id", F.col("ring")[0]["x"].alias("lon"), F.col("ring")[0]["y"].alias("lat"))
     inside = points_in_parts(corner, parts, ["granule_id"], cell_size, around=True)

@@ -50,3 +50,15 @@ def test_matches_are_not_shuffled(spark, tmp_path):
     plan = regions.subset_by_regions(points, outlines, key=["id"])._jdf.queryExecution().executedPlan().toString()
     above_join = plan[: plan.index("Join")]
     assert "Exchange" not in above_join
+
+
+def test_matches_with_their_position_are_not_compared(spark):
+    """A point in two parts of an outline gives one row, without a comparison of all matches after the join."""
+    parts = [[(w, 70.0), (w + 0.1, 70.0), (w + 0.1, 70.1), (w, 70.1), (w, 70.0)] for w in (-50.2, -50.15)]
+    outlines = spark.createDataFrame([("pair", k, [ring]) for k, ring in enumerate(parts)], RINGS)
+    places = [("first", -50.18), ("both", -50.12), ("both", -50.12), ("second", -50.07), ("none", -50.03)]
+    points = spark.createDataFrame([(name, lon, 70.05) for name, lon in places], "name string, lon double, lat double")
+    found = regions.subset_by_regions(points, outlines, key=["name", "lon", "lat"])
+    assert sorted(r.name for r in found.collect()) == ["both", "first", "second"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join")]
