dem_bias_by_region: count only as many bins as a percentile needs

Symptom: The median step of dem_bias_by_region shuffles more than the tagged differences themselves, and holds most of them in memory to count them.
Evidence: Groups of some 70,000 values were split into 65,536 bins, so 6.9 million values made 6.6 million counts. The counting task held up to 285 MB and its stage wrote 163 MB.
Fix: The number of bins follows the number of values in the bracket, up to the same limit as before. Results are the same.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1091 -> 525 s, shuffle 2.52 -> 0.73 GB, spill 1.52 -> 0.00 GB, read 1.10 -> 1.02 GB, longest task 50 -> 13 s, peak JVM execution memory of a task 1645 -> 446 MB; at 6 GB of input CPU 5779 -> 2361 s, shuffle 9.20 -> 4.37 GB, spill 14.47 -> 0.00 GB, read 7.84 -> 6.06 GB, longest task 110 -> 71 s, peak JVM execution memory of a task 3457 -> 604 MB; with hot keys, at 1 GB of input CPU 1028 -> 501 s, shuffle 2.52 -> 0.73 GB, spill 1.52 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 1645 -> 446 MB.

@@ -7,8 +7,8 @@ of measurements. Here the values around each wanted rank are closed in on:
 1. one aggregation gives each group's size, least and greatest value: the
    first bracket of all its ranks;
 2. while a bracket holds more than ``MAX_VALUES`` values, it is split into
-   ``BINS`` bins of equal width, which are counted in one aggregation; the bin
-   that holds the rank is the next bracket;
+   bins of equal width, at most ``BINS`` and fewer for fewer values, which are
+   counted in one aggregation; the bin that holds the rank is the next bracket;
 3. the few values of the last bracket are sorted, and the one at the rank taken.
 
 The result equals linear interpolation at fractional rank ``(n - 1) * p`` of
@@ -28,10 +28,17 @@ from polarframe.session import materialize, run_dir
 # Values that are sorted together, and bins that are ranked together.
 MAX_VALUES = 10_000
 BINS = 65_536
+# A bin where values lie so many times as dense as on average is still small enough to be sorted.
+DENSEST = 32
 # Parts into which a group is split where it meets its brackets.
 PARTS = 16
 
 
+def bin_count(size: str, max_values: int, bins: int) -> F.Column:
+    """Bins for a bracket of ``size`` values: each task sends a row for every bin it meets, so no more than it takes to narrow."""
+    return F.least(F.ceil(F.col(size) * DENSEST / max_values), F.lit(bins))
+
+
 def exact_percentiles(
     df: DataFrame,
     by: Sequence[str],
@@ -75,7 +82,7 @@ def exact_percentiles(
     while not (wide := brackets.filter(too_many)).isEmpty():
         # Halved, since the width of a bracket may exceed the largest number.
         share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
-        counted = held(wide).groupBy(*by, "_i", "_k", F.floor(share * bins).alias("_bin")).agg(
+        counted = held(wide).groupBy(*by, "_i", "_k", F.floor(share * bin_count("_size", max_values, bins)).alias("_bin")).agg(
             F.count(F.lit(1)).alias("_size"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
         )
         upto = F.sum("_size").over(Window.partitionBy(*by, "_i").orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0))

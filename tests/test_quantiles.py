@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from polarframe.operators.quantiles import exact_percentiles
+from polarframe.operators.quantiles import bin_count, exact_percentiles
 
 
 @pytest.mark.parametrize(("max_values", "bins"), [(100, 10), (1000, 65_536), (1, 3)])
@@ -27,3 +27,9 @@ def test_exact_percentiles_match_numpy(spark, max_values, bins):
         want = np.percentile(vals, [p * 100 for p in probs])
         assert got[g].n == len(vals)
         assert [getattr(got[g], nm) for nm in names] == pytest.approx(list(want), rel=1e-12, abs=1e-9)
+
+
+def test_few_values_are_counted_in_few_bins(spark):
+    """Each bin is a row to shuffle, so a bracket has far fewer bins than values until their number reaches the limit."""
+    sizes = spark.createDataFrame([(10_001,), (1_000_000,), (10**10,)], "size long")
+    assert [r.n for r in sizes.select(bin_count("size", 10_000, 65_536).alias("n")).collect()] == [33, 3200, 65_536]
