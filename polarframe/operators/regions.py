@@ -15,8 +15,10 @@ cells they cross, vertices in the join above.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarframe.functions.values import MEASUREMENT_KEY, is_number, parse_iso_time
@@ -249,14 +251,6 @@ def points_in_parts(
     if 180 % cell_size:
         raise ValueError("cell_size must divide 180")
     p = points.select(*dict.fromkeys([*key, "lon", "lat"])).filter(is_number("lon") & is_number("lat"))
-    # With its position in the key, a point has one cell. Told apart before the join, points need no
-    # comparison of the matches, which are many more.
-    one_place = {"lon", "lat"} <= set(key)
-    # Otherwise points are dealt by key before the join, so that the final de-duplication finds all
-    # rows of a key in one place and needs no shuffle of the matches.
-    p = p.dropDuplicates() if one_place else p.repartition(*key)
-    own = _cell(F.col("lon"), cell_size)
-    p = p.withColumns({"_kx": own, "cx": _folded(own, cell_size), "cy": _cell(F.col("lat"), cell_size)})
     cells = with_strips(part_cells(parts, cell_size), cell_size)
     # One row per outline and cell: a point meets each outline once, however many parts lie there.
     cells = cells.groupBy("region_id", "cx", "cy").agg(F.collect_list(F.struct("shifted", "kx", "strips")).alias("areas"))
@@ -274,8 +268,25 @@ def points_in_parts(
 
     # Most outlines have one part in a cell. Its test stays outside the lambda, where it is compiled.
     others = f"(size(areas) > 1 AND exists(slice(areas, 2, size(areas)), a_ -> {holds('a_')}))"
-    inside = p.join(cells, ["cx", "cy"]).filter(F.expr(f"{holds('areas[0]')} OR {others}")).select("region_id", *key)
-    return inside if one_place else inside.dropDuplicates(["region_id", *key])
+
+    def matches(some: DataFrame) -> DataFrame:
+        own = _cell(F.col("lon"), cell_size)
+        some = some.withColumns({"_kx": own, "cx": _folded(own, cell_size), "cy": _cell(F.col("lat"), cell_size)})
+        return some.join(cells, ["cx", "cy"]).filter(F.expr(f"{holds('areas[0]')} OR {others}")).select("region_id", *key)
+
+    # A point at one place has one cell and meets each outline once. So repeats are removed before the join:
+    # there are many more matches than points.
+    free = [c for c in ("lon", "lat") if c not in key]
+    if not free:
+        return matches(p.dropDuplicates())
+    p = p.repartition(*key)
+    ends = [end(c).alias(name) for c in free for end, name in ((F.min, c), (F.max, f"_{c}"))]
+    settled = p.groupBy(*key).agg(*ends).filter(" AND ".join(f"{c} = _{c}" for c in free))
+    # Only keys given at several places, which are rare, can meet an outline twice.
+    alike = Window.partitionBy(*key)
+    moves = reduce(or_, (F.min(c).over(alike) < F.max(c).over(alike) for c in free))
+    moving = p.withColumn("_moves", moves).filter("_moves")
+    return matches(settled).unionByName(matches(moving).dropDuplicates(["region_id", *key]))
 
 
 def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = CELL_SIZE, key: Sequence[str] = KEY) -> DataFrame:

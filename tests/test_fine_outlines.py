@@ -52,6 +52,34 @@ def test_matches_are_not_shuffled(spark, tmp_path):
     assert "Exchange" not in above_join
 
 
+def test_matches_beside_many_outlines_are_not_compared(spark):
+    """With outlines too many to broadcast, points are still told apart before the join, not their matches after it."""
+    outlines = spark.createDataFrame([("fine", 0, [ragged_ring(0.2)])], RINGS)
+    points = spark.range(1000).select("id", (F.col("id") / 1000 - 50).alias("lon"), F.lit(70.0).alias("lat"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = regions.subset_by_regions(points, outlines, key=["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above_join = plan[: plan.index("SortMergeJoin")]
+    assert "Exchange" not in above_join and "Aggregate" not in above_join
+
+
+def test_keys_given_at_several_places(spark):
+    """A key meets each outline once, whether it comes twice at a place or at several, and nulls are a key like others."""
+    squares = [("west", -50.4), ("east", -49.9)]
+    outlines = spark.createDataFrame(
+        [(name, 0, [[(w, 70.0), (w + 0.4, 70.0), (w + 0.4, 70.4), (w, 70.4), (w, 70.0)]]) for name, w in squares], RINGS
+    )
+    places = [("copy", -50.3), ("copy", -50.3), ("near", -50.3), ("near", -50.1), ("far", -50.3), ("far", -49.6), ("half", -49.6),
+              ("half", 10.0), (None, -50.3), (None, -50.1), (None, -49.6), ("nowhere", None)]
+    points = spark.createDataFrame([(name, lon, 70.2) for name, lon in places], "name string, lon double, lat double")
+    found = regions.subset_by_regions(points, outlines, key=["name"]).collect()
+    want = [("west", "copy"), ("west", "near"), ("west", "far"), ("east", "far"), ("east", "half"), ("west", None), ("east", None)]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_matches_with_their_position_are_not_compared(spark):
     """A point in two parts of an outline gives one row, without a comparison of all matches after the join."""
     parts = [[(w, 70.0), (w + 0.1, 70.0), (w + 0.1, 70.1), (w, 70.1), (w, 70.0)] for w in (-50.2, -50.15)]
