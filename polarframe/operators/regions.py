dem_bias_by_region: carry only place and difference to the joins

Symptom: Tasks of dem_bias_by_region hold the names of all samples while joining them with the model and the outlines, and spill when there are many.
Evidence: Samples are distinct once measurements are, yet they were grouped by name, place and difference once more. Over 2.2 million measurements the task that joins them with the model and groups them held 95 MB.
Fix: The outline join can be told that its points are distinct. It then compares none, and the columns that name a sample are dropped right after measurements are told apart.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1091 -> 525 s, shuffle 2.52 -> 0.73 GB, spill 1.52 -> 0.00 GB, read 1.10 -> 1.02 GB, longest task 50 -> 13 s, peak JVM execution memory of a task 1645 -> 446 MB; at 6 GB of input CPU 5779 -> 2361 s, shuffle 9.20 -> 4.37 GB, spill 14.47 -> 0.00 GB, read 7.84 -> 6.06 GB, longest task 110 -> 71 s, peak JVM execution memory of a task 3457 -> 604 MB; with hot keys, at 1 GB of input CPU 1028 -> 501 s, shuffle 2.52 -> 0.73 GB, spill 1.52 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 1645 -> 446 MB.

@@ -238,12 +238,15 @@ def _sql_edges_contain(edges: str, px: str, py: str) -> str:
 
 
 def points_in_parts(
-    points: DataFrame, parts: DataFrame, key: Sequence[str], cell_size: float = CELL_SIZE, around: bool = False
+    points: DataFrame, parts: DataFrame, key: Sequence[str], cell_size: float = CELL_SIZE, around: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Distinct rows ``(region_id, *key)`` of the points inside each part, edges included.
 
     Points have ``lon`` and ``lat``. With ``around``, longitudes 360 degrees
     apart are equal; otherwise only a part across the date line shifts them.
+    With ``distinct``, every row given is a point of its own and none are compared,
+    so columns that only tell points apart need not travel to the join.
 
     The cell table is bounded by the parts, not by the points, so Spark can
     broadcast it and stream the points through a hash join.
@@ -277,6 +280,8 @@ def points_in_parts(
     # A point at one place has one cell and meets each outline once. So repeats are removed before the join:
     # there are many more matches than points.
     free = [c for c in ("lon", "lat") if c not in key]
+    if distinct:
+        return matches(p)
     if not free:
         return matches(p.dropDuplicates())
     p = p.repartition(*key)
@@ -289,12 +294,15 @@ def points_in_parts(
     return matches(settled).unionByName(matches(moving).dropDuplicates(["region_id", *key]))
 
 
-def subset_by_regions(points: DataFrame, outlines: DataFrame, cell_size: float = CELL_SIZE, key: Sequence[str] = KEY) -> DataFrame:
+def subset_by_regions(
+    points: DataFrame, outlines: DataFrame, cell_size: float = CELL_SIZE, key: Sequence[str] = KEY, distinct: bool = False
+) -> DataFrame:
     """Tag each measurement with every outline containing it (holes exclude, edges include).
 
     ``key`` names the columns that identify a point; they are returned with ``region_id``.
+    ``distinct`` says that no point comes twice.
     """
-    return points_in_parts(points, prepared_parts(outlines), key, cell_size)
+    return points_in_parts(points, prepared_parts(outlines), key, cell_size, distinct=distinct)
 
 
 def outlines_meeting_footprints(outlines: DataFrame, granules: DataFrame, cell_size: float = 1.0) -> DataFrame:
