subset_by_regions: tell points apart with one sort instead of two tables of groups

Symptom: subset_by_regions spills while it looks for measurements that come twice, before the outline join.
Evidence: Measurements were dealt out by key and then grouped, which keeps two hash tables of all keys in a task. Over 2.2 million measurements such a task held 80 MB. A second branch sorted the same rows to find keys at several places.
Fix: Both branches take their rows from the same kind of sort, which holds each row once. Results are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 995 -> 591 s, shuffle 0.72 -> 0.72 GB, spill 1.25 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 70 -> 38 s, peak JVM execution memory of a task 1645 -> 875 MB; at 6 GB of input CPU 4846 -> 2833 s, shuffle 4.15 -> 4.15 GB, spill 11.75 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 78 -> 46 s, peak JVM execution memory of a task 2707 -> 808 MB; with hot keys, at 1 GB of input CPU 830 -> 594 s, shuffle 0.72 -> 0.72 GB, spill 1.25 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 58 -> 39 s, peak JVM execution memory of a task 1645 -> 875 MB.

@@ -284,14 +284,14 @@ def points_in_parts(
         return matches(p)
     if not free:
         return matches(p.dropDuplicates())
-    p = p.repartition(*key)
-    ends = [end(c).alias(name) for c in free for end, name in ((F.min, c), (F.max, f"_{c}"))]
-    settled = p.groupBy(*key).agg(*ends).filter(" AND ".join(f"{c} = _{c}" for c in free))
-    # Only keys given at several places, which are rare, can meet an outline twice.
-    alike = Window.partitionBy(*key)
+    # One sort brings the rows of a key together, with its places in order. It holds each row once.
+    places = Window.partitionBy(*key).orderBy(*free)
+    alike = places.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     moves = reduce(or_, (F.min(c).over(alike) < F.max(c).over(alike) for c in free))
-    moving = p.withColumn("_moves", moves).filter("_moves")
-    return matches(settled).unionByName(matches(moving).dropDuplicates(["region_id", *key]))
+    p = p.withColumns({"_moves": moves, "_copy": F.row_number().over(places)})
+    settled = p.filter("NOT _moves AND _copy = 1")
+    # Only keys given at several places, which are rare, can meet an outline twice.
+    return matches(settled).unionByName(matches(p.filter("_moves")).dropDuplicates(["region_id", *key]))
 
 
 def subset_by_regions(

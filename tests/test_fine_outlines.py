@@ -80,6 +80,14 @@ def test_keys_given_at_several_places(spark):
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
 
 
+def test_points_are_told_apart_by_a_sort(spark):
+    """A task holds each point once, in sorted order, instead of in two tables of groups."""
+    outlines = spark.createDataFrame([("fine", 0, [ragged_ring(0.2)])], RINGS)
+    points = spark.range(1000).select("id", (F.col("id") / 1000 - 50).alias("lon"), F.lit(70.0).alias("lat"))
+    plan = regions.subset_by_regions(points, outlines, key=["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [id" not in plan and "Window" in plan
+
+
 def test_matches_with_their_position_are_not_compared(spark):
     """A point in two parts of an outline gives one row, without a comparison of all matches after the join."""
     parts = [[(w, 70.0), (w + 0.1, 70.0), (w + 0.1, 70.1), (w, 70.1), (w, 70.0)] for w in (-50.2, -50.15)]
