search_outlines: deal out edges instead of strips, and don't compare corners

Symptom: search_outlines shuffles many times what it reads.
Evidence: Of 158 MB written over the large input, 76 MB were grid cells of footprints and outlines, sent with the strips made of their edges. The cells of footprints were also read twice, for a comparison of corner points whose pairs are made distinct later anyway.
Fix: Cells are dealt out with their edges, and the strips are made where the cells are grouped. Corner points are no longer compared before the joins.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 684 -> 639 s, shuffle 0.98 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 2881 -> 2606 s, shuffle 5.77 -> 3.55 GB, spill 2.12 -> 2.99 GB, read 0.48 -> 0.48 GB, longest task 167 -> 96 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 687 -> 724 s, shuffle 0.98 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -254,7 +254,8 @@ def points_in_parts(
     if 180 % cell_size:
         raise ValueError("cell_size must divide 180")
     p = points.select(*dict.fromkeys([*key, "lon", "lat"])).filter(is_number("lon") & is_number("lat"))
-    cells = with_strips(part_cells(parts, cell_size), cell_size)
+    # Cells are dealt out with their edges, since strips are several times as large.
+    cells = with_strips(part_cells(parts, cell_size).repartition("region_id", "cx", "cy"), cell_size)
     # One row per outline and cell: a point meets each outline once, however many parts lie there.
     cells = cells.groupBy("region_id", "cx", "cy").agg(F.collect_list(F.struct("shifted", "kx", "strips")).alias("areas"))
 
@@ -335,10 +336,11 @@ def outlines_meeting_footprints(outlines: DataFrame, granules: DataFrame, cell_s
     edges_meet = near.filter(F.expr(f"exists(edges, e_ -> {_sql_segments_meet('e_.x1', 'e_.y1', 'e_.x2', 'e_.y2')})"))
 
     corner = rings.select("granule_id", F.col("ring")[0]["x"].alias("lon"), F.col("ring")[0]["y"].alias("lat"))
-    inside = points_in_parts(corner, parts, ["granule_id"], cell_size, around=True)
+    # Pairs found more than once are dropped at the end, so corners need no comparison.
+    inside = points_in_parts(corner, parts, ["granule_id"], cell_size, around=True, distinct=True)
     corners = parts.select(F.col("region_id").alias("area"), F.explode(F.filter("xy", lambda ring: F.size(ring) > 0)).alias("ring"))
     corners = corners.select("area", F.col("ring")[0]["x"].alias("lon"), F.col("ring")[0]["y"].alias("lat"))
-    around = points_in_parts(corners, footprints, ["area"], cell_size, around=True).select(
+    around = points_in_parts(corners, footprints, ["area"], cell_size, around=True, distinct=True).select(
         F.col("area").alias("region_id"), F.col("region_id").alias("granule_id")
     )
     return edges_meet.select("region_id", "granule_id").unionByName(inside).unionByName(around).distinct()

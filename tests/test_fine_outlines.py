@@ -98,3 +98,13 @@ def test_matches_with_their_position_are_not_compared(spark):
     assert sorted(r.name for r in found.collect()) == ["both", "first", "second"]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan[: plan.index("Join")]
+
+
+def test_strips_are_made_where_cells_are_grouped(spark):
+    """Strips are several times as large as the edges they are made of, so only edges are dealt out."""
+    outlines = spark.createDataFrame([("fine", 0, [ragged_ring(0.2)])], RINGS)
+    points = spark.range(1000).select("id", (F.col("id") / 1000 - 50).alias("lon"), F.lit(70.0).alias("lat"))
+    plan = regions.subset_by_regions(points, outlines, key=["id", "lon", "lat"])._jdf.queryExecution().optimizedPlan().toString()
+    dealt = next(line for line in plan.splitlines() if "RepartitionByExpression [region_id" in line and "cx" in line)
+    above, below = plan.split(dealt)
+    assert "AS strips" in above and "AS strips" not in below

@@ -136,3 +136,18 @@ def test_areas_share_a_place(spark, rings, footprint, expected):
     for direction in (ring, F.reverse(ring)):
         granule = spark.range(1).select(F.lit("g").alias("granule_id"), F.array(direction).alias("rings"))
         assert outlines_meeting_footprints(outline, granule).count() == int(expected)
+
+
+def test_footprints_with_several_rings(spark):
+    """A granule comes once for each outline, though several of its rings lie there, and no ring is compared with others before the joins."""
+    square = lambda x, y, size: [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+    outlines = spark.createDataFrame([(r, k, [[(float(x), float(y)) for x, y in square(*at)]]) for r, k, *at in
+                                      [("big", 0, 0, 0, 8), ("big", 1, 4, 4, 8), ("small", 0, 20.2, 20.2, 0.1), ("small", 1, 20.6, 20.6, 0.1)]], RINGS)
+    rings = [("inside", [(1, 1, 1), (5, 5, 1), (5, 5, 1)]), ("around", [(19, 19, 4), (19, 19, 4)]), ("away", [(40, 40, 1)]), (None, [(2, 2, 1), (6, 6, 1)]), ("empty", [])]
+    granules = spark.createDataFrame(
+        [(g, [[(float(x), float(y)) for x, y in square(*at)] for at in places]) for g, places in rings],
+        "granule_id string, rings array<array<struct<x: double, y: double>>>",
+    )
+    found = outlines_meeting_footprints(outlines, granules)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("big", "inside"), ("big", None), ("small", "around")], key=str)
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
